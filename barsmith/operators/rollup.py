@@ -24,17 +24,26 @@ def ohlcv_rollup(bars: DataFrame, interval: str | None = "60m", time_zone: str |
         day = F.to_date(F.from_utc_timestamp("ts", time_zone))
     else:
         day = utc_date("ts")
+    return bars.groupBy("ticker", day.alias("date")).agg(*rollup_aggregates())
+
+
+def rollup_aggregates() -> list:
+    """The daily bar's aggregates over intraday rows ordered by ``(ts, seq)``.
+
+    Shared by the batch roll-up and the streaming one, so both give the same
+    values for the same rows.
+    """
     order = F.struct("ts", "seq")
 
     def when_present(c: str):
         # A NULL ordering key makes min_by/max_by skip the row.
         return F.when(F.col(c).isNotNull(), order)
 
-    return bars.groupBy("ticker", day.alias("date")).agg(
+    return [
         F.min_by("open", when_present("open")).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", when_present("close")).alias("close"),
         F.max_by("adj_close", when_present("adj_close")).alias("adj_close"),
         F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
-    )
+    ]

@@ -98,17 +98,11 @@ def run_fill_daily_gaps(spark: SparkSession, root: str, interval: str = "60m") -
     return append_and_read(out, f"{new_run_dir(spark, 'fill_daily_gaps')}/daily_bars_added")
 
 
-def daily_batch(polls: DataFrame) -> DataFrame:
-    """Landed daily polls typed and ready to merge: ticker present, day parsed, adj_close filled."""
-    normalized = landed.normalize_columns(polls, landed.DAILY_REQUIRED, nan_is_missing=True)
-    typed = landed.coerce_daily_polls(normalized)
-    return typed.where(F.col("ticker").isNotNull()).select(*DAILY_COLUMNS)
-
 
 def run_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily table after merging the landed daily polls (new keys only, first arrival wins)."""
     stored = table(spark, root, "daily_bars").select(*DAILY_COLUMNS)
-    return merging.insert_if_absent(stored, daily_batch(table(spark, root, "daily_polls")))
+    return merging.insert_if_absent(stored, landed.daily_batch(table(spark, root, "daily_polls")))
 
 
 def run_profile_bars(spark: SparkSession, root: str) -> DataFrame:

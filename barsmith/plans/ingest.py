@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from barsmith.functions import utc_date
 from barsmith.operators import merging, quality
 from barsmith.operators.rollup import ohlcv_rollup
-from barsmith.plans.bars import daily_batch
 from barsmith.plans.common import DEFAULT_AS_OF, UTC, table
 from barsmith.schemas import DAILY_COLUMNS, DAILY_KEY, INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.session import new_run_dir
 from barsmith.sources import landed
+from barsmith.sources.landed import daily_batch, intraday_batch
 from barsmith.sources.tables import append, write_snapshot
 
 DAILY_FLOW_AS_OF = _dt.datetime(2024, 12, 31, 23, 0, tzinfo=UTC)
@@ -45,12 +45,6 @@ def _load_id() -> str:
     return _dt.datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def intraday_batch(polls: DataFrame) -> DataFrame:
-    """Landed intraday polls typed and ready to merge: ticker present, time parsed, adj_close filled."""
-    normalized = landed.normalize_columns(polls, landed.INTRADAY_REQUIRED, nan_is_missing=True)
-    typed = landed.coerce_bars(normalized)
-    return typed.where(F.col("ticker").isNotNull()).select(*INTRADAY_COLUMNS)
-
 
 def new_intraday_rows(batch: DataFrame, stored: DataFrame, start=None, end=None) -> DataFrame:
     """Intraday keys of ``batch`` absent from ``stored``, first arrival winning.

@@ -10,10 +10,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from barsmith.plans import bars as bar_jobs
 from barsmith.plans import ingest
 from barsmith.plans.common import DEFAULT_AS_OF, table
 from barsmith.schemas import DAILY_COLUMNS, INTRADAY_COLUMNS
+from barsmith.sources import landed
 
 
 def brute_new_keys(batch_pdf, stored_pdf, key):
@@ -28,7 +28,7 @@ def test_backfill_daily_adds_new_keys_once(spark, data_dir):
     polls, stored = table(spark, root, "daily_polls"), table(spark, root, "daily_bars").select(*DAILY_COLUMNS)
     out = tempfile.mkdtemp(prefix="barsmith-test-") + "/daily_added"
     added = ingest.backfill_daily(polls, stored, out, DEFAULT_AS_OF, 100)
-    want = brute_new_keys(bar_jobs.daily_batch(polls).toPandas(), stored.toPandas(), ["ticker", "date"])
+    want = brute_new_keys(landed.daily_batch(polls).toPandas(), stored.toPandas(), ["ticker", "date"])
     assert set(r.seq for r in added.collect()) == want
     again = ingest.backfill_daily(polls, stored.unionByName(added), out, DEFAULT_AS_OF, 100)
     assert again.count() == 0
@@ -39,7 +39,7 @@ def test_ingest_intraday_is_idempotent(spark, data_dir):
     polls, stored = table(spark, root, "bar_polls"), table(spark, root, "intraday_bars").select(*INTRADAY_COLUMNS)
     out = tempfile.mkdtemp(prefix="barsmith-test-") + "/intraday_added"
     added = ingest.ingest_intraday(polls, stored, out, DEFAULT_AS_OF, 100000)
-    want = brute_new_keys(ingest.intraday_batch(polls).toPandas(), stored.toPandas(), ["ticker", "ts", "interval"])
+    want = brute_new_keys(landed.intraday_batch(polls).toPandas(), stored.toPandas(), ["ticker", "ts", "interval"])
     assert set(r.seq for r in added.collect()) == want
     assert ingest.ingest_intraday(polls, stored.unionByName(added), out, DEFAULT_AS_OF, 100000).count() == 0
 
@@ -54,7 +54,7 @@ def test_backfill_chunked_reports_every_chunk(spark, data_dir):
     # 30 days in chunks of 7: five chunks, the last one two days long.
     assert len(status) == 5 * len(tickers)
     assert all((r.chunk_end - r.chunk_start).days == (6 if r.chunk_start < dt.date(2024, 12, 30) else 1) for r in status)
-    batch = ingest.intraday_batch(polls).toPandas()
+    batch = landed.intraday_batch(polls).toPandas()
     day = batch["ts"].dt.tz_localize(None).dt.date if batch["ts"].dt.tz is None else batch["ts"].dt.tz_convert("UTC").dt.date
     in_range = batch[(day >= start) & (day <= end)]
     want = brute_new_keys(in_range, stored.toPandas(), ["ticker", "ts", "interval"])
