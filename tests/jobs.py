@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from barsmith.plans import bars, evaluation, features, ingest, models, monitoring, streams
+from barsmith.plans import bars, evaluation, features, ingest, models, monitoring, refresh, streams
 
-JOB_MODULES = [bars, features, ingest, streams, evaluation, models, monitoring]
+JOB_MODULES = [bars, features, refresh, ingest, streams, evaluation, models, monitoring]
 
 
 def job(name: str):
