@@ -1,8 +1,11 @@
 """Report files: prediction CSVs, nested JSON reports and the metric log.
 
 Writers partition by the group columns so each group lands in its own folder
-(``ticker=.../horizon=.../run_id=...``); rows are first repartitioned on those
-columns so every folder holds a single file.  Readers declare their schemas.
+(``ticker=.../horizon=.../run_id=...``).  Rows are first range-partitioned on
+the group columns and a time column: a group usually stays within one task and
+one file, while a very large group is split across several tasks (and files)
+instead of being written by a single one.  Readers declare their schemas and
+read whole folders.
 """
 
 from __future__ import annotations
@@ -20,15 +23,16 @@ PREDICTION_CSV_COLUMNS = ["date", "pred", "actual"]
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _one_file_per_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return df.repartition(*[F.col(c) for c in by])
+def _grouped_for_write(df: DataFrame, by: Sequence[str], within: str | None = None) -> DataFrame:
+    cols = [F.col(c) for c in by] + ([F.col(within)] if within else [])
+    return df.repartitionByRange(*cols)
 
 
 def write_prediction_csv(predictions: DataFrame, path: str, by: Sequence[str] = ("ticker", "horizon", "run_id")) -> None:
-    """One header CSV (``date, pred, actual``) per group under ``path``."""
+    """Header CSVs (``date, pred, actual``) per group under ``path``; one file per group unless the group is very large."""
     rows = predictions.select(*by, *PREDICTION_CSV_COLUMNS)
     (
-        _one_file_per_group(rows, by)
+        _grouped_for_write(rows, by, "date")
         .write.mode("append")
         .partitionBy(*by)
         .option("header", True)
@@ -80,7 +84,7 @@ def read_prediction_csv(
 def write_json_reports(reports: DataFrame, path: str, by: Sequence[str] = ("ticker", "horizon")) -> None:
     """One JSON report file per group under ``path``."""
     (
-        _one_file_per_group(reports, by)
+        _grouped_for_write(reports, by)
         .write.mode("append")
         .partitionBy(*by)
         .option("dateFormat", "yyyy-MM-dd")
@@ -95,8 +99,7 @@ def read_json_reports(spark: SparkSession, path: str, schema: T.StructType = EVA
 def append_metric_points(points: DataFrame, path: str) -> None:
     """Append points as JSON lines, one folder per metric name; earlier lines are never rewritten."""
     (
-        points.select("timestamp", "name", "value", "tags")
-        .repartition("name")
+        _grouped_for_write(points.select("timestamp", "name", "value", "tags"), ["name"], "timestamp")
         .write.mode("append")
         .partitionBy("name")
         .option("timestampFormat", ISO_TIMESTAMP)
