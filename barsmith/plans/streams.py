@@ -6,9 +6,11 @@ landed, stop, and leave a checkpoint so the next run resumes from there.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.plans.common import table
+from barsmith.plans.common import DEFAULT_AS_OF, table
 from barsmith.schemas import INTRADAY_COLUMNS
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import table_path
@@ -17,11 +19,20 @@ from barsmith.streaming import bars as streams
 ROLLUP_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume"]
 
 
-def ingest_stream(spark: SparkSession, root: str, run_dir: str, max_files_per_trigger: int | None = None) -> str:
+def ingest_stream(
+    spark: SparkSession,
+    root: str,
+    run_dir: str,
+    max_files_per_trigger: int | None = None,
+    qc_dir: str | None = None,
+    as_of: _dt.datetime | None = None,
+) -> str:
     """Run the storing query over the landed polls until they are consumed; returns its output folder."""
     out = f"{run_dir}/intraday_bars_added"
     polls = streams.read_poll_stream(spark, table_path(root, "bar_polls"), max_files_per_trigger)
-    query = streams.store_new_bars(polls, table(spark, root, "intraday_bars"), out, f"{run_dir}/checkpoints/ingest")
+    query = streams.store_new_bars(
+        polls, table(spark, root, "intraday_bars"), out, f"{run_dir}/checkpoints/ingest", qc_dir=qc_dir, as_of=as_of
+    )
     query.awaitTermination()
     return out
 
@@ -48,3 +59,11 @@ def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     stored = ingest_stream(spark, root, run_dir)
     out = rollup_stream(spark, stored, run_dir)
     return spark.read.parquet(out).select(*ROLLUP_COLUMNS)
+
+
+def run_stream_qc(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Store the landed polls through the stream, checking each batch's ticker-days; the check rows."""
+    run_dir = new_run_dir(spark, "stream_qc")
+    qc_dir = f"{run_dir}/qc_results"
+    ingest_stream(spark, root, run_dir, qc_dir=qc_dir, as_of=as_of)
+    return streams.read_batch_checks(spark, qc_dir)

@@ -42,6 +42,14 @@ def scan_bars(bars: DataFrame, tickers: Iterable[str] | None = None, order: tupl
     return bars.orderBy(*order)
 
 
+def create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
+    """Create an empty table with ``schema`` at ``path`` unless one is already there."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a stored table; earlier files are left as they are."""
     writer = df.write.mode("append")

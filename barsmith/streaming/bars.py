@@ -6,6 +6,9 @@ own folder ``batch-<id>`` under the output table, and the anti join sees only
 earlier batches' folders, so a re-delivered batch rewrites exactly what it
 wrote before and never adds a key twice.
 
+``check_batch`` runs the intraday quality checks over the ticker-days each
+micro-batch touched and writes them under the batch id.
+
 ``daily_rollup`` reads those folders back as a file stream and aggregates per
 ticker and UTC day with an event-time watermark: a day is emitted once the
 watermark (greatest bar time seen minus the lateness) passes its end, and rows
@@ -15,11 +18,14 @@ makes each emitted day land exactly once, across restarts.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.operators import merging
+from barsmith.functions import utc_date
+from barsmith.operators import merging, quality
 from barsmith.operators.rollup import rollup_aggregates
 from barsmith.schemas import BAR_POLLS, INTRADAY_BARS, INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.sources.landed import intraday_batch
@@ -80,29 +86,66 @@ def stored_by_stream(spark: SparkSession, out_dir: str, before_batch: int | None
     return stored
 
 
-def store_batch(batch: DataFrame, batch_id: int, stored: DataFrame, out_dir: str) -> None:
-    """Write the new keys of one micro-batch to its own folder.
+def store_batch(
+    batch: DataFrame,
+    batch_id: int,
+    stored: DataFrame,
+    out_dir: str,
+    qc_dir: str | None = None,
+    as_of: _dt.datetime | None = None,
+) -> None:
+    """Write the new keys of one micro-batch to its own folder, then check it.
 
     ``stored`` is the table as it stood when the stream began.  A batch whose
     folder is complete was delivered before and is skipped; an incomplete one
     is rewritten.  Only the bar-time range of the batch is read from the
-    stored side, so the anti join never shuffles the whole history.
+    stored side, so the anti join never shuffles the whole history.  With
+    ``qc_dir``, the intraday checks run over the ticker-days the batch touched
+    and are written under the batch id.
     """
     spark = batch.sparkSession
     target = _batch_dir(out_dir, batch_id)
-    if _exists(spark, f"{target}/_SUCCESS"):
+    qc_target = _batch_dir(qc_dir, batch_id) if qc_dir else None
+    store_done = _exists(spark, f"{target}/_SUCCESS")
+    qc_done = qc_target is None or _exists(spark, f"{qc_target}/_SUCCESS")
+    if store_done and qc_done:
         return
     parsed = intraday_batch(batch)
     bounds = parsed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if bounds is None or bounds.lo is None:
-        spark.createDataFrame([], INTRADAY_BARS).write.mode("overwrite").parquet(target)
+        for path, done, schema in ((target, store_done, INTRADAY_BARS), (qc_target, qc_done, QC_BATCH_RESULTS)):
+            if path and not done:
+                spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
         return
-    in_range = (F.col("ts") >= F.lit(bounds.lo)) & (F.col("ts") <= F.lit(bounds.hi))
-    earlier = stored.select(*INTRADAY_COLUMNS).unionByName(
-        stored_by_stream(spark, out_dir, before_batch=batch_id).select(*INTRADAY_COLUMNS)
-    )
-    added = merging.new_keys(parsed, earlier.where(in_range), INTRADAY_KEY).select(*INTRADAY_COLUMNS)
-    added.write.mode("overwrite").parquet(target)
+    if not store_done:
+        in_range = (F.col("ts") >= F.lit(bounds.lo)) & (F.col("ts") <= F.lit(bounds.hi))
+        earlier = stored.select(*INTRADAY_COLUMNS).unionByName(
+            stored_by_stream(spark, out_dir, before_batch=batch_id).select(*INTRADAY_COLUMNS)
+        )
+        added = merging.new_keys(parsed, earlier.where(in_range), INTRADAY_KEY).select(*INTRADAY_COLUMNS)
+        added.write.mode("overwrite").parquet(target)
+    if not qc_done:
+        check_batch(parsed, batch_id, stored, out_dir, qc_target, bounds, as_of)
+
+
+# Result rows of the per-batch checks.
+QC_BATCH_RESULTS = "batch_id long, ticker string, name string, level string, value long"
+
+
+def check_batch(parsed: DataFrame, batch_id: int, stored: DataFrame, out_dir: str, qc_target: str, bounds, as_of=None) -> None:
+    """Intraday checks over every stored row of the ticker-days ``parsed`` touched."""
+    spark = parsed.sparkSession
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
+    first_day = _dt.datetime.combine(bounds.lo.astimezone(_dt.timezone.utc).date(), _dt.time(), _dt.timezone.utc)
+    after_last = _dt.datetime.combine(bounds.hi.astimezone(_dt.timezone.utc).date(), _dt.time(), _dt.timezone.utc) + _dt.timedelta(days=1)
+    days = (F.col("ts") >= F.lit(first_day)) & (F.col("ts") < F.lit(after_last))
+    every = stored.select(*INTRADAY_COLUMNS).unionByName(
+        stored_by_stream(spark, out_dir, before_batch=batch_id + 1).select(*INTRADAY_COLUMNS)
+    ).where(days)
+    touched = parsed.select("ticker", utc_date("ts").alias("_day")).distinct()
+    rows = every.withColumn("_day", utc_date("ts")).join(touched, ["ticker", "_day"], "left_semi").drop("_day")
+    checks = quality.run_checks(rows, quality.intraday_checks(as_of))
+    checks.select(F.lit(batch_id).cast("long").alias("batch_id"), *quality.CHECK_RESULT_COLUMNS).write.mode("overwrite").parquet(qc_target)
 
 
 def store_new_bars(
@@ -112,22 +155,33 @@ def store_new_bars(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    qc_dir: str | None = None,
+    as_of: _dt.datetime | None = None,
 ) -> StreamingQuery:
     """Start the query that stores each new intraday key once, first arrival winning.
 
     ``polls`` is a stream of landed polls; ``stored`` the intraday table as it
     stood when the stream began.  With ``available_now`` the query processes
     what has landed and stops; otherwise it triggers every ``processing_time``.
+    With ``qc_dir`` each batch is also checked (see ``check_batch``); ``as_of``
+    fixes the check time, which is otherwise the time the batch runs.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, batch_id, stored, out_dir)
+        store_batch(batch, batch_id, stored, out_dir, qc_dir, as_of)
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
+def read_batch_checks(spark: SparkSession, qc_dir: str) -> DataFrame:
+    """Every per-batch check result written so far."""
+    if not _any_match(spark, f"{qc_dir.rstrip('/')}/{BATCH_PREFIX}*/_SUCCESS"):
+        return spark.createDataFrame([], QC_BATCH_RESULTS)
+    return spark.read.schema(QC_BATCH_RESULTS).parquet(f"{qc_dir.rstrip('/')}/{BATCH_PREFIX}*")
+
+
 def read_stored_stream(spark: SparkSession, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The rows ``store_new_bars`` writes, as a stream of files."""
     reader = spark.readStream.schema(INTRADAY_BARS)

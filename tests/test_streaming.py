@@ -75,3 +75,31 @@ def test_redelivered_batch_adds_nothing(spark, data_dir):
     streams.store_batch(polls, 1, stored, out)
     again = sorted(r.seq for r in streams.stored_by_stream(spark, out).collect())
     assert first == again
+
+
+def test_batch_checks_cover_touched_ticker_days(spark, data_dir):
+    import datetime as dt
+
+    import pandas as pd
+
+    root = f"{data_dir}/odd"
+    polls, stored = table(spark, root, "bar_polls"), table(spark, root, "intraday_bars").select(*INTRADAY_COLUMNS)
+    work = tempfile.mkdtemp(prefix="barsmith-qc-")
+    as_of = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    streams.store_batch(polls, 0, stored, f"{work}/stored", f"{work}/qc", as_of)
+    got = {(r.ticker, r.name): r.value for r in streams.read_batch_checks(spark, f"{work}/qc").collect()}
+
+    parsed = intraday_batch(polls).toPandas()
+    every = pd.concat([stored.toPandas(), streams.stored_by_stream(spark, f"{work}/stored").toPandas()])
+
+    def day(series):
+        return pd.to_datetime(series, utc=True).dt.date
+
+    touched = set(zip(parsed["ticker"], day(parsed["ts"])))
+    every = every[[k in touched for k in zip(every["ticker"], day(every["ts"]))]]
+    for ticker, rows in every.groupby("ticker"):
+        nulls = int((rows["open"].isna() | rows["close"].isna()).sum())
+        dups = int((rows.groupby(["ts", "interval"]).size() > 1).sum())
+        assert got[(ticker, "hourly_null_prices")] == nulls
+        assert got[(ticker, "hourly_duplicate_keys")] == dups
+    assert {t for t, _ in got} == set(every["ticker"])
