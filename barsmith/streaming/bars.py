@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,22 +111,26 @@ def store_batch(
     qc_done = qc_target is None or _exists(spark, f"{qc_target}/_SUCCESS")
     if store_done and qc_done:
         return
-    parsed = intraday_batch(batch)
-    bounds = parsed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        for path, done, schema in ((target, store_done, INTRADAY_BARS), (qc_target, qc_done, QC_BATCH_RESULTS)):
-            if path and not done:
-                spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        return
-    if not store_done:
-        in_range = (F.col("ts") >= F.lit(bounds.lo)) & (F.col("ts") <= F.lit(bounds.hi))
-        earlier = stored.select(*INTRADAY_COLUMNS).unionByName(
-            stored_by_stream(spark, out_dir, before_batch=batch_id).select(*INTRADAY_COLUMNS)
-        )
-        added = merging.new_keys(parsed, earlier.where(in_range), INTRADAY_KEY).select(*INTRADAY_COLUMNS)
-        added.write.mode("overwrite").parquet(target)
-    if not qc_done:
-        check_batch(parsed, batch_id, stored, out_dir, qc_target, bounds, as_of)
+    # The parsed batch feeds the bounds, the anti join and the checks: parse it once.
+    parsed = intraday_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bounds = parsed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if bounds is None or bounds.lo is None:
+            for path, done, schema in ((target, store_done, INTRADAY_BARS), (qc_target, qc_done, QC_BATCH_RESULTS)):
+                if path and not done:
+                    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+            return
+        if not store_done:
+            in_range = (F.col("ts") >= F.lit(bounds.lo)) & (F.col("ts") <= F.lit(bounds.hi))
+            earlier = stored.select(*INTRADAY_COLUMNS).unionByName(
+                stored_by_stream(spark, out_dir, before_batch=batch_id).select(*INTRADAY_COLUMNS)
+            )
+            added = merging.new_keys(parsed, earlier.where(in_range), INTRADAY_KEY).select(*INTRADAY_COLUMNS)
+            added.write.mode("overwrite").parquet(target)
+        if not qc_done:
+            check_batch(parsed, batch_id, stored, out_dir, qc_target, bounds, as_of)
+    finally:
+        parsed.unpersist()
 
 
 # Result rows of the per-batch checks.
