@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions import ratio_minus_one
 from barsmith.operators.features import series_window
+from barsmith.operators.series import DEFAULT_CHUNK_ROWS, LEN, POS, longest_series, positions
 from barsmith.schemas import FEATURES, HORIZONS, label_name
 
 DATASET_COLUMNS_HEAD = ["ticker", "date", "seq", "close", "return"]
@@ -19,14 +20,14 @@ DATASET_COLUMNS_TAIL = [
 ]
 
 
-def forward_return_col(rows_ahead: int, price: str = "close"):
+def forward_return_col(rows_ahead: int, price: str = "close", w: WindowSpec | None = None):
     """Return realised ``rows_ahead`` rows later: NULL without enough later rows or on a zero close."""
-    return ratio_minus_one(F.lead(price, rows_ahead).over(series_window()), price)
+    return ratio_minus_one(F.lead(price, rows_ahead).over(w or series_window()), price)
 
 
-def with_labels(features: DataFrame, horizons: Mapping[str, int] = HORIZONS) -> DataFrame:
+def with_labels(features: DataFrame, horizons: Mapping[str, int] = HORIZONS, w: WindowSpec | None = None) -> DataFrame:
     """Add one forward-return label column per horizon (``y_day1``, ``y_63``, ...)."""
-    return features.withColumns({label_name(h): forward_return_col(h) for h in horizons.values()})
+    return features.withColumns({label_name(h): forward_return_col(h, w=w) for h in horizons.values()})
 
 
 def labelled_dataset(features_with_lags: DataFrame, rows_ahead: int) -> DataFrame:
@@ -84,6 +85,7 @@ def chronological_split(
     order: Sequence[str] = ("date", "seq"),
     gap: int = 0,
     cutoff_date=None,
+    longest: int | None = None,
 ) -> DataFrame:
     """Mark rows ``train`` or ``test`` in time order, with no shuffling.
 
@@ -92,18 +94,29 @@ def chronological_split(
     last training row, so training labels cannot overlap the test period.  With
     ``cutoff_date``, rows dated before it train for every series alike, so a
     pooled model never trains on another series' test period.
+
+    Groups no longer than a chunk of ``barsmith.operators.series`` (``longest``
+    rows, measured when not given) are ranked by a window per group; otherwise
+    the split is arithmetic on each row's position and its group's size, so no
+    task holds a whole group.
     """
     if cutoff_date is not None:
         return rows.withColumn(
             "split", F.when(F.col("date") < F.lit(cutoff_date), "train").otherwise("test")
         )
-    group = Window.partitionBy(*by)
-    ordered = group.orderBy(*order)
-    n = F.count(F.lit(1)).over(group)
-    cut = F.floor(n.cast("double") * F.lit(float(frac_train)))
-    rn = F.row_number().over(ordered)
-    split = F.when(rn <= cut, "train").when(rn > cut + gap, "test")
-    out = rows.withColumn("split", split)
+    if longest is None:
+        longest = longest_series(rows, by)
+    if longest <= DEFAULT_CHUNK_ROWS:
+        group = Window.partitionBy(*by)
+        n = F.count(F.lit(1)).over(group)
+        pos = F.row_number().over(group.orderBy(*order)) - 1
+        placed = rows.withColumn(LEN, n).withColumn(POS, pos)
+    else:
+        cut_of = F.floor(F.col(LEN).cast("double") * F.lit(float(frac_train)))
+        placed = positions(rows, by, order, cuts=[cut_of, cut_of + gap])
+    cut = F.floor(F.col(LEN).cast("double") * F.lit(float(frac_train)))
+    split = F.when(F.col(POS) < cut, "train").when(F.col(POS) >= cut + gap, "test")
+    out = placed.withColumn("split", split).drop(POS, LEN)
     return out.where(F.col("split").isNotNull()) if gap else out
 
 

@@ -1,9 +1,12 @@
 """Windowed features of clean daily bars.
 
-Every window is partitioned by ticker and ordered by ``(date, seq)``; lags,
-averages and horizons count rows, not calendar days, and gaps are not filled.
-All features of one table share that window, so Spark plans one exchange on
-``ticker`` for all of them.
+Every window is ordered by ``(date, seq)`` within a ticker; lags, averages
+and horizons count rows, not calendar days, and gaps are not filled.  Each
+operator takes an optional window ``w``: by default a whole-series window
+partitioned by ticker, and in the jobs the chunked window of
+``barsmith.operators.series``, which gives the same values without holding a
+whole series in one task.  All features of one table share that window, so
+Spark plans one exchange for all of them.
 """
 
 from __future__ import annotations
@@ -56,30 +59,30 @@ def volatility_col(n: int, min_periods: int | None = None, source: str = "log_re
     return F.when(F.count(source).over(frame) >= need, F.stddev_pop(source).over(frame))
 
 
-def simple_return(series: DataFrame) -> DataFrame:
+def simple_return(series: DataFrame, w: WindowSpec | None = None) -> DataFrame:
     """``return = close / previous close - 1``; NULL on the first row and after a zero close."""
-    return series.withColumn("return", simple_return_col())
+    return series.withColumn("return", simple_return_col(w=w))
 
 
-def log_return(series: DataFrame) -> DataFrame:
+def log_return(series: DataFrame, w: WindowSpec | None = None) -> DataFrame:
     """``log_return = ln(close / previous close)``; undefined values are NULL, never infinite."""
-    return series.withColumn("log_return", log_return_col())
+    return series.withColumn("log_return", log_return_col(w=w))
 
 
-def moving_averages(series: DataFrame, windows: Sequence[int] = (7, 21)) -> DataFrame:
+def moving_averages(series: DataFrame, windows: Sequence[int] = (7, 21), w: WindowSpec | None = None) -> DataFrame:
     """``sma_n``: mean close of the current row and up to ``n - 1`` before it."""
-    return series.withColumns({f"sma_{n}": moving_average_col(n) for n in windows})
+    return series.withColumns({f"sma_{n}": moving_average_col(n, w=w) for n in windows})
 
 
-def momentum(series: DataFrame, periods: int = 7) -> DataFrame:
+def momentum(series: DataFrame, periods: int = 7, w: WindowSpec | None = None) -> DataFrame:
     """``mom_n = close / close n rows back - 1``."""
-    return series.withColumn(f"mom_{periods}", momentum_col(periods))
+    return series.withColumn(f"mom_{periods}", momentum_col(periods, w=w))
 
 
-def rolling_volatility(series: DataFrame, windows: Sequence[int] = (14, 30)) -> DataFrame:
+def rolling_volatility(series: DataFrame, windows: Sequence[int] = (14, 30), w: WindowSpec | None = None) -> DataFrame:
     """``vol_n`` of log returns; needs ``n // 2`` non-NULL returns in the window."""
-    with_lr = series if "log_return" in series.columns else log_return(series)
-    return with_lr.withColumns({f"vol_{n}": volatility_col(n) for n in windows})
+    with_lr = series if "log_return" in series.columns else log_return(series, w)
+    return with_lr.withColumns({f"vol_{n}": volatility_col(n, w=w) for n in windows})
 
 
 def daily_features(
@@ -87,21 +90,22 @@ def daily_features(
     sma_windows: Sequence[int] = (7, 21),
     momentum_periods: int = 7,
     vol_windows: Sequence[int] = (14,),
+    w: WindowSpec | None = None,
 ) -> DataFrame:
     """The feature table: one row out per clean row in, with returns, averages,
     momentum and volatility.  ``vol_30`` is opt-in through ``vol_windows``."""
     first = clean.withColumns(
         {
-            "return": simple_return_col(),
-            "log_return": log_return_col(),
-            **{f"sma_{n}": moving_average_col(n) for n in sma_windows},
-            f"mom_{momentum_periods}": momentum_col(momentum_periods),
+            "return": simple_return_col(w=w),
+            "log_return": log_return_col(w=w),
+            **{f"sma_{n}": moving_average_col(n, w=w) for n in sma_windows},
+            f"mom_{momentum_periods}": momentum_col(momentum_periods, w=w),
         }
     )
-    return first.withColumns({f"vol_{n}": volatility_col(n) for n in vol_windows})
+    return first.withColumns({f"vol_{n}": volatility_col(n, w=w) for n in vol_windows})
 
 
-def lag_features(df: DataFrame, col: str = "return", n_lags: int = 5) -> DataFrame:
+def lag_features(df: DataFrame, col: str = "return", n_lags: int = 5, w: WindowSpec | None = None) -> DataFrame:
     """``{col}_lag1`` ... ``{col}_lagN``: the value k rows earlier of the same ticker."""
-    w = series_window()
+    w = w or series_window()
     return df.withColumns({f"{col}_lag{k}": F.lag(col, k).over(w) for k in range(1, n_lags + 1)})

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators.cleaning import clean_daily
 from barsmith.operators.datasets import chronological_split, stacked_datasets, training_rows, with_labels
 from barsmith.operators.features import daily_features, lag_features
+from barsmith.operators.series import longest_series, on_series
+from barsmith.schemas import HORIZONS
 from barsmith.sources.tables import read_table
 
 UTC = _dt.timezone.utc
@@ -24,19 +26,43 @@ def clean_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return clean_daily(table(spark, root, "daily_bars"))
 
 
-def feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table joined with its lagged returns (one window pass)."""
-    return lag_features(daily_features(clean_daily_bars(spark, root)))
+# Deepest look-back of any series value, through chained windows: vol_30 is
+# a deviation over 30 log returns, each reaching one more row back.
+SERIES_LOOKBACK = 31
+
+
+def series_features(clean: DataFrame, label_rows: tuple[int, ...] = (), longest: int | None = None) -> DataFrame:
+    """Features, lagged returns and (for ``label_rows``) forward-return labels in one window pass."""
+
+    def compute(rows: DataFrame, w) -> DataFrame:
+        out = lag_features(daily_features(rows, w=w), w=w)
+        if label_rows:
+            out = with_labels(out, {str(h): h for h in label_rows}, w=w)
+        return out
+
+    return on_series(clean, compute, back=SERIES_LOOKBACK, ahead=max(label_rows, default=0), longest=longest)
+
+
+def feature_rows(spark: SparkSession, root: str, label_rows: tuple[int, ...] = ()) -> DataFrame:
+    """The feature table joined with its lagged returns (one window pass), optionally labelled."""
+    return series_features(clean_daily_bars(spark, root), label_rows)
 
 
 def stacked(spark: SparkSession, root: str) -> DataFrame:
     """Short and long labelled datasets in one frame, tagged by horizon."""
-    return stacked_datasets(with_labels(feature_rows(spark, root)))
+    return stacked_datasets(feature_rows(spark, root, tuple(HORIZONS.values())))
 
 
 def split_rows(spark: SparkSession, root: str, frac_train: float = 0.8) -> DataFrame:
-    """Model-ready rows of both horizons marked train or test in time order."""
-    return chronological_split(training_rows(stacked(spark, root)), frac_train)
+    """Model-ready rows of both horizons marked train or test in time order.
+
+    The longest clean series bounds every ticker's training rows too, so it is
+    measured once for both the features and the split.
+    """
+    clean = clean_daily_bars(spark, root)
+    longest = longest_series(clean)
+    labelled = series_features(clean, tuple(HORIZONS.values()), longest)
+    return chronological_split(training_rows(stacked_datasets(labelled)), frac_train, longest=longest)
 
 
 def tickers_of(df: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def run_prediction_scatter(spark: SparkSession, root: str) -> DataFrame:
 
 def run_align_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Each usable prediction with its naive baseline."""
-    short = labelled_dataset(feature_rows(spark, root), 1)
+    short = labelled_dataset(feature_rows(spark, root, (1,)), 1)
     return evaluation.align_baseline(table(spark, root, "prediction_log"), short)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import datasets, features
 from barsmith.operators.latest import latest_row
-from barsmith.plans.common import clean_daily_bars, feature_rows, split_rows, stacked, table, tickers_of
+from barsmith.operators.series import on_series
+from barsmith.plans.common import SERIES_LOOKBACK, clean_daily_bars, feature_rows, series_features, split_rows, stacked, table, tickers_of
 from barsmith.schemas import FEATURES
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import write_snapshot
@@ -18,32 +19,34 @@ SERIES_KEYS = ["ticker", "date", "seq", "close"]
 
 def run_simple_return(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker simple return of close on the clean daily series."""
-    return features.simple_return(clean_daily_bars(spark, root)).select(*SERIES_KEYS, "return")
+    return on_series(clean_daily_bars(spark, root), features.simple_return, back=1).select(*SERIES_KEYS, "return")
 
 
 def run_log_return(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker log return of close on the clean daily series."""
-    return features.log_return(clean_daily_bars(spark, root)).select(*SERIES_KEYS, "log_return")
+    return on_series(clean_daily_bars(spark, root), features.log_return, back=1).select(*SERIES_KEYS, "log_return")
 
 
 def run_moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker trailing 7- and 21-row moving averages of close."""
-    return features.moving_averages(clean_daily_bars(spark, root), (7, 21)).select(*SERIES_KEYS, "sma_7", "sma_21")
+    averages = on_series(clean_daily_bars(spark, root), lambda rows, w: features.moving_averages(rows, (7, 21), w), back=20)
+    return averages.select(*SERIES_KEYS, "sma_7", "sma_21")
 
 
 def run_momentum(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker 7-row momentum of close."""
-    return features.momentum(clean_daily_bars(spark, root), 7).select(*SERIES_KEYS, "mom_7")
+    return on_series(clean_daily_bars(spark, root), lambda rows, w: features.momentum(rows, 7, w), back=7).select(*SERIES_KEYS, "mom_7")
 
 
 def run_rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker 14- and 30-row population volatility of log returns."""
-    return features.rolling_volatility(clean_daily_bars(spark, root), (14, 30)).select(*SERIES_KEYS, "vol_14", "vol_30")
+    vols = on_series(clean_daily_bars(spark, root), lambda rows, w: features.rolling_volatility(rows, (14, 30), w), back=SERIES_LOOKBACK)
+    return vols.select(*SERIES_KEYS, "vol_14", "vol_30")
 
 
 def run_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature table from the clean daily bars and write it."""
-    out = features.daily_features(clean_daily_bars(spark, root)).select(*features.FEATURE_TABLE_COLUMNS)
+    out = series_features(clean_daily_bars(spark, root)).select(*features.FEATURE_TABLE_COLUMNS)
     return write_snapshot(out, f"{new_run_dir(spark, 'daily_features')}/features")
 
 
@@ -55,7 +58,7 @@ def run_lag_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dataset(spark: SparkSession, root: str, rows_ahead: int, label: str) -> DataFrame:
-    out = datasets.labelled_dataset(feature_rows(spark, root), rows_ahead)
+    out = datasets.labelled_dataset(feature_rows(spark, root, (rows_ahead,)), rows_ahead)
     return write_snapshot(out, f"{new_run_dir(spark, label)}/{label}")
 
 
@@ -93,7 +96,7 @@ def run_min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker size gate on clean rows, feature rows and complete long-horizon rows."""
     daily = table(spark, root, "daily_bars")
     clean = clean_daily_bars(spark, root)
-    feats = features.daily_features(clean)
+    feats = series_features(clean)
     long_rows = datasets.training_rows(stacked(spark, root)).where(F.col("horizon") == "long")
     return datasets.min_rows_gate(clean, feats, long_rows, tickers=tickers_of(daily))
 

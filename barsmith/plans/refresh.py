@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import cleaning, features, quality
-from barsmith.plans.common import UTC, table
+from barsmith.plans.common import UTC, series_features, table
 from barsmith.schemas import DAILY_COLUMNS, INTRADAY_COLUMNS, RUN_RESULTS, STAGE_LOG
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import append, write_snapshot
@@ -98,7 +98,7 @@ def refresh_features(
 
         def feature_stage():
             rows = clean_d.join(passing, "ticker", "left_semi")
-            out = features.daily_features(rows).select(*features.FEATURE_TABLE_COLUMNS)
+            out = series_features(rows).select(*features.FEATURE_TABLE_COLUMNS)
             return _observed_write(out, f"{run_dir}/features", "features")
 
         feature_table = run_stage("feature_engineering", feature_stage)
