@@ -174,17 +174,18 @@ def on_series(
     ahead: int = 0,
     by: Sequence[str] = ("ticker",),
     order: Sequence[str] = ("date", "seq"),
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
     longest: int | None = None,
 ) -> DataFrame:
     """Apply ``compute(rows, window)`` to every series with exact results at any series size.
 
     ``back`` and ``ahead`` bound how many rows any output value looks behind
     and ahead of its row, through every chained window.  When no series is
-    longer than ``chunk_rows`` (``longest``, measured here when not given) a
-    plain window per series is bounded and needs a single shuffle, so it is
-    used; otherwise the series are chunked.
+    longer than ``chunk_rows`` (default ``DEFAULT_CHUNK_ROWS``; ``longest`` is
+    measured here when not given), a plain window per series is bounded and
+    needs a single shuffle, so it is used; otherwise the series are chunked.
     """
+    chunk_rows = chunk_rows or DEFAULT_CHUNK_ROWS
     if longest is None:
         longest = longest_series(df, by)
     if longest <= chunk_rows:

@@ -72,3 +72,19 @@ def test_split_by_positions_equals_split_by_window(spark, gap):
     by_position = datasets.chronological_split(bars, 0.8, gap=gap, longest=10**9)
     assert by_position.columns == by_window.columns
     assert normalized(by_position.collect()) == normalized(by_window.collect())
+
+
+CHUNKED_JOBS = ["daily_features", "rolling_volatility", "lag_features", "dataset_long", "chronological_split", "latest_row"]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", CHUNKED_JOBS)
+def test_jobs_match_reference_sql_with_tiny_chunks(spark, data_dir, monkeypatch, tables, name):
+    from barsmith.plans import reference_sql
+    from compare import assert_same
+    from jobs import job
+
+    monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 64)
+    monkeypatch.setattr(datasets, "DEFAULT_CHUNK_ROWS", 64)
+    root = f"{data_dir}/{tables}"
+    assert_same(job(name)(spark, root), root, reference_sql.load(name))
