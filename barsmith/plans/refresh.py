@@ -108,13 +108,13 @@ def refresh_features(
                 dated = feature_table.where(F.col("date").isNotNull())
                 counts = dated.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
                 per = passing.join(counts, "ticker", "left")
-                verdict = per.agg(
+                outcome = per.agg(
                     F.count_if(F.coalesce("_n", F.lit(0)) < min_feature_rows).alias("short"),
                     F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
                 ).first()
-                if verdict.short:
-                    raise StageFailed(f"{verdict.short} tickers have fewer than {min_feature_rows} feature rows")
-                return True, int(verdict.rows)
+                if outcome.short:
+                    raise StageFailed(f"{outcome.short} tickers have fewer than {min_feature_rows} feature rows")
+                return True, int(outcome.rows)
 
             if run_stage("validation", validation_stage) is not None:
                 rec.result()

@@ -67,6 +67,6 @@ def assert_same(spark_df, root: str, sql: str, digits: int = 9):
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
-        f"{sum(missing.values())} reference rows missing, {sum(extra.values())} unexpected rows; "
+        f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected rows; "
         f"e.g. missing {list(missing)[:2]} unexpected {list(extra)[:2]}"
     )
