@@ -7,7 +7,6 @@ import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.operators import cleaning, merging, quality
 from barsmith.operators.latest import latest_bars

@@ -21,7 +21,6 @@ from barsmith.operators.rollup import ohlcv_rollup
 from barsmith.plans.common import DEFAULT_AS_OF, UTC, table
 from barsmith.schemas import DAILY_COLUMNS, DAILY_KEY, INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.session import new_run_dir
-from barsmith.sources import landed
 from barsmith.sources.landed import daily_batch, intraday_batch
 from barsmith.sources.tables import append, write_snapshot
 
