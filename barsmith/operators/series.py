@@ -1,19 +1,24 @@
 """Exact row-count windows over series of any size.
 
 A window partitioned by ticker alone puts a whole series in one task, so one
-ticker holding a large share of the rows would stall the job.  Here every row
-first gets its exact position in its series (``positions``); then the series
-is cut into chunks of a fixed number of rows, and each chunk also receives the
-few rows before and after it that its windows reach (``with_halos``).  Windows
-partitioned by ``(ticker, chunk)`` and ordered by position give exactly the
-values a whole-series window gives on the chunk's own rows.
-
-Chunking costs two more shuffles than a plain window, so ``on_series`` first
-measures the longest series and chunks only when some series is longer than a
-chunk.  ``positions`` never holds a whole series in a task either: repeated rows are
-counted map-side, prefix sums run per year block and then over the small
-per-block table, and a large group of repeated rows is regenerated in pieces
-spread over tasks.
+ticker holding a large share of the rows would stall the job.  ``on_series``
+therefore measures the longest series first.  When every series fits in a
+chunk, the plain window per series is bounded and costs a single shuffle.
+Otherwise:
+
+* ``compact_positions`` gives every distinct row the position of its first
+  copy in its series.  Repeated rows are counted map-side, prefix sums run per
+  year block and then over the small per-block table, so no task holds a
+  whole series.
+* ``with_halos`` cuts each series into chunks of a fixed number of rows.  Each
+  chunk also receives the few rows before and after it that its windows
+  reach.  Copies travel as position ranges and are regenerated after the
+  shuffle on ``(ticker, chunk)``, which is the partitioning the windows need.
+* Windows partitioned by ``(ticker, chunk)`` and ordered by position then give
+  exactly the values a whole-series window gives on the chunk's own rows.
+
+``positions`` expands every row with its position for consumers that need
+one per row, such as the time-ordered split.
 """
 
 from __future__ import annotations
