@@ -22,7 +22,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 """Labels that form a public suffix together with a two-letter country label, as in ``co.uk``."""
 
-WORST_RATE = 0.5
+WORST_RATE = 0.8
 CONFIDENCE = 0.95
 
 
