@@ -12,23 +12,20 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import struct
 from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from barsmith.llm.pieces import PieceEncoder
 from barsmith.llm.words import slices
 
 MOST_PAIRS = 1_000_000
-MOST_WORDS = 1_000_000
-"""Bounds of the caches; a full cache starts anew."""
+"""Pairs whose verdict is remembered; beyond that the memory starts anew."""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -121,29 +118,7 @@ class BpeCodec:
 
     def __init__(self, definition: str) -> None:
         self.vocabulary = BpeVocabulary(definition)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, bytes] = {}
-        special = {s: np.uint32(i).astype("<u4").tobytes() for s, i in self.vocabulary.special.items()}
-        self.encode = PieceEncoder(self._piece, special)
-
-    def _piece(self, piece: str) -> bytes:
-        return b"".join([self.words.get(word) or self._word(word) for word in self._split(piece)])
-
-    def _split(self, piece: str) -> list[str]:
-        """Words of the split pattern; a word of letters, alone or before one sign, needs no pattern matching."""
-        letters = piece[1:] if piece[:1] == " " else piece
-        if letters.isalpha():
-            return [piece]
-        if letters[:-1].isalpha() and letters[-1] in ".,":
-            return [piece[:-1], piece[-1]]
-        return self.split(piece)
-
-    def _word(self, word: str) -> bytes:
-        if len(self.words) >= MOST_WORDS:
-            self.words.clear()
-        ids = self.vocabulary.encode_word(word.encode())
-        found = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        self.encode = PieceEncoder(lambda word: self.vocabulary.encode_word(word.encode()), self.vocabulary.special)
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.bpe import round_trip
 from barsmith.llm.contamination import find_contamination
 from barsmith.llm.host_reputation import judge_urls
 from barsmith.llm.quality_classifier import score_quality
 from barsmith.llm.quality_rules import apply_rules
+from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity
+from barsmith.session import new_run_dir
 from barsmith.sources.tables import read_table
 
+VOCABULARY = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+
 URL_RULES = [
     ("com/", "allow"),
     ("example.com/en/", "block"),
@@ -61,3 +69,20 @@ def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def vocabulary_path() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return round_trip(read_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents, then read each document's place and checksum from the files."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), vocabulary_path(), END_OF_DOCUMENT, path)
+    return read_token_files(spark, path)

@@ -1,25 +1,42 @@
-"""Encode whole texts through a bounded cache of their pieces.
+"""Encode whole texts through bounded caches of their pieces and words.
 
-Byte-level BPE never merges across the boundaries of its split pattern.  A
-single space or line break between visible characters is always such a
-boundary, so a text can be cut there, and each distinct piece is encoded once.
+Byte-level BPE never merges across the words of its split pattern.  A single
+space or line break between visible characters always separates two words, so
+a text can be cut there first; each distinct piece is then split into words,
+and each distinct word is encoded, only once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+import struct
+from collections.abc import Callable, Iterable, Sequence
+
+import regex
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """How byte-level BPE splits a text before merging."""
 
-MOST_PIECES = 400_000
+MOST_PIECES = 500_000
+MOST_WORDS = 1_000_000
+"""Bounds of the caches; a full cache starts anew."""
 
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile(r"[^\S\n ]")
+_WORDS = regex.compile(SPLIT_PATTERN)
+
+
+def split_words(piece: str) -> list[str]:
+    """Words of the split pattern; a word of letters, alone or before one sign, needs no pattern matching."""
+    letters = piece[1:] if piece[:1] == " " else piece
+    if letters.isalpha():
+        return [piece]
+    if letters[:-1].isalpha() and letters[-1] in ".,":
+        return [piece[:-1], piece[-1]]
+    return _WORDS.findall(piece)
 
 
-class _Encoded(dict):
+class _Pieces(dict):
     """Encoded pieces; ``before`` is put in front of a piece that does not start a line."""
 
     def __init__(self, encode: Callable[[str], bytes], before: str) -> None:
@@ -34,31 +51,41 @@ class _Encoded(dict):
 
 
 class PieceEncoder:
-    """Encode texts with ``encode``, which turns a string into bytes of ids.
+    """Encode texts to little-endian 32-bit ids.
 
+    ``encode_word`` gives the ids of one word of the split pattern.
     ``special`` maps strings that stand for one id of their own, wherever they
-    occur, to that id's bytes.
+    occur, to that id.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], special: dict[str, bytes]) -> None:
-        self.first, self.rest = _Encoded(encode, ""), _Encoded(encode, " ")
-        self.special = special
+    def __init__(self, encode_word: Callable[[str], Sequence[int]], special: dict[str, int]) -> None:
+        self.encode_word = encode_word
+        self.words: dict[str, bytes] = {}
+        self.first, self.rest = _Pieces(self._piece, ""), _Pieces(self._piece, " ")
+        self.special = {text: struct.pack("<I", token) for text, token in special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def __call__(self, text: str) -> bytes:
         if self.cut and any(s in text for s in self.special):
-            return b"".join(self.special[part] if part in self.special else self._ordinary(part) for part in self.cut.split(text))
-        return self._ordinary(text)
-
-    def _ordinary(self, text: str) -> bytes:
-        if not text:
-            return b""
+            return b"".join(self.special.get(part) or b"".join(self._parts(part)) for part in self.cut.split(text))
         return b"".join(self._parts(text))
 
     def _parts(self, text: str) -> Iterable[bytes]:
+        if not text:
+            return
         if "  " in text or "\n\n" in text or " \n" in text or "\n " in text or _OTHER_SPACE.search(text):
             pieces = _BETWEEN.split(text)
         else:
             pieces = text.replace("\n", " \n").split(" ")
         yield self.first[pieces[0]]
         yield from map(self.rest.__getitem__, pieces[1:])
+
+    def _piece(self, piece: str) -> bytes:
+        return b"".join([self.words.get(word) or self._word(word) for word in split_words(piece)])
+
+    def _word(self, word: str) -> bytes:
+        if len(self.words) >= MOST_WORDS:
+            self.words.clear()
+        ids = self.encode_word(word)
+        found = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
