@@ -14,6 +14,7 @@ from barsmith.llm.quality_classifier import score_quality
 from barsmith.llm.quality_rules import apply_rules
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity
+from barsmith.llm.warc import read_archive, write_archive
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import read_table
 
@@ -86,3 +87,10 @@ def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), vocabulary_path(), END_OF_DOCUMENT, path)
     return read_token_files(spark, path)
+
+
+def run_web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads once, then read every record back from the archive."""
+    path = new_run_dir(spark, "web-archive")
+    write_archive(read_table(spark, tables_dir, "pages"), path)
+    return read_archive(spark, path)
