@@ -12,6 +12,7 @@ from barsmith.llm.contamination import find_contamination
 from barsmith.llm.host_reputation import judge_urls
 from barsmith.llm.quality_classifier import score_quality
 from barsmith.llm.quality_rules import apply_rules
+from barsmith.llm.similar_sets import similar_groups
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity
 from barsmith.llm.warc import read_archive, write_archive
@@ -94,3 +95,8 @@ def run_web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "web-archive")
     write_archive(read_table(spark, tables_dir, "pages"), path)
     return read_archive(spark, path)
+
+
+def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates that every document belongs to."""
+    return similar_groups(read_table(spark, tables_dir, "documents"))
