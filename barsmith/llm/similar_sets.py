@@ -93,10 +93,13 @@ def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
         out.append(rare)
         extended = common[: length - len(rare)]
         kind = extended % np.uint64(classes)
-        for k in np.unique(kind):
-            own = extended[kind == k]
-            left, right = np.triu_indices(len(own), 1)
-            out.append(mix(own[left] * np.uint64(2 * band + 1) + mix(own[right])))
+        order = np.argsort(kind, kind="stable")
+        extended, kind = extended[order], kind[order]
+        for step in range(1, len(kind)):
+            same = kind[step:] == kind[:-step]
+            if not same.any():
+                break
+            out.append(mix(extended[:-step][same] * np.uint64(2 * band + 1) + mix(extended[step:][same])))
     return np.unique(np.concatenate(out))
 
 
@@ -114,7 +117,7 @@ def _profiles(documents: DataFrame, length: int, percent: int, frequent: np.ndar
                 grams = np.unique(grams)
                 maybe = slots[grams & np.uint64(len(slots) - 1)]
                 if maybe.any():
-                    maybe[maybe] = np.isin(grams[maybe], often)
+                    maybe[maybe] = often[np.minimum(np.searchsorted(often, grams[maybe]), len(often) - 1)] == grams[maybe]
                 sizes.append(len(grams))
                 prints.append((int(grams.sum(dtype=np.uint64)), int(mix(grams).sum(dtype=np.uint64))))
                 found.append(signatures(grams, maybe, percent))
