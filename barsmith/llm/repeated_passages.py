@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.store import written
-from barsmith.llm.words import Words, find_words, mix, sequence_hashes, slices
+from barsmith.llm.words import Words, find_words, mix, sequence_hashes, slices, span_hashes
 
 WINDOW_WORDS = 13
 PAIR_ROUNDS = 2
@@ -55,8 +55,10 @@ def _pairs(name: np.ndarray, lo: np.ndarray, hi: np.ndarray, edge: np.ndarray, n
 def chosen_symbols(words: Words, window: int = WINDOW_WORDS, rounds: int = PAIR_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """First word of every window within one text, and the symbol that stands for the window.
 
-    This is the smallest name among the symbols that depend on words of the
-    window alone.  A window without such a symbol stands for itself.
+    Each symbol is named once more by all the words it depends on, which tells
+    frequent word pairs in different surroundings apart.  The window picks the
+    smallest name among the symbols that depend on words of the window alone.
+    A window without such a symbol stands for itself.
     """
     n = len(words.hash)
     start = np.flatnonzero(np.arange(n) + window <= words.ends())
@@ -67,7 +69,8 @@ def chosen_symbols(words: Words, window: int = WINDOW_WORDS, rounds: int = PAIR_
     symbols = _runs(words.hash, edge)
     for number in range(1, rounds + 1):
         symbols = _pairs(*symbols, number)
-    name, lo, hi, _ = symbols
+    _, lo, hi, _ = symbols
+    name = span_hashes(words.hash, np.maximum(lo, 0), np.minimum(hi + 1, n))
     first = np.searchsorted(lo, start)
     count = np.searchsorted(hi, start + window - 1, "right") - first
     least = [name]
