@@ -1,9 +1,9 @@
 """Near-duplicate documents by an exact Jaccard join of their word n-grams.
 
 Two similar sets share several of their first n-grams in any fixed order.
-Rare n-grams come first in the order used here, and one of them in common
-makes two documents candidates.  Frequent n-grams only count in combinations
-of two, for which the prefix is extended.  Candidates are compared exactly.
+Frequent n-grams come last in the order used here.  The prefix is long enough
+for two n-grams in common, and combinations of two are what makes documents
+candidates.  Candidates are compared exactly.
 """
 
 from __future__ import annotations
@@ -73,34 +73,31 @@ def _frequent(documents: DataFrame, length: int, share: float) -> np.ndarray:
 def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set; sets at least ``percent`` similar but not equal share one.
 
-    ``frequent`` marks the frequent n-grams.  These fall into as many classes
-    as a tenth of the set's size band, and only two of a class make a
-    signature; the prefix is extended by one n-gram for each class, so that
-    two similar sets without a rare n-gram in common share two of some class.
+    A single n-gram in common says little about long texts, so a signature is
+    a combination of two.  The first n-grams of the set, those that
+    ``frequent`` marks last, fall into as many classes as a tenth of the set's
+    size band, and any two of one class are combined.  The prefix is extended
+    by one n-gram for each class: two similar sets then have more n-grams of
+    their prefixes in common than there are classes, and so two of some class.
     """
     n = len(grams)
     if n < 2:
         return np.zeros(0, np.uint64)
     need = -(-percent * n // 100)
-    rare, common = grams[~frequent], grams[frequent]
+    ordered = np.concatenate([grams[~frequent], grams[frequent]])
     out = []
     for band in {need.bit_length(), (100 * n // percent).bit_length()}:
         classes = max(1, (1 << (band - 1)) // 10)
-        length = min(n, n - need + classes + 1)
-        if length <= len(rare):
-            out.append(rare[: n - need + 1])
-            continue
-        out.append(rare)
-        extended = common[: length - len(rare)]
-        kind = extended % np.uint64(classes)
-        order = np.argsort(kind, kind="stable")
-        extended, kind = extended[order], kind[order]
+        prefix = ordered[: n - need + classes + 1]
+        kind = prefix % np.uint64(classes)
+        order = np.lexsort((prefix, kind))
+        prefix, kind = prefix[order], kind[order]
         for step in range(1, len(kind)):
             same = kind[step:] == kind[:-step]
             if not same.any():
                 break
-            out.append(mix(extended[:-step][same] * np.uint64(2 * band + 1) + mix(extended[step:][same])))
-    return np.unique(np.concatenate(out))
+            out.append(mix(prefix[:-step][same] * np.uint64(2 * band + 1) + mix(prefix[step:][same])))
+    return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
 def _profiles(documents: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
