@@ -174,7 +174,8 @@ def find_repeats(documents: DataFrame, window: int = WINDOW_WORDS, doc_id: str =
     symbols = profiles.select("id", F.explode("symbols").alias("symbol"))
     shared = symbols.groupBy("symbol").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("symbol")
     suspected = symbols.join(shared, "symbol", "left_semi").groupBy("id").agg(F.collect_set("symbol").alias("symbols")).join(copies, "id", "left_anti")
-    affected = written(texts.join(written(suspected, "passage-suspects"), "id"), "passage-texts")
+    # The list of suspects grows with the corpus, so it is never broadcast.
+    affected = written(texts.join(written(suspected, "passage-suspects").hint("merge"), "id"), "passage-texts")
     windows = affected.mapInArrow(_suspects(window), "id long, start int, symbol long, window long")
     origin = windows.groupBy("symbol", "window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("symbol", "window", "first")
     repeated = windows.join(origin, ["symbol", "window"]).where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))

@@ -207,7 +207,8 @@ def similar_groups(
             found = [np.unique(grams).view(np.int64) for grams in _shingles(batch.column("text"), length)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "grams"])
 
-    wanted = texts.join(groups.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    # The list of candidates grows with the corpus, so it is never broadcast.
+    wanted = texts.join(groups.select(F.col("rep").alias("id")).distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

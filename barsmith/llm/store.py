@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 
 from barsmith.session import new_run_dir
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table of its own in the shared folder and return it read back."""
-    path = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
+    """Write ``rows`` as a Parquet table of its own in the shared folder and return it read back.
+
+    The shuffle files of the write are removed when it ends.  By default Spark
+    keeps them until the driver happens to collect its garbage, and the disks
+    would hold those of all steps at once.
+    """
+    conf = rows.sparkSession.conf
+    path, before = new_run_dir(rows.sparkSession, label), conf.get(_DROP_SHUFFLE_FILES)
+    conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLE_FILES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
