@@ -42,10 +42,15 @@ def train_and_save(spark: SparkSession, rows: DataFrame, run_dir: str, algorithm
     return fitted, records
 
 
+def saved_split(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+    """The split training rows, written once for all fits and scores of a job."""
+    return write_snapshot(split_rows(spark, root), f"{run_dir}/split_rows")
+
+
 def run_train_forest(spark: SparkSession, root: str, **params) -> DataFrame:
     """Fit, save and record a pooled forest per horizon; train and test metrics per horizon."""
     run_dir = new_run_dir(spark, "train_forest")
-    rows = split_rows(spark, root)
+    rows = saved_split(spark, root, run_dir)
     fitted, _ = train_and_save(spark, rows, run_dir, "random_forest", **params)
     return models.split_metrics(models.score(fitted, rows))
 
@@ -53,33 +58,40 @@ def run_train_forest(spark: SparkSession, root: str, **params) -> DataFrame:
 def run_train_linear(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save a least-squares model per horizon; its intercept and coefficients."""
     run_dir = new_run_dir(spark, "train_linear")
-    fitted, _ = train_and_save(spark, split_rows(spark, root), run_dir, "linear")
+    fitted, _ = train_and_save(spark, saved_split(spark, root, run_dir), run_dir, "linear")
     return models.linear_terms(spark, fitted)
 
 
 def run_predict_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Score each horizon's test rows with its saved model (loaded back); predictions written as CSV."""
     run_dir = new_run_dir(spark, "predict_holdout")
-    rows = split_rows(spark, root)
+    rows = saved_split(spark, root, run_dir)
     _, records = train_and_save(spark, rows, run_dir)
     loaded = {horizon: PipelineModel.load(path) for _, horizon, _, path, _ in records}
     test = rows.where(F.col("split") == "test")
     scored = models.score(loaded, test).select("horizon", "ticker", "date", "seq", "pred", F.col("label").alias("actual"))
     scored = write_snapshot(scored, f"{run_dir}/holdout_predictions")
-    files.write_prediction_csv(scored, f"{run_dir}/prediction_csv", by=("horizon",))
+    files.write_prediction_csv(scored, f"{run_dir}/prediction_csv", by=("horizon",), within="date")
     return scored
 
 
 def run_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importances of each horizon's fitted forest, largest first."""
     run_dir = new_run_dir(spark, "feature_importance")
-    fitted, _ = train_and_save(spark, split_rows(spark, root), run_dir)
+    fitted, _ = train_and_save(spark, saved_split(spark, root, run_dir), run_dir)
     return models.feature_importance(spark, fitted)
 
 
-def forecasts(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
-    """Latest forecast per ticker and horizon from freshly fitted pooled forests."""
-    fitted, _ = train_and_save(spark, split_rows(spark, root), run_dir)
+def forecasts(spark: SparkSession, root: str, run_dir: str, saved: dict[str, str] | None = None) -> DataFrame:
+    """Latest forecast per ticker and horizon.
+
+    ``saved`` gives the path of each horizon's saved model; without it pooled
+    forests are fitted first.
+    """
+    if saved:
+        fitted = {horizon: PipelineModel.load(path) for horizon, path in saved.items()}
+    else:
+        fitted, _ = train_and_save(spark, saved_split(spark, root, run_dir), run_dir)
     latest = latest_row(feature_rows(spark, root))
     tickers = table(spark, root, "daily_bars").select("ticker").distinct()
     pairs = tickers.select("ticker", F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon"))
@@ -87,27 +99,27 @@ def forecasts(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
     return models.latest_forecast(latest, fitted, availability)
 
 
-def run_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+def run_latest_forecast(spark: SparkSession, root: str, saved: dict[str, str] | None = None) -> DataFrame:
     """Forecast from every ticker's newest feature row for both horizons; written as a table."""
     run_dir = new_run_dir(spark, "latest_forecast")
-    return write_snapshot(forecasts(spark, root, run_dir), f"{run_dir}/forecasts")
+    return write_snapshot(forecasts(spark, root, run_dir, saved), f"{run_dir}/forecasts")
 
 
-def run_forecast_comparison(spark: SparkSession, root: str) -> DataFrame:
+def run_forecast_comparison(spark: SparkSession, root: str, saved: dict[str, str] | None = None) -> DataFrame:
     """Both horizons' forecasts side by side per ticker."""
     run_dir = new_run_dir(spark, "forecast_comparison")
-    fc = write_snapshot(forecasts(spark, root, run_dir), f"{run_dir}/forecasts")
+    fc = write_snapshot(forecasts(spark, root, run_dir, saved), f"{run_dir}/forecasts")
     return models.forecast_comparison(fc)
 
 
 def run_train_evaluate(spark: SparkSession, root: str, **params) -> DataFrame:
     """Train a pooled forest per horizon, score the test rows, and compare with the naive baseline."""
     run_dir = new_run_dir(spark, "train_evaluate")
-    rows = write_snapshot(split_rows(spark, root), f"{run_dir}/split_rows")
+    rows = saved_split(spark, root, run_dir)
     fitted, _ = train_and_save(spark, rows, run_dir, "random_forest", **params)
     test = rows.where(F.col("split") == "test")
     scored = write_snapshot(models.score(fitted, test), f"{run_dir}/test_predictions")
-    files.write_prediction_csv(scored.withColumnRenamed("label", "actual"), f"{run_dir}/prediction_csv", by=("horizon",))
+    files.write_prediction_csv(scored.withColumnRenamed("label", "actual"), f"{run_dir}/prediction_csv", by=("horizon",), within="date")
     totals = stacked(spark, root).groupBy("horizon").agg(F.count(F.lit(1)).alias("rows_total"))
     metrics = scored.withColumn("_baseline", baseline_forecast()).groupBy("horizon").agg(
         *metric_aggregates("_baseline", "label", "baseline_"), *metric_aggregates("pred", "label", "model_")

@@ -76,8 +76,10 @@ def refresh_features(
         try:
             produced, rows = body()
         except Exception as exc:
-            rec.stage(name, "failed", 0, time.perf_counter() - start, f"{type(exc).__name__}: {exc}"[:500])
-            return None
+            rec.stage(name, "failed", 0, time.perf_counter() - start, f"{type(exc).__name__}: {exc}")
+            if isinstance(exc, StageFailed):
+                return None
+            raise
         rec.stage(name, "success", rows, time.perf_counter() - start)
         return produced
 

@@ -28,11 +28,15 @@ def _grouped_for_write(df: DataFrame, by: Sequence[str], within: str | None = No
     return df.repartitionByRange(*cols)
 
 
-def write_prediction_csv(predictions: DataFrame, path: str, by: Sequence[str] = ("ticker", "horizon", "run_id")) -> None:
-    """Header CSVs (``date, pred, actual``) per group under ``path``; one file per group unless the group is very large."""
+def write_prediction_csv(predictions: DataFrame, path: str, by: Sequence[str] = ("ticker", "horizon", "run_id"), within: str | None = None) -> None:
+    """Header CSVs (``date, pred, actual``) per group under ``path``, one file for each group.
+
+    Groups that hold many tickers can be divided by ranges of the column
+    ``within``, so that several tasks write each of them.
+    """
     rows = predictions.select(*by, *PREDICTION_CSV_COLUMNS)
     (
-        _grouped_for_write(rows, by, "date")
+        (_grouped_for_write(rows, by, within) if within else rows.repartition(*by))
         .write.mode("append")
         .partitionBy(*by)
         .option("header", True)
@@ -97,11 +101,14 @@ def read_json_reports(spark: SparkSession, path: str, schema: T.StructType = EVA
 
 
 def append_metric_points(points: DataFrame, path: str) -> None:
-    """Append points as JSON lines, one folder per metric name; earlier lines are never rewritten."""
+    """Append points as JSON lines, one folder per metric name; earlier lines are never rewritten.
+
+    The folder is named by a copy of the name, so that each line keeps its own.
+    """
     (
-        _grouped_for_write(points.select("timestamp", "name", "value", "tags"), ["name"], "timestamp")
+        _grouped_for_write(points.select("timestamp", "name", "value", "tags", F.col("name").alias("metric")), ["metric"], "timestamp")
         .write.mode("append")
-        .partitionBy("name")
+        .partitionBy("metric")
         .option("timestampFormat", ISO_TIMESTAMP)
         .option("ignoreNullFields", False)
         .json(path)

@@ -205,7 +205,7 @@ def daily_rollup(bars: DataFrame, interval: str = "60m", lateness: str = "1 hour
     daily = one.groupBy("ticker", F.window("ts", "1 day").alias("_day")).agg(*rollup_aggregates())
     return daily.select(
         "ticker",
-        F.to_date(F.col("_day.start")).alias("date"),
+        utc_date("_day.start").alias("date"),
         "open",
         "high",
         "low",
