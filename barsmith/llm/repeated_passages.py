@@ -173,12 +173,15 @@ def find_repeats(documents: DataFrame, window: int = WINDOW_WORDS, doc_id: str =
     copies = written(sizes.join(earliest, "digest").where("id > first").select("id", "n_words"), "passage-copies")
     symbols = profiles.select("id", F.explode("symbols").alias("symbol"))
     shared = symbols.groupBy("symbol").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("symbol")
+    shared = written(shared, "passage-shared").hint("merge")
     suspected = symbols.join(shared, "symbol", "left_semi").groupBy("id").agg(F.collect_set("symbol").alias("symbols")).join(copies, "id", "left_anti")
     # The list of suspects grows with the corpus, so it is never broadcast.
     affected = written(texts.join(written(suspected, "passage-suspects").hint("merge"), "id"), "passage-texts")
     windows = affected.mapInArrow(_suspects(window), "id long, start int, symbol long, window long")
     origin = windows.groupBy("symbol", "window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("symbol", "window", "first")
+    origin = written(origin, "passage-origins").hint("merge")
     repeated = windows.join(origin, ["symbol", "window"]).where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    repeated = written(repeated, "passage-repeats").hint("merge")
     changed = affected.select("id", "text").join(repeated, "id").mapInArrow(_cut(window), "id long, n_removed long, kept string")
     whole = copies.select("id", F.col("n_words").alias("n_removed"), F.lit("").alias("kept")).distinct()
     return changed.unionByName(whole).withColumnRenamed("id", doc_id), sizes.withColumnRenamed("id", doc_id)

@@ -200,6 +200,7 @@ def similar_groups(
     classes = profiles.where("n > 0").groupBy(*alike).agg(F.min("id").alias("rep"), F.any_value("signatures").alias("signatures"))
     keys = classes.select("rep", F.explode("signatures").alias("signature"))
     hubs = keys.groupBy("signature").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last").drop("last")
+    hubs = written(hubs, "set-hubs").hint("merge")
     groups = written(keys.join(hubs, "signature").select("hub", "rep").distinct(), "set-candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
