@@ -41,7 +41,7 @@ def rollup_stream(spark: SparkSession, stored_dir: str, run_dir: str, lateness:
     """Run the daily roll-up query over the stored bars until consumed; returns its output folder."""
     out = f"{run_dir}/daily_bars_added"
     bars = streams.read_stored_stream(spark, stored_dir)
-    query = streams.write_daily_rollup(bars, out, f"{run_dir}/checkpoints/daily_rollup", lateness=lateness)
+    query = streams.write_daily_rollup(bars, stored_dir, out, f"{run_dir}/checkpoints/daily_rollup", lateness=lateness)
     query.awaitTermination()
     return out
 

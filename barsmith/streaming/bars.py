@@ -1,37 +1,52 @@
 """Streaming bar loads: store each intraday key once, roll closed days up.
 
-``store_new_bars`` runs every micro-batch through the same parse, first
-arrival per key and anti join as the batch load.  Each micro-batch writes its
-own folder ``batch-<id>`` under the output table, and the anti join sees only
-earlier batches' folders, so a re-delivered batch rewrites exactly what it
-wrote before and never adds a key twice.
+``store_new_bars`` gives the rows of the batch load, however the polls are cut
+into files and in whatever order these arrive.  A micro-batch cannot know
+whether an earlier arrival of a key, or the rest of a poll, is still to come.
+So it stores candidates: its first arrival of each key, unless one at least as
+early is stored already.  ``stored_by_stream`` settles them on reading: the
+first arrival of each key counts, and a poll's adjusted close is judged over
+the whole poll.
+
+Candidates lie in ``candidates/day=<bar day>/batch=<id>``, so a micro-batch
+reads only the days it touches.  ``polls/batch-<id>`` lists the polls that
+carry an adjusted close.  It is written last and marks the batch as complete;
+a batch delivered again rewrites what it wrote or is skipped.
 
 ``check_batch`` runs the intraday quality checks over the ticker-days each
 micro-batch touched and writes them under the batch id.
 
-``daily_rollup`` reads those folders back as a file stream and aggregates per
-ticker and UTC day with an event-time watermark: a day is emitted once the
-watermark (greatest bar time seen minus the lateness) passes its end, and rows
-for a day already emitted are dropped by Spark as late.  The file sink's log
-makes each emitted day land exactly once, across restarts.
+``daily_rollup`` reads the candidates back as a file stream, reduces them to
+one row a key, and aggregates per ticker and UTC day with an event-time
+watermark: a day is emitted once the watermark (greatest bar time seen minus
+the lateness) passes its end, and rows for a day already emitted are dropped by
+Spark as late.  The file sink's log makes each emitted day land exactly once,
+across restarts.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions import utc_date
 from barsmith.operators import merging, quality
+from barsmith.operators.cleaning import first_per_key
 from barsmith.operators.rollup import rollup_aggregates
 from barsmith.schemas import BAR_POLLS, INTRADAY_BARS, INTRADAY_COLUMNS, INTRADAY_KEY
-from barsmith.sources.landed import intraday_batch
+from barsmith.sources.landed import INTRADAY_REQUIRED, coerce_bars, require_columns
 
 BATCH_PREFIX = "batch-"
+CANDIDATES = "candidates"
+POLLS = "polls"
+CANDIDATE_ROWS = T.StructType([*INTRADAY_BARS.fields, BAR_POLLS["batch_id"]])
+"""A bar with the poll it came from; ``adj_close`` is as sent."""
 
 
 def read_poll_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,25 +81,56 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _any_match(spark: SparkSession, pattern: str) -> bool:
-    hadoop_path, fs = _hadoop_path(spark, pattern)
-    found = fs.globStatus(hadoop_path)
-    return found is not None and len(found) > 0
-
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(found.getPath().getName() for found in fs.listStatus(hadoop_path) if found.isDirectory())
+
+
+def _last_complete(spark: SparkSession, folder: str) -> int | None:
+    """Id of the newest complete batch under ``folder``; batches complete in order."""
+    for name in reversed(_folders(spark, folder)):
+        if name.startswith(BATCH_PREFIX) and _exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return int(name.removeprefix(BATCH_PREFIX))
+    return None
+
+
+def _candidates(spark: SparkSession, out_dir: str, before_batch: int, days: Iterable[_dt.date] | None = None) -> DataFrame:
+    """Candidates of the batches before ``before_batch``, for all bar days or only ``days``."""
+    root = f"{out_dir.rstrip('/')}/{CANDIDATES}"
+    wanted = None if days is None else {f"day={day}" for day in days}
+    folders = [f"{root}/{name}" for name in _folders(spark, root) if name.startswith("day=") and (wanted is None or name in wanted)]
+    schema = T.StructType([*CANDIDATE_ROWS.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).where(F.col("batch") < before_batch)
+
+
+def _with_adj_close(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Fill ``adj_close`` from ``close`` where no row of the whole poll has one."""
+    spark = rows.sparkSession
+    polls = f"{out_dir.rstrip('/')}/{POLLS}"
+    if _last_complete(spark, polls) is None:
+        return rows
+    sent = spark.read.schema("batch_id long").parquet(f"{polls}/{BATCH_PREFIX}*").distinct()
+    sent = sent.select(F.col("batch_id").alias("_poll"), F.lit(True).alias("_has_adj"))
+    joined = rows.join(sent, F.col("batch_id").eqNullSafe(F.col("_poll")), "left")
+    return joined.withColumn("adj_close", F.when(F.col("_has_adj"), F.col("adj_close")).otherwise(F.col("close"))).select(*rows.columns)
+
+
+def stored_by_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows stored by all complete batches: the first arrival of each new key."""
+    last = _last_complete(spark, f"{out_dir.rstrip('/')}/{POLLS}")
+    if last is None:
+        return spark.createDataFrame([], INTRADAY_BARS)
+    first = first_per_key(_candidates(spark, out_dir, last + 1), INTRADAY_KEY)
+    return _with_adj_close(first, out_dir).select(*INTRADAY_COLUMNS)
 
-def stored_by_stream(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
-    """Rows the stream stored so far (optionally only batches before ``before_batch``).
 
-    Only committed batch folders count: each holds a ``_SUCCESS`` marker.
-    """
-    pattern = f"{out_dir.rstrip('/')}/{BATCH_PREFIX}*/_SUCCESS"
-    if not _any_match(spark, pattern):
-        return spark.createDataFrame([], INTRADAY_BARS)
-    stored = spark.read.schema(INTRADAY_BARS).parquet(f"{out_dir.rstrip('/')}/{BATCH_PREFIX}*")
-    batch = F.regexp_extract(F.col("_metadata.file_path"), rf"{BATCH_PREFIX}(\d+)", 1).cast("long")
-    if before_batch is not None:
-        stored = stored.where(batch < F.lit(before_batch))
-    return stored
+def _midnight(day: _dt.date) -> _dt.datetime:
+    return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
 
 
 def store_batch(
@@ -95,40 +141,48 @@ def store_batch(
     qc_dir: str | None = None,
     as_of: _dt.datetime | None = None,
 ) -> None:
-    """Write the new keys of one micro-batch to its own folder, then check it.
-
-    ``stored`` is the table as it stood when the stream began.  A batch whose
-    folder is complete was delivered before and is skipped; an incomplete one
-    is rewritten.  Only the bar-time range of the batch is read from the
-    stored side, so the anti join never shuffles the whole history.  With
-    ``qc_dir``, the intraday checks run over the ticker-days the batch touched
-    and are written under the batch id.
+    """Store the candidates of one micro-batch, then check the ticker-days it touched.
+
+    ``stored`` is the table as it stood when the stream began.  A batch that is
+    complete was delivered before and is skipped; an incomplete one is
+    rewritten.  Stored rows and earlier candidates are read only for the days
+    of the batch.  With ``qc_dir``, the intraday checks are written under the
+    batch id.
     """
     spark = batch.sparkSession
-    target = _batch_dir(out_dir, batch_id)
+    marker = _batch_dir(f"{out_dir.rstrip('/')}/{POLLS}", batch_id)
     qc_target = _batch_dir(qc_dir, batch_id) if qc_dir else None
-    store_done = _exists(spark, f"{target}/_SUCCESS")
+    store_done = _exists(spark, f"{marker}/_SUCCESS")
     qc_done = qc_target is None or _exists(spark, f"{qc_target}/_SUCCESS")
     if store_done and qc_done:
         return
-    # The parsed batch feeds the bounds, the anti join and the checks: parse it once.
-    parsed = intraday_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    # The parsed batch feeds the list of days, the joins and the checks: parse it once.
+    require_columns(batch, INTRADAY_REQUIRED)
+    parsed = coerce_bars(batch).where(F.col("ticker").isNotNull()).select(*CANDIDATE_ROWS.fieldNames())
+    parsed = parsed.withColumn("day", utc_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bounds = parsed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        if bounds is None or bounds.lo is None:
-            for path, done, schema in ((target, store_done, INTRADAY_BARS), (qc_target, qc_done, QC_BATCH_RESULTS)):
-                if path and not done:
-                    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-            return
-        if not store_done:
-            in_range = (F.col("ts") >= F.lit(bounds.lo)) & (F.col("ts") <= F.lit(bounds.hi))
-            earlier = stored.select(*INTRADAY_COLUMNS).unionByName(
-                stored_by_stream(spark, out_dir, before_batch=batch_id).select(*INTRADAY_COLUMNS)
+        days = sorted(row.day for row in parsed.select("day").distinct().collect())
+        if days:
+            in_range = (F.col("ts") >= F.lit(_midnight(days[0]))) & (F.col("ts") < F.lit(_midnight(days[-1] + _dt.timedelta(days=1))))
+            stored = stored.select(*INTRADAY_COLUMNS).where(in_range)
+        if days and not store_done:
+            earlier = _candidates(spark, out_dir, batch_id, days)
+            earlier = earlier.groupBy(*INTRADAY_KEY).agg(F.min("seq").alias("_earliest"))
+            added = merging.new_keys(parsed, stored, INTRADAY_KEY).join(earlier, INTRADAY_KEY, "left")
+            (
+                added.where(F.col("_earliest").isNull() | (F.col("seq") < F.col("_earliest")))
+                .select(*parsed.columns, F.lit(batch_id).cast("long").alias("batch"))
+                .repartition("day")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "batch")
+                .parquet(f"{out_dir.rstrip('/')}/{CANDIDATES}")
             )
-            added = merging.new_keys(parsed, earlier.where(in_range), INTRADAY_KEY).select(*INTRADAY_COLUMNS)
-            added.write.mode("overwrite").parquet(target)
+        if not store_done:
+            sent = F.col("adj_close").isNotNull() & ~F.isnan("adj_close")
+            batch.where(sent).select("batch_id").distinct().write.mode("overwrite").parquet(marker)
         if not qc_done:
-            check_batch(parsed, batch_id, stored, out_dir, qc_target, bounds, as_of)
+            check_batch(parsed, days, batch_id, stored, out_dir, qc_target, as_of)
     finally:
         parsed.unpersist()
 
@@ -137,18 +191,13 @@ def store_batch(
 QC_BATCH_RESULTS = "batch_id long, ticker string, name string, level string, value long"
 
 
-def check_batch(parsed: DataFrame, batch_id: int, stored: DataFrame, out_dir: str, qc_target: str, bounds, as_of=None) -> None:
+def check_batch(parsed: DataFrame, days: list[_dt.date], batch_id: int, stored: DataFrame, out_dir: str, qc_target: str, as_of=None) -> None:
     """Intraday checks over every stored row of the ticker-days ``parsed`` touched."""
-    spark = parsed.sparkSession
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
-    first_day = _dt.datetime.combine(bounds.lo.astimezone(_dt.timezone.utc).date(), _dt.time(), _dt.timezone.utc)
-    after_last = _dt.datetime.combine(bounds.hi.astimezone(_dt.timezone.utc).date(), _dt.time(), _dt.timezone.utc) + _dt.timedelta(days=1)
-    days = (F.col("ts") >= F.lit(first_day)) & (F.col("ts") < F.lit(after_last))
-    every = stored.select(*INTRADAY_COLUMNS).unionByName(
-        stored_by_stream(spark, out_dir, before_batch=batch_id + 1).select(*INTRADAY_COLUMNS)
-    ).where(days)
-    touched = parsed.select("ticker", utc_date("ts").alias("_day")).distinct()
-    rows = every.withColumn("_day", utc_date("ts")).join(touched, ["ticker", "_day"], "left_semi").drop("_day")
+    streamed = first_per_key(_candidates(parsed.sparkSession, out_dir, batch_id + 1, days), INTRADAY_KEY)
+    every = stored.select(*INTRADAY_COLUMNS).unionByName(streamed.select(*INTRADAY_COLUMNS))
+    touched = parsed.select("ticker", "day").distinct()
+    rows = every.withColumn("day", utc_date("ts")).join(touched, ["ticker", "day"], "left_semi").drop("day")
     checks = quality.run_checks(rows, quality.intraday_checks(as_of))
     checks.select(F.lit(batch_id).cast("long").alias("batch_id"), *quality.CHECK_RESULT_COLUMNS).write.mode("overwrite").parquet(qc_target)
 
@@ -182,30 +231,38 @@ def store_new_bars(
 
 def read_batch_checks(spark: SparkSession, qc_dir: str) -> DataFrame:
     """Every per-batch check result written so far."""
-    if not _any_match(spark, f"{qc_dir.rstrip('/')}/{BATCH_PREFIX}*/_SUCCESS"):
+    if _last_complete(spark, qc_dir.rstrip("/")) is None:
         return spark.createDataFrame([], QC_BATCH_RESULTS)
     return spark.read.schema(QC_BATCH_RESULTS).parquet(f"{qc_dir.rstrip('/')}/{BATCH_PREFIX}*")
 
 
 def read_stored_stream(spark: SparkSession, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rows ``store_new_bars`` writes, as a stream of files."""
-    reader = spark.readStream.schema(INTRADAY_BARS)
+    """The candidates ``store_new_bars`` writes, as a stream of files."""
+    reader = spark.readStream.schema(CANDIDATE_ROWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{out_dir.rstrip('/')}/{BATCH_PREFIX}*/*.parquet")
+    return reader.parquet(f"{out_dir.rstrip('/')}/{CANDIDATES}/day=*/batch=*/*.parquet")
 
 
-def daily_rollup(bars: DataFrame, interval: str = "60m", lateness: str = "1 hour") -> DataFrame:
+def daily_rollup(candidates: DataFrame, stored_dir: str, interval: str = "60m", lateness: str = "1 hour") -> DataFrame:
     """Streaming daily bars per ticker and UTC day, emitted once the day is closed.
 
-    The values follow the batch roll-up; the day is the window's start, whose
-    boundaries are UTC midnights.
+    The first aggregate keeps the first arrival of each key, the second follows
+    the batch roll-up; both close with the day.  Which polls carry an adjusted
+    close is read from ``stored_dir`` when the query starts: for a poll that
+    arrives later, a missing adjusted close stays missing only after a restart.
     """
-    one = bars.where(F.col("interval") == interval).withWatermark("ts", lateness)
-    daily = one.groupBy("ticker", F.window("ts", "1 day").alias("_day")).agg(*rollup_aggregates())
+    one = candidates.where(F.col("interval") == interval).withWatermark("ts", lateness)
+    values = [c for c in CANDIDATE_ROWS.fieldNames() if c not in INTRADAY_KEY]
+    # The bar time is grouped as a number: the day alone decides when state closes.
+    keyed = one.groupBy(F.window("ts", "1 day").alias("_day"), "ticker", F.unix_micros("ts").alias("_micros"))
+    first = keyed.agg(F.min_by(F.struct(*values), "seq").alias("_row"))
+    bars = first.select("_day", "ticker", F.timestamp_micros("_micros").alias("ts"), "_row.*")
+    bars = _with_adj_close(bars, stored_dir)
+    daily = bars.groupBy("ticker", F.window("_day", "1 day").alias("_closed")).agg(*rollup_aggregates())
     return daily.select(
         "ticker",
-        utc_date("_day.start").alias("date"),
+        utc_date("_closed.start").alias("date"),
         "open",
         "high",
         "low",
@@ -216,7 +273,8 @@ def daily_rollup(bars: DataFrame, interval: str = "60m", lateness: str = "1 hour
 
 
 def write_daily_rollup(
-    bars: DataFrame,
+    candidates: DataFrame,
+    stored_dir: str,
     out_dir: str,
     checkpoint_dir: str,
     interval: str = "60m",
@@ -226,7 +284,7 @@ def write_daily_rollup(
 ) -> StreamingQuery:
     """Start the query that appends each closed ticker-day to the daily table at ``out_dir``."""
     writer = (
-        daily_rollup(bars, interval, lateness)
+        daily_rollup(candidates, stored_dir, interval, lateness)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,10 +23,10 @@ from barsmith.streaming import bars as streams
 from compare import normalized
 
 
-def _landed_files(spark, polls, folder, parts):
-    """Write the polls as ``parts`` files, cut by seq so earlier files hold earlier arrivals."""
+def _landed_files(polls, folder, parts, order):
+    """Write the polls as ``parts`` files, cut in the given order; cuts may go through a poll."""
     # A single ordered window is fine for the few hundred rows of the test.
-    ranked = polls.withColumn("_part", F.ntile(parts).over(Window.orderBy("seq")))
+    ranked = polls.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.expr(order))))
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
 
@@ -35,11 +36,12 @@ def _stage(folder, parts, dest):
         shutil.copytree(f"{folder}/part-{i:03d}", f"{dest}/part-{i:03d}")
 
 
-def test_stream_in_pieces_with_restart_equals_batch(spark, data_dir):
+@pytest.mark.parametrize("order", ["seq", "-seq", "xxhash64(seq)"], ids=["arrival", "reverse", "mixed"])
+def test_stream_in_pieces_with_restart_equals_batch(spark, data_dir, order):
     root = f"{data_dir}/sf0.001"
     polls, stored = table(spark, root, "bar_polls"), table(spark, root, "intraday_bars").select(*INTRADAY_COLUMNS)
     work = tempfile.mkdtemp(prefix="barsmith-stream-")
-    _landed_files(spark, polls, f"{work}/cut", 4)
+    _landed_files(polls, f"{work}/cut", 4, order)
     landing, out, ckpt = f"{work}/landing", f"{work}/stored", f"{work}/ckpt"
     _stage(f"{work}/cut", [1, 2], landing)
 
@@ -56,13 +58,26 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, data_dir):
     assert normalized(got.collect()) == normalized(want.collect())
     assert got.count() == got.select(*INTRADAY_KEY).distinct().count()
 
-    rolled = f"{work}/daily"
-    streams.write_daily_rollup(streams.read_stored_stream(spark, out, max_files_per_trigger=1), rolled, f"{work}/ckpt-daily").awaitTermination()
-    days = spark.read.parquet(rolled)
-    assert days.count() == days.select("ticker", "date").distinct().count()
-    watermark = got.where(F.col("interval") == "60m").agg(F.max("ts")).first()[0]
-    closed = ohlcv_rollup(want).where(F.expr("to_utc_timestamp(cast(date_add(date, 1) as timestamp), 'UTC')") <= F.lit(watermark) - F.expr("INTERVAL 1 HOUR"))
-    assert {(r.ticker, r.date) for r in days.collect()} == {(r.ticker, r.date) for r in closed.collect()}
+    daily = ohlcv_rollup(want)
+    watermark = want.where(F.col("interval") == "60m").agg(F.max("ts")).first()[0]
+    closed = daily.where(F.expr("to_utc_timestamp(cast(date_add(date, 1) as timestamp), 'UTC')") <= F.lit(watermark) - F.expr("INTERVAL 1 HOUR"))
+    expected = normalized(closed.collect())
+
+    def roll_up(name, **limit):
+        bars = streams.read_stored_stream(spark, out, **limit)
+        streams.write_daily_rollup(bars, out, f"{work}/{name}", f"{work}/ckpt-{name}").awaitTermination()
+        return spark.read.parquet(f"{work}/{name}").select(*daily.columns)
+
+    # The emitted day is a UTC day, whatever the zone of the session.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at_once = normalized(roll_up("at-once").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert at_once == expected
+    if order == "seq":
+        days = roll_up("file-by-file", max_files_per_trigger=1).select("ticker", "date").collect()
+        assert sorted((r.ticker, r.date) for r in days) == sorted((r.ticker, r.date) for r in closed.collect())
 
 
 def test_redelivered_batch_adds_nothing(spark, data_dir):
