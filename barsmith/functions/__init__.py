@@ -7,6 +7,7 @@ from barsmith.functions.columns import (
     ratio_minus_one,
     to_long,
     utc_date,
+    utc_midnight,
     weekdays_after,
     whole_days_since_date,
     whole_days_since_ts,
@@ -22,6 +23,7 @@ __all__ = [
     "ratio_minus_one",
     "to_long",
     "utc_date",
+    "utc_midnight",
     "weekdays_after",
     "whole_days_since_date",
     "whole_days_since_ts",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: _dt.date) -> _dt.datetime:
+    """The instant at which ``day`` begins in UTC, to compare times with as a range."""
+    return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
+
+
 def whole_days_since_ts(start: Column | str, end: Column) -> Column:
     """Whole elapsed days from instant ``start`` to instant ``end``, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(_col(start))

@@ -18,12 +18,14 @@ from barsmith.schemas import DAILY_KEY, INTRADAY_KEY, VALUE_COLUMNS
 def _pick_per_key(df: DataFrame, key: Sequence[str], order: str, first: bool) -> DataFrame:
     # One aggregate per key: partial aggregation runs before the shuffle, so
     # heavily repeated keys are reduced map-side instead of all landing in one
-    # task the way a row_number window would.
+    # task the way a row_number window would.  Columns are picked one by one,
+    # by the same order and so from the same row: values of fixed width allow a
+    # hash aggregate, where a struct of them would have every row sorted.
     others = [c for c in df.columns if c not in key]
     pick = F.min_by if first else F.max_by
-    row = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(*key).agg(pick(row, F.col(order)).alias("_row"))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    return df.groupBy(*key).agg(*[pick(c, order).alias(f"_{c}") for c in others]).select(
+        *[F.col(c if c in key else f"_{c}").alias(c) for c in df.columns]
+    )
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import utc_date
+from barsmith.functions import utc_midnight
 from barsmith.schemas import DAILY_KEY, INTRADAY_KEY, VALUE_COLUMNS
 
 CHECK_RESULT_COLUMNS = ["ticker", "name", "level", "value"]
@@ -73,9 +73,12 @@ def run_checks(
     """Run ``checks`` over ``bars`` -> ``(ticker, name, level, value)``.
 
     ``scope`` limits what is counted (repeated keys are judged within it);
-    tickers with nothing in scope still get rows of 0.
+    tickers with nothing in scope still get rows of 0.  Only rows in scope are
+    shuffled; a comparison with a plain column reaches the scan.
     """
-    in_scope = F.lit(True) if scope is None else F.coalesce(scope, F.lit(False))
+    everyone = bars.select(F.col(by).alias("_everyone")).distinct()
+    if scope is not None:
+        bars = bars.where(scope)
     row_checks = [c for c in checks if c.duplicate_key is None]
     key_checks = [c for c in checks if c.duplicate_key is not None]
     keys = {c.duplicate_key for c in key_checks}
@@ -83,8 +86,7 @@ def run_checks(
     flagged = bars.select(
         F.col(by).alias("_by"),
         *[F.col(k) for k in sorted({k for key in keys for k in key} - {by})],
-        in_scope.alias("_in"),
-        *[(in_scope & F.coalesce(c.predicate(), F.lit(False))).alias(f"_r{i}") for i, c in enumerate(row_checks)],
+        *[F.coalesce(c.predicate(), F.lit(False)).alias(f"_r{i}") for i, c in enumerate(row_checks)],
     )
     counts = []
     if len(keys) == 1:
@@ -92,7 +94,7 @@ def run_checks(
         (key,) = keys
         group = ["_by", *[k for k in key if k != by]]
         per_key = flagged.groupBy(*group).agg(
-            F.count_if("_in").alias("_n"),
+            F.count(F.lit(1)).alias("_n"),
             *[F.count_if(f"_r{i}").alias(f"_r{i}") for i in range(len(row_checks))],
         )
         per_ticker = per_key.groupBy("_by").agg(
@@ -109,11 +111,13 @@ def run_checks(
             )
         for c in key_checks:
             group = ["_by", *[k for k in c.duplicate_key if k != by]]
-            per_key = flagged.groupBy(*group).agg(F.count_if("_in").alias("_n"))
+            per_key = flagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
             counts.append(per_key.groupBy("_by").agg(F.count_if(F.col("_n") > 1).alias(c.name)))
     wide = counts[0]
     for other in counts[1:]:
         wide = wide.join(other, "_by", "full")
+    if scope is not None:
+        wide = everyone.join(wide, F.col("_everyone").eqNullSafe(F.col("_by")), "left").drop("_by").withColumnRenamed("_everyone", "_by")
     names = [c.name for c in checks]
     levels = F.create_map(*[x for c in checks for x in (F.lit(c.name), F.lit(c.level))])
     long = wide.unpivot("_by", names, "name", "value")
@@ -132,7 +136,7 @@ def qc_suite(
     since: _dt.date | None = None,
 ) -> DataFrame:
     """All checks on both tables; with ``since``, only rows on or after that UTC day count."""
-    intraday_scope = None if since is None else utc_date("ts") >= F.lit(since)
+    intraday_scope = None if since is None else F.col("ts") >= F.lit(utc_midnight(since))
     daily_scope = None if since is None else F.col("date") >= F.lit(since)
     return run_checks(intraday, intraday_checks(as_of), scope=intraday_scope).unionByName(
         run_checks(daily, daily_checks(), scope=daily_scope)

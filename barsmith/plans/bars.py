@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import cleaning, merging, quality
 from barsmith.operators.latest import latest_bars
 from barsmith.operators.rollup import ohlcv_rollup
-from barsmith.plans.common import DEFAULT_AS_OF, UTC, clean_daily_bars, table
-from barsmith.schemas import DAILY_COLUMNS, INTRADAY_COLUMNS
+from barsmith.plans.common import DEFAULT_AS_OF, UTC, output_dir, table
+from barsmith.schemas import DAILY_COLUMNS, DAILY_KEY, INTRADAY_COLUMNS
 from barsmith.session import new_run_dir
 from barsmith.sources import landed
-from barsmith.sources.tables import scan_bars, write_snapshot
+from barsmith.sources.tables import append_and_read, scan_bars, write_snapshot
 
 QC_INCREMENTAL_AS_OF = _dt.datetime(2024, 12, 20, 22, 0, tzinfo=UTC)
 
@@ -25,36 +25,36 @@ def run_scan_bars(spark: SparkSession, root: str, tickers: Iterable[str] | None
     return scan_bars(table(spark, root, "daily_bars"), tickers).select(*DAILY_COLUMNS)
 
 
-def run_clean_daily(spark: SparkSession, root: str) -> DataFrame:
+def run_clean_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Clean the stored daily bars and write them as the new clean daily table."""
-    out = clean_daily_bars(spark, root).select(*DAILY_COLUMNS)
-    return write_snapshot(out, f"{new_run_dir(spark, 'clean_daily')}/clean_daily")
+    out = cleaning.clean_daily(table(spark, root, "daily_bars", store)).select(*DAILY_COLUMNS)
+    return write_snapshot(out, f"{output_dir(spark, 'clean_daily', store)}/clean_daily")
 
 
-def run_clean_hourly(spark: SparkSession, root: str) -> DataFrame:
+def run_clean_hourly(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Clean the stored intraday bars (first row per key) and write the clean intraday table."""
-    out = cleaning.clean_hourly(table(spark, root, "intraday_bars")).select(*INTRADAY_COLUMNS)
-    return write_snapshot(out, f"{new_run_dir(spark, 'clean_hourly')}/clean_intraday")
+    out = cleaning.clean_hourly(table(spark, root, "intraday_bars", store)).select(*INTRADAY_COLUMNS)
+    return write_snapshot(out, f"{output_dir(spark, 'clean_hourly', store)}/clean_intraday")
 
 
-def run_drop_incomplete_bars(spark: SparkSession, root: str, table_name: str = "daily_bars") -> DataFrame:
+def run_drop_incomplete_bars(spark: SparkSession, root: str, table_name: str = "daily_bars", store: str | None = None) -> DataFrame:
     """Remove stored bars with any NULL value column; write the repaired table as a new snapshot."""
-    bars = table(spark, root, table_name)
+    bars = table(spark, root, table_name, store)
     cols = DAILY_COLUMNS if table_name == "daily_bars" else INTRADAY_COLUMNS
     out = cleaning.drop_incomplete_bars(bars).select(*cols)
-    return write_snapshot(out, f"{new_run_dir(spark, 'drop_incomplete_bars')}/{table_name}")
+    return write_snapshot(out, f"{output_dir(spark, 'drop_incomplete_bars', store)}/{table_name}")
 
 
-def run_dedupe_keep_last(spark: SparkSession, root: str) -> DataFrame:
+def run_dedupe_keep_last(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Keep the last stored row of each daily key; write the repaired table as a new snapshot."""
-    out = cleaning.dedupe_keep_last(table(spark, root, "daily_bars")).select(*DAILY_COLUMNS)
-    return write_snapshot(out, f"{new_run_dir(spark, 'dedupe_keep_last')}/daily_bars")
+    out = cleaning.dedupe_keep_last(table(spark, root, "daily_bars", store)).select(*DAILY_COLUMNS)
+    return write_snapshot(out, f"{output_dir(spark, 'dedupe_keep_last', store)}/daily_bars")
 
 
-def run_apply_qc_actions(spark: SparkSession, root: str) -> DataFrame:
+def run_apply_qc_actions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Repair stored intraday bars (drop incomplete rows, then keep the last per key) as a new snapshot."""
-    out = cleaning.apply_qc_actions(table(spark, root, "intraday_bars")).select(*INTRADAY_COLUMNS)
-    return write_snapshot(out, f"{new_run_dir(spark, 'apply_qc_actions')}/intraday_bars")
+    out = cleaning.apply_qc_actions(table(spark, root, "intraday_bars", store)).select(*INTRADAY_COLUMNS)
+    return write_snapshot(out, f"{output_dir(spark, 'apply_qc_actions', store)}/intraday_bars")
 
 
 def run_normalize_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -88,20 +88,18 @@ def run_bars_after_last_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_fill_daily_gaps(spark: SparkSession, root: str, interval: str = "60m") -> DataFrame:
+def run_fill_daily_gaps(spark: SparkSession, root: str, interval: str = "60m", store: str | None = None) -> DataFrame:
     """Roll up intraday bars for every ticker-day missing from the daily table and append them."""
-    from barsmith.plans.ingest import append_and_read
+    daily = table(spark, root, "daily_bars", store)
+    out = merging.fill_daily_gaps(table(spark, root, "intraday_bars", store), daily, interval)
+    return append_and_read(out, f"{output_dir(spark, 'fill_daily_gaps', store)}/daily_bars_added")
 
-    daily = table(spark, root, "daily_bars")
-    out = merging.fill_daily_gaps(table(spark, root, "intraday_bars"), daily, interval)
-    return append_and_read(out, f"{new_run_dir(spark, 'fill_daily_gaps')}/daily_bars_added")
 
-
-
-def run_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """The stored daily table after merging the landed daily polls (new keys only, first arrival wins)."""
-    stored = table(spark, root, "daily_bars").select(*DAILY_COLUMNS)
-    return merging.insert_if_absent(stored, landed.daily_batch(table(spark, root, "daily_polls")))
+def run_insert_if_absent(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the landed daily polls' new keys (first arrival wins); the whole daily table after it."""
+    stored = table(spark, root, "daily_bars", store).select(*DAILY_COLUMNS)
+    added = merging.new_keys(landed.daily_batch(table(spark, root, "daily_polls")), stored, DAILY_KEY).select(*DAILY_COLUMNS)
+    return stored.unionByName(append_and_read(added, f"{output_dir(spark, 'insert_if_absent', store)}/daily_bars_added"))
 
 
 def run_profile_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -11,19 +11,28 @@ from barsmith.operators.datasets import chronological_split, stacked_datasets, t
 from barsmith.operators.features import daily_features, lag_features
 from barsmith.operators.series import longest_series, on_series
 from barsmith.schemas import HORIZONS
-from barsmith.sources.tables import read_table
+from barsmith.session import new_run_dir
+from barsmith.sources.tables import current_table, newest_snapshot, read_snapshot
 
 UTC = _dt.timezone.utc
 # A check time after every stored bar.
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+def table(spark: SparkSession, root: str, name: str, store: str | None = None) -> DataFrame:
+    return current_table(spark, root, name, store)
 
 
-def clean_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    return clean_daily(table(spark, root, "daily_bars"))
+def output_dir(spark: SparkSession, label: str, store: str | None = None) -> str:
+    """Where a job writes: the store it shares with other jobs, or a fresh folder of its own."""
+    return store.rstrip("/") if store else new_run_dir(spark, label)
+
+
+def clean_daily_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The clean daily table of the store if it has one, else the daily bars cleaned now."""
+    if store and newest_snapshot(spark, f"{store.rstrip('/')}/clean_daily"):
+        return read_snapshot(spark, f"{store.rstrip('/')}/clean_daily")
+    return clean_daily(table(spark, root, "daily_bars", store))
 
 
 # Deepest look-back of any series value, through chained windows: vol_30 is

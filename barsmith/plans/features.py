@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import datasets, features
 from barsmith.operators.latest import latest_row
 from barsmith.operators.series import on_series
-from barsmith.plans.common import SERIES_LOOKBACK, clean_daily_bars, feature_rows, series_features, split_rows, stacked, table, tickers_of
+from barsmith.plans.common import SERIES_LOOKBACK, clean_daily_bars, feature_rows, output_dir, series_features, split_rows, stacked, table, tickers_of
 from barsmith.schemas import FEATURES
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import write_snapshot
@@ -44,10 +44,10 @@ def run_rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return vols.select(*SERIES_KEYS, "vol_14", "vol_30")
 
 
-def run_daily_features(spark: SparkSession, root: str) -> DataFrame:
+def run_daily_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Build the feature table from the clean daily bars and write it."""
-    out = series_features(clean_daily_bars(spark, root)).select(*features.FEATURE_TABLE_COLUMNS)
-    return write_snapshot(out, f"{new_run_dir(spark, 'daily_features')}/features")
+    out = series_features(clean_daily_bars(spark, root, store)).select(*features.FEATURE_TABLE_COLUMNS)
+    return write_snapshot(out, f"{output_dir(spark, 'daily_features', store)}/features")
 
 
 def run_lag_features(spark: SparkSession, root: str) -> DataFrame:

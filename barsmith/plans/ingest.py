@@ -10,39 +10,23 @@ whole history.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions import utc_date
+from barsmith.functions import utc_date, utc_midnight
 from barsmith.operators import merging, quality
 from barsmith.operators.rollup import ohlcv_rollup
-from barsmith.plans.common import DEFAULT_AS_OF, UTC, table
-from barsmith.schemas import DAILY_COLUMNS, DAILY_KEY, INTRADAY_COLUMNS, INTRADAY_KEY
-from barsmith.session import new_run_dir
+from barsmith.plans.common import DEFAULT_AS_OF, UTC, output_dir, table
+from barsmith.schemas import DAILY_COLUMNS, DAILY_KEY, INTRADAY_BARS, INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.sources.landed import daily_batch, intraday_batch
-from barsmith.sources.tables import append, write_snapshot
-
-DAILY_FLOW_AS_OF = _dt.datetime(2024, 12, 31, 23, 0, tzinfo=UTC)
-
-
-def append_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Append ``rows`` to the table at ``path`` and return exactly the rows written.
-
-    Each load is its own ``load_id`` partition, so reading it back prunes to
-    the files this load wrote.
-    """
-    load_id = _load_id()
-    tagged = rows.withColumn("load_id", F.lit(load_id))
-    append(tagged, path, partition_by=["load_id"])
-    written = rows.sparkSession.read.schema(tagged.schema).parquet(path)
-    return written.where(F.col("load_id") == load_id).select(*rows.columns)
+from barsmith.sources.tables import append_and_read, append_load, read_loads, write_snapshot
 
+log = logging.getLogger(__name__)
 
-def _load_id() -> str:
-    return _dt.datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
+DAILY_FLOW_AS_OF = _dt.datetime(2024, 12, 31, 23, 0, tzinfo=UTC)
 
 
 def new_intraday_rows(batch: DataFrame, stored: DataFrame, start=None, end=None) -> DataFrame:
@@ -109,31 +93,37 @@ def backfill_chunked(
 ) -> DataFrame:
     """Backfill intraday history chunk by chunk; one status row per ticker and chunk.
 
-    A bar belongs to exactly one chunk (the one holding its UTC day), so chunk
-    membership is arithmetic on the day rather than a range join, and all
-    chunks load in one append.  A chunk adds the keys that are in neither the
-    stored table nor an earlier chunk; status is ``loaded`` or ``empty``.
+    The polls are parsed once, then the chunks load in order, each in an append
+    of its own.  A bar belongs to the one chunk that holds its UTC day.  Status
+    is ``loaded``, ``empty``, or ``failed`` for a chunk whose load raised; the
+    error is logged and the next chunk loads.
     """
-    batch = intraday_batch(polls)
     tickers = polls.where(F.col("ticker").isNotNull()).select("ticker").distinct()
-    day = utc_date("ts")
-    batch = batch.where(day.between(F.lit(start), F.lit(end)))
-    lo = _dt.datetime.combine(start, _dt.time(), UTC)
-    hi = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time(), UTC)
-    stored = stored.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
-    added = merging.new_keys(batch, stored, INTRADAY_KEY).select(*INTRADAY_COLUMNS)
+    batch = intraday_batch(polls).where(utc_date("ts").between(F.lit(start), F.lit(end))).persist(StorageLevel.MEMORY_AND_DISK)
+    loads, failed = [], []
+    try:
+        for first_day in (start + _dt.timedelta(days=n) for n in range(0, (end - start).days + 1, chunk_days)):
+            after = min(first_day + _dt.timedelta(days=chunk_days), end + _dt.timedelta(days=1))
+            until = utc_midnight(after) - _dt.timedelta(microseconds=1)
+            try:
+                added = new_intraday_rows(batch, stored, utc_midnight(first_day), until)
+                loads.append(append_load(added.select(*INTRADAY_COLUMNS), append_path))
+            except Exception:
+                log.exception("chunk from %s failed to load", first_day)
+                failed.append(first_day)
+    finally:
+        batch.unpersist()
+    written = read_loads(polls.sparkSession, append_path, INTRADAY_BARS, loads)
     chunk_index = F.floor(F.datediff(utc_date("ts"), F.lit(start)) / chunk_days)
-    chunked = added.withColumn("chunk_start", F.date_add(F.lit(start), (chunk_index * chunk_days).cast("int")))
-    written = append_and_read(chunked, append_path)
-    counts = written.groupBy("ticker", "chunk_start").agg(F.count(F.lit(1)).alias("rows_added"))
-    status = chunk_plan(tickers, start, end, chunk_days).join(counts, ["ticker", "chunk_start"], "left")
+    counts = written.groupBy("ticker", F.date_add(F.lit(start), (chunk_index * chunk_days).cast("int")).alias("chunk_start"))
+    status = chunk_plan(tickers, start, end, chunk_days).join(counts.agg(F.count(F.lit(1)).alias("rows_added")), ["ticker", "chunk_start"], "left")
     rows_added = F.coalesce("rows_added", F.lit(0).cast("bigint"))
     return status.select(
         "ticker",
         "chunk_start",
         "chunk_end",
         rows_added.alias("rows_added"),
-        F.when(rows_added > 0, "loaded").otherwise("empty").alias("status"),
+        F.when(F.col("chunk_start").isin(failed), "failed").when(rows_added > 0, "loaded").otherwise("empty").alias("status"),
     )
 
 
@@ -164,21 +154,21 @@ def daily_flow(
     new_days = rolled.join(daily.select(*DAILY_KEY), DAILY_KEY, "left_anti")
     appended = append_and_read(new_days, f"{run_dir}/daily_bars_added")
     since = quality.incremental_scope_start(as_of, 1)
-    checks = quality.run_checks(all_intraday, quality.intraday_checks(as_of), scope=utc_date("ts") >= F.lit(since))
+    checks = quality.run_checks(all_intraday, quality.intraday_checks(as_of), scope=F.col("ts") >= F.lit(utc_midnight(since)))
     write_snapshot(checks, f"{run_dir}/qc_results")
     return appended
 
 
-def run_backfill_daily(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, years: int = 10) -> DataFrame:
+def run_backfill_daily(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, years: int = 10, store: str | None = None) -> DataFrame:
     """Load the landed daily polls into the stored daily table; the rows added."""
-    path = f"{new_run_dir(spark, 'backfill_daily')}/daily_bars_added"
-    return backfill_daily(table(spark, root, "daily_polls"), table(spark, root, "daily_bars"), path, as_of, years)
+    path = f"{output_dir(spark, 'backfill_daily', store)}/daily_bars_added"
+    return backfill_daily(table(spark, root, "daily_polls"), table(spark, root, "daily_bars", store), path, as_of, years)
 
 
-def run_ingest_intraday(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, days_back: int = 600) -> DataFrame:
+def run_ingest_intraday(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, days_back: int = 600, store: str | None = None) -> DataFrame:
     """Load the landed intraday polls into the stored intraday table; the rows added."""
-    path = f"{new_run_dir(spark, 'ingest_intraday')}/intraday_bars_added"
-    return ingest_intraday(table(spark, root, "bar_polls"), table(spark, root, "intraday_bars"), path, as_of, days_back)
+    path = f"{output_dir(spark, 'ingest_intraday', store)}/intraday_bars_added"
+    return ingest_intraday(table(spark, root, "bar_polls"), table(spark, root, "intraday_bars", store), path, as_of, days_back)
 
 
 def run_backfill_chunked(
@@ -187,15 +177,16 @@ def run_backfill_chunked(
     start: _dt.date = _dt.date(2024, 12, 2),
     end: _dt.date = _dt.date(2024, 12, 31),
     chunk_days: int = 7,
+    store: str | None = None,
 ) -> DataFrame:
     """Chunked intraday backfill from the landed polls; one status row per ticker and chunk."""
-    path = f"{new_run_dir(spark, 'backfill_chunked')}/intraday_bars_added"
-    return backfill_chunked(table(spark, root, "bar_polls"), table(spark, root, "intraday_bars"), path, start, end, chunk_days)
+    path = f"{output_dir(spark, 'backfill_chunked', store)}/intraday_bars_added"
+    return backfill_chunked(table(spark, root, "bar_polls"), table(spark, root, "intraday_bars", store), path, start, end, chunk_days)
 
 
-def run_daily_flow(spark: SparkSession, root: str, as_of: _dt.datetime = DAILY_FLOW_AS_OF, interval: str = "60m") -> DataFrame:
+def run_daily_flow(spark: SparkSession, root: str, as_of: _dt.datetime = DAILY_FLOW_AS_OF, interval: str = "60m", store: str | None = None) -> DataFrame:
     """The daily run over the stored tables; the daily bars appended."""
-    run_dir = new_run_dir(spark, "daily_flow")
+    run_dir = output_dir(spark, "daily_flow", store)
     return daily_flow(
-        table(spark, root, "bar_polls"), table(spark, root, "intraday_bars"), table(spark, root, "daily_bars"), run_dir, as_of, interval
+        table(spark, root, "bar_polls"), table(spark, root, "intraday_bars", store), table(spark, root, "daily_bars", store), run_dir, as_of, interval
     )

@@ -51,11 +51,12 @@ def read_prediction_csv(
     required: Sequence[str] = PREDICTION_CSV_COLUMNS,
     partitions: T.StructType | None = None,
 ) -> DataFrame:
-    """Read prediction CSVs back: header names trimmed, dates parsed, required columns checked.
+    """Read prediction CSVs back, each by its own header: names trimmed, dates parsed.
 
-    A missing path gives no rows rather than an error.  ``partitions`` declares
-    the types of the folder columns (default ticker, horizon strings and run_id
-    bigint), so they are never inferred.
+    Fails if any file lacks a required column.  A missing path gives no rows
+    rather than an error.  ``partitions`` declares the types of the folder
+    columns (default ticker, horizon strings and run_id bigint), so they are
+    never inferred.
     """
     partitions = partitions or T.StructType(
         [T.StructField("ticker", T.StringType()), T.StructField("horizon", T.StringType()), T.StructField("run_id", T.LongType())]
@@ -64,24 +65,39 @@ def read_prediction_csv(
         [*partitions.fields, T.StructField("date", T.DateType()), T.StructField("pred", T.DoubleType()), T.StructField("actual", T.DoubleType())]
     )
     try:
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        text = spark.read.schema(T.StructType([T.StructField("value", T.StringType()), *partitions.fields])).text(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], out_schema)
         raise
-    folder_cols = set(partitions.fieldNames())
-    data_cols = [c.strip() for c in header.columns if c not in folder_cols]
-    missing = [c for c in required if c not in data_cols]
+    names = F.transform(F.split("value", ","), lambda name: F.trim(F.translate(name, '"\r\ufeff', "")))
+    lines = text.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_at"), names.alias("_names"))
+    # A header names columns; the other lines hold dates and numbers only.
+    is_header = F.arrays_overlap("_names", F.array(*[F.lit(c) for c in required]))
+    headers = lines.where(F.col("_at") == 0).groupBy("_file").agg(F.max(F.when(is_header, F.col("_names"))).alias("_header"))
+    layouts = [row[0] or [] for row in headers.select("_header").distinct().collect()]
+    missing = sorted({c for layout in layouts for c in required if c not in layout})
     if missing:
-        raise ValueError(f"prediction file lacks required columns: {missing}")
-    raw_schema = T.StructType([*[T.StructField(f"_c{i}", T.StringType()) for i in range(len(data_cols))], *partitions.fields])
-    raw = spark.read.schema(raw_schema).option("header", True).option("enforceSchema", True).csv(path)
-    named = {name: F.col(f"_c{i}") for i, name in enumerate(data_cols)}
-    return raw.select(
-        *[F.col(f.name) for f in partitions.fields],
-        F.to_date(F.trim(named["date"]), "yyyy-MM-dd").alias("date"),
-        named["pred"].cast("double").alias("pred"),
-        named["actual"].cast("double").alias("actual"),
+        raise ValueError(f"a prediction file lacks required columns: {missing}")
+    if not layouts:
+        return spark.createDataFrame([], out_schema)
+    rows = lines.where(~is_header & (F.trim("value") != ""))
+    if len(layouts) == 1:
+        rows = rows.withColumn("_header", F.array(*[F.lit(c) for c in layouts[0]]))
+    else:
+        rows = rows.join(headers, "_file")
+    width = max(map(len, layouts))
+    fields = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(width)))
+    rows = rows.withColumn("_fields", fields).withColumn("_fields", F.array(*[F.trim(F.col(f"_fields._c{i}")) for i in range(width)]))
+
+    def value(name: str):
+        return F.nullif(F.get("_fields", F.array_position("_header", F.lit(name)).cast("int") - 1), F.lit(""))
+
+    return rows.select(
+        *partitions.fieldNames(),
+        F.to_date(value("date"), "yyyy-MM-dd").alias("date"),
+        value("pred").cast("double").alias("pred"),
+        value("actual").cast("double").alias("actual"),
     )
 
 

@@ -35,12 +35,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.functions import utc_date
+from barsmith.functions import utc_date, utc_midnight
 from barsmith.operators import merging, quality
 from barsmith.operators.cleaning import first_per_key
 from barsmith.operators.rollup import rollup_aggregates
 from barsmith.schemas import BAR_POLLS, INTRADAY_BARS, INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.sources.landed import INTRADAY_REQUIRED, coerce_bars, require_columns
+from barsmith.sources.tables import folder_names, hadoop_path, path_exists
 
 BATCH_PREFIX = "batch-"
 CANDIDATES = "candidates"
@@ -59,8 +60,8 @@ def read_poll_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def _stream_source(spark: SparkSession, path: str) -> str:
     """A file stream needs a folder or a glob; a single file becomes a glob naming just it."""
-    hadoop_path, fs = _hadoop_path(spark, path)
-    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+    found, fs = hadoop_path(spark, path)
+    if fs.exists(found) and fs.getFileStatus(found).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
@@ -70,29 +71,10 @@ def _batch_dir(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _hadoop_path(spark, path)
-    return fs.exists(hadoop_path)
-
-
-def _folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``, sorted; none if it does not exist."""
-    hadoop_path, fs = _hadoop_path(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(found.getPath().getName() for found in fs.listStatus(hadoop_path) if found.isDirectory())
-
-
 def _last_complete(spark: SparkSession, folder: str) -> int | None:
     """Id of the newest complete batch under ``folder``; batches complete in order."""
-    for name in reversed(_folders(spark, folder)):
-        if name.startswith(BATCH_PREFIX) and _exists(spark, f"{folder}/{name}/_SUCCESS"):
+    for name in reversed(folder_names(spark, folder)):
+        if name.startswith(BATCH_PREFIX) and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
             return int(name.removeprefix(BATCH_PREFIX))
     return None
 
@@ -101,7 +83,7 @@ def _candidates(spark: SparkSession, out_dir: str, before_batch: int, days: Iter
     """Candidates of the batches before ``before_batch``, for all bar days or only ``days``."""
     root = f"{out_dir.rstrip('/')}/{CANDIDATES}"
     wanted = None if days is None else {f"day={day}" for day in days}
-    folders = [f"{root}/{name}" for name in _folders(spark, root) if name.startswith("day=") and (wanted is None or name in wanted)]
+    folders = [f"{root}/{name}" for name in folder_names(spark, root) if name.startswith("day=") and (wanted is None or name in wanted)]
     schema = T.StructType([*CANDIDATE_ROWS.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
     if not folders:
         return spark.createDataFrame([], schema)
@@ -129,10 +111,6 @@ def stored_by_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     return _with_adj_close(first, out_dir).select(*INTRADAY_COLUMNS)
 
 
-def _midnight(day: _dt.date) -> _dt.datetime:
-    return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
-
-
 def store_batch(
     batch: DataFrame,
     batch_id: int,
@@ -152,8 +130,8 @@ def store_batch(
     spark = batch.sparkSession
     marker = _batch_dir(f"{out_dir.rstrip('/')}/{POLLS}", batch_id)
     qc_target = _batch_dir(qc_dir, batch_id) if qc_dir else None
-    store_done = _exists(spark, f"{marker}/_SUCCESS")
-    qc_done = qc_target is None or _exists(spark, f"{qc_target}/_SUCCESS")
+    store_done = path_exists(spark, f"{marker}/_SUCCESS")
+    qc_done = qc_target is None or path_exists(spark, f"{qc_target}/_SUCCESS")
     if store_done and qc_done:
         return
     # The parsed batch feeds the list of days, the joins and the checks: parse it once.
@@ -163,7 +141,7 @@ def store_batch(
     try:
         days = sorted(row.day for row in parsed.select("day").distinct().collect())
         if days:
-            in_range = (F.col("ts") >= F.lit(_midnight(days[0]))) & (F.col("ts") < F.lit(_midnight(days[-1] + _dt.timedelta(days=1))))
+            in_range = (F.col("ts") >= F.lit(utc_midnight(days[0]))) & (F.col("ts") < F.lit(utc_midnight(days[-1] + _dt.timedelta(days=1))))
             stored = stored.select(*INTRADAY_COLUMNS).where(in_range)
         if days and not store_done:
             earlier = _candidates(spark, out_dir, batch_id, days)

@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from barsmith.plans import ingest
+from barsmith.plans import bars, features, ingest
 from barsmith.plans.common import DEFAULT_AS_OF, table
 from barsmith.schemas import DAILY_COLUMNS, INTRADAY_COLUMNS
 from barsmith.sources import landed
@@ -60,3 +60,74 @@ def test_backfill_chunked_reports_every_chunk(spark, data_dir):
     want = brute_new_keys(in_range, stored.toPandas(), ["ticker", "ts", "interval"])
     assert sum(r.rows_added for r in status) == len(want)
     assert all(r.status == ("loaded" if r.rows_added else "empty") for r in status)
+
+
+def test_failed_chunk_does_not_stop_later_chunks(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    polls, stored = table(spark, root, "bar_polls"), table(spark, root, "intraday_bars").select(*INTRADAY_COLUMNS)
+    period = dt.date(2024, 12, 2), dt.date(2024, 12, 31), 7
+    folder = tempfile.mkdtemp(prefix="barsmith-test-")
+    whole = {(r.ticker, r.chunk_start): r for r in ingest.backfill_chunked(polls, stored, f"{folder}/whole", *period).collect()}
+    append, calls = ingest.append_load, []
+
+    def second_call_fails(rows, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("disk full")
+        return append(rows, path)
+
+    monkeypatch.setattr(ingest, "append_load", second_call_fails)
+    for row in ingest.backfill_chunked(polls, stored, f"{folder}/partial", *period).collect():
+        if row.chunk_start == dt.date(2024, 12, 9):
+            assert (row.status, row.rows_added) == ("failed", 0)
+        else:
+            assert row == whole[row.ticker, row.chunk_start]
+    assert len(calls) == 5
+
+
+def test_daily_flow_equals_brute_force(spark, data_dir):
+    root = f"{data_dir}/odd"
+    polls, intraday, daily = (table(spark, root, name) for name in ("bar_polls", "intraday_bars", "daily_bars"))
+    run_dir = tempfile.mkdtemp(prefix="barsmith-test-")
+    got = {(r.ticker, r.date): r.volume for r in ingest.daily_flow(polls, intraday, daily, run_dir).collect()}
+    today = ingest.DAILY_FLOW_AS_OF.date()
+    stored = [r for r in intraday.collect()]
+    seen = {(r.ticker, r.ts, r.interval) for r in stored}
+    for row in sorted(landed.intraday_batch(polls).collect(), key=lambda r: r.seq):
+        if row.ts.date() == today and (row.ticker, row.ts, row.interval) not in seen:
+            seen.add((row.ticker, row.ts, row.interval))
+            stored.append(row)
+    last, days = {}, {(r.ticker, r.date) for r in daily.collect()}
+    for ticker, day in days:
+        if day is not None:
+            last[ticker] = max(day, last.get(ticker, day))
+    want = {}
+    for row in stored:
+        if row.interval != "60m" or row.ts is None and row.ticker in last:
+            continue
+        day = row.ts and row.ts.date()
+        if row.ticker not in last or day > last[row.ticker]:
+            want[row.ticker, day] = want.get((row.ticker, day), 0) + (row.volume or 0)
+    assert got == want
+
+
+def test_jobs_share_a_store(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    store = tempfile.mkdtemp(prefix="barsmith-store-")
+    before = table(spark, root, "daily_bars").count()
+    added = ingest.run_backfill_daily(spark, root, store=store).count()
+    assert added > 0
+    assert table(spark, root, "daily_bars", store).count() == before + added
+    merged = bars.run_insert_if_absent(spark, root, store=store).count()
+    assert table(spark, root, "daily_bars", store).count() == merged
+    assert ingest.run_ingest_intraday(spark, root, store=store).count() > 0
+    ingest.run_daily_flow(spark, root, store=store)
+    for load in (ingest.run_backfill_daily, ingest.run_ingest_intraday, ingest.run_daily_flow):
+        assert load(spark, root, store=store).count() == 0
+    whole = table(spark, root, "daily_bars", store).count()
+    assert bars.run_insert_if_absent(spark, root, store=store).count() == whole
+
+    repaired = bars.run_dedupe_keep_last(spark, root, store=store)
+    assert table(spark, root, "daily_bars", store).count() == repaired.count() == repaired.select("ticker", "date").distinct().count()
+    clean = bars.run_clean_daily(spark, root, store=store).count()
+    assert features.run_daily_features(spark, root, store=store).count() == clean

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 from pathlib import Path
 
+import pytest
+
 from barsmith.plans import models
 from barsmith.session import new_run_dir
 from barsmith.sources import files
@@ -39,3 +41,30 @@ def test_forecast_with_saved_models_fits_nothing(spark, data_dir, monkeypatch):
     monkeypatch.setattr(models, "train_and_save", None)
     saved = {horizon: path for _, horizon, _, path, _ in records}
     assert models.run_latest_forecast(spark, tables, saved).count() == models.run_forecast_comparison(spark, tables, saved).count() * 2
+
+
+def _csv_files(folder: Path, *texts: str) -> str:
+    for n, text in enumerate(texts):
+        part = folder / f"ticker=T{n}" / "horizon=short" / "run_id=1"
+        part.mkdir(parents=True)
+        (part / "rows.csv").write_text(text)
+    return str(folder)
+
+
+def test_each_prediction_file_is_read_by_its_own_header(spark, tmp_path):
+    path = _csv_files(
+        tmp_path,
+        "date,pred,actual\n2024-01-02,1.5,2.5\n2024-01-03,,2.5\n",
+        " actual , date,pred\n2.5,2024-01-02,1.5\n",
+        'note,date,actual,pred\n"a, b",2024-01-02,2.5,NaN\n',
+        "date,pred,actual\n",
+    )
+    got = sorted((r.ticker, r.date.day, str(r.pred), r.actual) for r in files.read_prediction_csv(spark, path).collect())
+    assert got == [("T0", 2, "1.5", 2.5), ("T0", 3, "None", 2.5), ("T1", 2, "1.5", 2.5), ("T2", 2, "nan", 2.5)]
+
+
+@pytest.mark.parametrize("odd", ["date,pred\n2024-01-02,1.5\n", "2024-01-02,1.5,2.5\n"])
+def test_one_file_without_a_required_column_fails(spark, tmp_path, odd):
+    path = _csv_files(tmp_path, "date,pred,actual\n2024-01-02,1.5,2.5\n", odd)
+    with pytest.raises(ValueError, match="actual"):
+        files.read_prediction_csv(spark, path)
