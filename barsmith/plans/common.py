@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators.cleaning import clean_daily
 from barsmith.operators.datasets import chronological_split, stacked_datasets, training_rows, with_labels
 from barsmith.operators.features import daily_features, lag_features
+from barsmith.operators.latest import latest_row, top_per_group
 from barsmith.operators.series import longest_series, on_series
 from barsmith.schemas import HORIZONS
 from barsmith.session import new_run_dir
@@ -57,6 +59,13 @@ def feature_rows(spark: SparkSession, root: str, label_rows: tuple[int, ...] = (
     return series_features(clean_daily_bars(spark, root), label_rows)
 
 
+def newest_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's newest feature row, computed from the few rows it looks back on."""
+    rows = SERIES_LOOKBACK + 1
+    newest = top_per_group(clean_daily_bars(spark, root), ["ticker"], [F.col("date").desc(), F.col("seq").desc()], rows, "_rank")
+    return latest_row(series_features(newest.drop("_rank"), longest=rows))
+
+
 def stacked(spark: SparkSession, root: str) -> DataFrame:
     """Short and long labelled datasets in one frame, tagged by horizon."""
     return stacked_datasets(feature_rows(spark, root, tuple(HORIZONS.values())))

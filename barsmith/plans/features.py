@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import datasets, features
-from barsmith.operators.latest import latest_row
 from barsmith.operators.series import on_series
-from barsmith.plans.common import SERIES_LOOKBACK, clean_daily_bars, feature_rows, output_dir, series_features, split_rows, stacked, table, tickers_of
+from barsmith.plans.common import SERIES_LOOKBACK, clean_daily_bars, feature_rows, newest_features, output_dir, series_features, split_rows, stacked, table, tickers_of
 from barsmith.schemas import FEATURES
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import write_snapshot
@@ -103,4 +102,4 @@ def run_min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_latest_row(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker the newest feature row with its lagged returns."""
-    return latest_row(feature_rows(spark, root)).select("ticker", "date", "seq", "close", *FEATURES)
+    return newest_features(spark, root).select("ticker", "date", "seq", "close", *FEATURES)

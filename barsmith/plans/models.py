@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import models
 from barsmith.operators.evaluation import baseline_forecast, metric_aggregates, model_applies
-from barsmith.operators.latest import latest_row
-from barsmith.plans.common import UTC, feature_rows, split_rows, stacked, table
+from barsmith.plans.common import UTC, newest_features, split_rows, stacked, table
 from barsmith.schemas import HORIZONS
 from barsmith.session import new_run_dir
 from barsmith.sources import files
@@ -92,7 +91,7 @@ def forecasts(spark: SparkSession, root: str, run_dir: str, saved: dict[str, str
         fitted = {horizon: PipelineModel.load(path) for horizon, path in saved.items()}
     else:
         fitted, _ = train_and_save(spark, saved_split(spark, root, run_dir), run_dir)
-    latest = latest_row(feature_rows(spark, root))
+    latest = newest_features(spark, root)
     tickers = table(spark, root, "daily_bars").select("ticker").distinct()
     pairs = tickers.select("ticker", F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon"))
     availability = model_applies(table(spark, root, "model_runs"), pairs)
