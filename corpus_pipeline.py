@@ -27,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = similar_groups(docs).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Near duplicates have 80 percent or more of their five-word sequences in common.
+    """
+    others = similar_groups(docs, length=5, percent=80).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
