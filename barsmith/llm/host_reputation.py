@@ -1,10 +1,12 @@
 """Allow or block web pages by URL rules and, where no rule fits, by the reputation of their host.
 
-Pages that a rule decides are the labelled outcomes.  The share of blocked
-pages is shrunk along the name of the host: all hosts, public suffix,
-registered domain, host.  Each level's rate and its uncertainty are the prior
-of the next, so a host without labelled pages is judged as its domain is, and
-is blocked only if that is known well enough.
+A host's rate is the share of all its pages that a rule blocks.  Pages that no
+rule fits count as not blocked: where only blocking rules exist, the pages
+that rules decide say nothing about the others.  The rate is shrunk along the
+name of the host: all hosts, public suffix, registered domain, host.  Each
+level's rate and its uncertainty are the prior of the next, so a host with few
+pages is judged much as its domain is, and is blocked only if that is known
+well enough.
 """
 
 from __future__ import annotations
@@ -60,8 +62,8 @@ def _with_names(hosts: DataFrame) -> DataFrame:
 def host_rates(outcomes: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Lower bound of each host's rate of blocked pages.
 
-    ``outcomes`` has one row per host: ``host``, ``n`` labelled pages and ``k``
-    blocked ones among them.
+    ``outcomes`` has one row per host: ``host``, ``n`` pages and ``k`` blocked
+    ones among them.
     """
     hosts = _with_names(outcomes)
     total = hosts.agg(F.sum("n"), F.sum("k")).first()
@@ -83,13 +85,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str
 
     Where no rule fits, a page is blocked if its host surely has more than
     ``worst`` blocked pages.  Null URLs and those without ``://`` have an empty
-    host and path; they form one host.  Without labelled pages all is allowed.
+    host and path; they form one host.  Where no rule blocks a page, all is allowed.
     """
     host, path = url_host(F.col(url).cast("string")), url_path(F.col(url).cast("string"))
     named = pages.select(page_id, host.alias("host"), path.alias("path"))
     rule, decided = matching_rule(F.col("host"), F.col("path"), rules)
     rows = named.withColumns({"rule": rule, "decided": decided})
-    outcomes = rows.groupBy("host").agg(F.count("decided").alias("n"), F.count(F.when(F.col("decided") == "block", 1)).alias("k"))
+    outcomes = rows.groupBy("host").agg(F.count("*").alias("n"), F.count(F.when(F.col("decided") == "block", 1)).alias("k"))
     rates = written(host_rates(written(outcomes, "host-outcomes")), "host-rates")
     judged = F.when(F.col("blocked_rate") > worst, "block").otherwise("allow")
     return rows.join(rates, "host").select(page_id, "host", "path", "rule", F.coalesce("decided", judged).alias("verdict"))

@@ -112,6 +112,13 @@ def test_url_rules(spark):
     }
 
 
+def test_hosts_are_judged_by_all_their_pages(spark):
+    urls = [f"http://mixed.net/{'es' if i < 20 else 'de'}/{i}" for i in range(60)] + [f"http://bad.net/{'es' if i < 400 else 'de'}/{i}" for i in range(404)]
+    rows = host_reputation.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES)
+    found = {(r.host, r.rule, r.verdict) for r in rows.collect()}
+    assert found == {("mixed.net", "net/es/", "block"), ("mixed.net", None, "allow"), ("bad.net", "net/es/", "block"), ("bad.net", None, "block")}
+
+
 def test_quality_measures(documents):
     rows = {r.doc_id: r for r in quality_rules.measure(documents.select("doc_id", "text")).collect()}
     assert (rows[11].n_words, rows[11].n_repeat_words, rows[11].word_chars) == (50, 50, 250)
