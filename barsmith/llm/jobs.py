@@ -12,7 +12,7 @@ from barsmith.llm.contamination import find_contamination
 from barsmith.llm.host_reputation import judge_urls
 from barsmith.llm.quality_classifier import score_quality
 from barsmith.llm.quality_rules import apply_rules
-from barsmith.llm.repeated_passages import find_repeats
+from barsmith.llm.repeated_passages import find_repeats, joined_words
 from barsmith.llm.similar_sets import similar_groups
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity
@@ -106,7 +106,7 @@ def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document keeps once passages of earlier documents are removed."""
     changed, sizes = find_repeats(read_table(spark, tables_dir, "documents"))
-    lost = changed.select("doc_id", "n_removed", F.sha2("kept", 256).alias("left"))
+    lost = changed.select("doc_id", "n_removed", F.sha2(joined_words(F.col("kept")), 256).alias("left"))
     return sizes.join(lost, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("left", "digest").alias("kept_sha256")
     )

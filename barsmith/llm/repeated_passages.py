@@ -14,11 +14,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.store import written
@@ -131,25 +130,39 @@ def _suspects(window: int):
 
 
 def _cut(window: int):
-    """Leave out the words that the windows at ``starts`` cover."""
+    """Leave out the words that the windows at ``starts`` cover, with the white space among them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            removed, kept = [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-                words = bytes(memoryview(text.as_buffer())).split()
-                change = np.zeros(len(words) + 1, np.int64)
-                begins = starts.values.to_numpy()
-                np.add.at(change, begins, 1)
-                np.add.at(change, begins + window, -1)
-                keep = np.cumsum(change[:-1]) == 0
-                removed.append(int((~keep).sum()))
-                kept.append(b" ".join(compress(words, keep)).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["id", "n_removed", "kept"])
+            words = find_words(batch.column("text"))
+            starts, n = batch.column("starts"), len(words.hash)
+            begins = starts.flatten().to_numpy() + np.repeat(words.first[:-1], starts.value_lengths().to_numpy())
+            change = np.zeros(n + 1, np.int64)
+            np.add.at(change, begins, 1)
+            np.add.at(change, begins + window, -1)
+            gone = np.cumsum(change[:-1]) > 0
+            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
+            edge = np.zeros(n + 1, bool)
+            edge[words.first] = True
+            opens = gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]]))
+            closes = gone & (edge[1:] | ~np.concatenate([gone[1:], [False]]))
+            keep = np.ones(len(words.data), bool)
+            for start, stop in zip(words.start[opens], words.stop[closes], strict=True):
+                keep[start:stop] = False
+            for text in np.flatnonzero(removed == words.counts()):
+                keep[words.text_at[text] : words.text_at[text + 1]] = False
+            offsets = np.concatenate([[0], np.cumsum(keep)])[words.text_at].astype(np.int32)
+            kept = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets), pa.py_buffer(words.data[keep]))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(removed, pa.int64()), kept], ["id", "n_removed", "kept"])
 
     return cut
 
 
+def joined_words(text: Column) -> Column:
+    """The words of a text joined by single spaces."""
+    return F.trim(F.regexp_replace(text, r"[ \t\n\x0B\f\r]+", " "))
+
+
 def find_repeats(documents: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Documents with repeated passages, and the sizes of all.
 
@@ -159,9 +172,11 @@ def find_repeats(documents: DataFrame, window: int = WINDOW_WORDS, doc_id: str =
     what is left of them.
 
     The first table has one row for each document that loses words:
-    ``doc_id``, ``n_removed`` and ``kept``, the remaining words joined by single
-    spaces.  The second has ``doc_id``, ``n_words`` and ``digest``, the SHA-256
-    of all its words joined so, for every row of ``documents``.  Null and
+    ``doc_id``, ``n_removed`` and ``kept``, the text without the removed words
+    and the white space among them; all other white space stays.  If no word is
+    left, ``kept`` is empty.  The second has ``doc_id``, ``n_words`` and
+    ``digest``, the SHA-256 of all words joined by single spaces, for every row
+    of ``documents``.  Null and
     short texts have no window and lose nothing.  Rows that repeat a
     ``doc_id`` never remove each other's words.
     """

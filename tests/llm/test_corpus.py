@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -39,6 +40,17 @@ def words(text: str | None) -> list[str]:
     return (text or "").split()
 
 
+def without(text: str, keep: list[bool]) -> str:
+    """The text without the words that are not kept and the white space among them."""
+    out, end, before = "", 0, True
+    for word, kept in zip(re.finditer(r"\S+", text, re.ASCII), keep, strict=True):
+        if kept or before:
+            out += text[end : word.start()]
+        out += word[0] if kept else ""
+        end, before = word.end(), kept
+    return out + text[end:] if any(keep) else ""
+
+
 def test_repeated_passages_are_cut_from_later_documents(documents):
     first: dict[tuple, int] = {}
     expected = {}
@@ -49,12 +61,18 @@ def test_repeated_passages_are_cut_from_later_documents(documents):
             if first.setdefault(tuple(own[at : at + 13]), i) < i:
                 keep[at : at + 13] = [False] * 13
         if not all(keep):
-            expected[i] = (keep.count(False), " ".join(w for w, k in zip(own, keep, strict=True) if k))
+            expected[i] = (keep.count(False), without(text, keep))
     changed, sizes = repeated_passages.find_repeats(documents)
     assert {r.doc_id: (r.n_removed, r.kept) for r in changed.collect()} == expected
     assert {r.doc_id: r.n_words for r in sizes.collect()} == {i: len(words(t)) for i, t in enumerate(TEXTS)}
 
 
+def test_white_space_around_a_cut_stays(spark):
+    rows = [(1, PASSAGE), (2, f"def f():\n\tpass\n\n{PASSAGE}\n    indented  é\r\nend\n"), (3, f" {PASSAGE}\n")]
+    changed, _ = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in changed.collect()} == {2: "def f():\n\tpass\n\n\n    indented  é\r\nend\n", 3: ""}
+
+
 def test_similar_groups_equal_all_pairs(documents):
     sets = []
     for text in TEXTS:
