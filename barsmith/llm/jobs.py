@@ -106,7 +106,7 @@ def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document keeps once passages of earlier documents are removed."""
     changed, sizes = find_repeats(read_table(spark, tables_dir, "documents"))
-    lost = changed.select("doc_id", "n_removed", F.sha2(joined_words(F.col("kept")), 256).alias("left"))
-    return sizes.join(lost, "doc_id", "left").select(
+    lost = changed.select("doc_id", "text_key", "n_removed", F.sha2(joined_words(F.col("kept")), 256).alias("left"))
+    return sizes.join(lost, ["doc_id", "text_key"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("left", "digest").alias("kept_sha256")
     )

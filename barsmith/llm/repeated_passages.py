@@ -97,8 +97,8 @@ def _profile(window: int):
                 for a, b in zip(words.text_at[:-1], words.text_at[1:], strict=True)
             ] if len(words.text_at) > 1 else []
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(words.counts(), pa.int64()), pa.array(digests), pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen[fresh].view(np.int64)))],
-                ["id", "n_words", "digest", "symbols"],
+                [batch.column("id"), batch.column("text_key"), pa.array(words.counts(), pa.int64()), pa.array(digests), pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen[fresh].view(np.int64)))],
+                ["id", "text_key", "n_words", "digest", "symbols"],
             )
 
     return profile
@@ -122,8 +122,8 @@ def _suspects(window: int):
             start, chosen, text = start[hit], chosen[hit], text[hit]
             whole = sequence_hashes(words.hash, window, seed=window)[start] if len(start) else chosen
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text)), pa.array((start - words.first[text]).astype(np.int32)), pa.array(chosen.view(np.int64)), pa.array(whole.view(np.int64))],
-                ["id", "start", "symbol", "window"],
+                [batch.column("id").take(pa.array(text)), batch.column("part").take(pa.array(text)), pa.array((start - words.first[text]).astype(np.int32)), pa.array(chosen.view(np.int64)), pa.array(whole.view(np.int64))],
+                ["id", "part", "start", "symbol", "window"],
             )
 
     return suspects
@@ -153,11 +153,16 @@ def _cut(window: int):
                 keep[words.text_at[text] : words.text_at[text + 1]] = False
             offsets = np.concatenate([[0], np.cumsum(keep)])[words.text_at].astype(np.int32)
             kept = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets), pa.py_buffer(words.data[keep]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(removed, pa.int64()), kept], ["id", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(removed, pa.int64()), kept], ["id", "text_key", "n_removed", "kept"])
 
     return cut
 
 
+def text_key(text: Column) -> Column:
+    """Tells the texts of rows with the same id apart."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def joined_words(text: Column) -> Column:
     """The words of a text joined by single spaces."""
     return F.trim(F.regexp_replace(text, r"[ \t\n\x0B\f\r]+", " "))
@@ -172,31 +177,37 @@ def find_repeats(documents: DataFrame, window: int = WINDOW_WORDS, doc_id: str =
     what is left of them.
 
     The first table has one row for each document that loses words:
-    ``doc_id``, ``n_removed`` and ``kept``, the text without the removed words
+    ``doc_id``, ``text_key``, ``n_removed`` and ``kept``, the text without the removed words
     and the white space among them; all other white space stays.  If no word is
-    left, ``kept`` is empty.  The second has ``doc_id``, ``n_words`` and
-    ``digest``, the SHA-256 of all words joined by single spaces, for every row
+    left, ``kept`` is empty.  The second has ``doc_id``, ``text_key``,
+    ``n_words`` and ``digest``, the SHA-256 of all words joined by single spaces, for every row
     of ``documents``.  Null and
     short texts have no window and lose nothing.  Rows that repeat a
-    ``doc_id`` never remove each other's words.
+    ``doc_id`` never remove each other's words; each of their different texts is
+    a document of its own, so join on ``doc_id`` and ``text_key``.
     """
-    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    profiles = written(texts.mapInArrow(_profile(window), "id long, n_words long, digest string, symbols array<long>"), "passage-symbols")
-    sizes = profiles.select("id", "n_words", "digest")
+    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).withColumn("text_key", text_key(F.col("text")))
+    profiles = written(texts.mapInArrow(_profile(window), "id long, text_key long, n_words long, digest string, symbols array<long>"), "passage-symbols")
+    sizes = profiles.select("id", "text_key", "n_words", "digest")
+    # Ids with several texts; only their windows carry the key of the text, which would swell the exchange of all others.
+    mixed = sizes.groupBy("id").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most")).where("least < most")
+    mixed = written(mixed.select("id", F.lit(True).alias("mixed")), "passage-mixed")
     # A copy of an earlier document loses everything and has no window that is not in that document.
     earliest = sizes.where(F.col("n_words") >= window).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = written(sizes.join(earliest, "digest").where("id > first").select("id", "n_words"), "passage-copies")
+    copies = written(sizes.join(earliest, "digest").where("id > first").select("id", "text_key", "n_words").join(mixed, "id", "left_anti"), "passage-copies")
     symbols = profiles.select("id", F.explode("symbols").alias("symbol"))
     shared = symbols.groupBy("symbol").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("symbol")
     shared = written(shared, "passage-shared").hint("merge")
-    suspected = symbols.join(shared, "symbol", "left_semi").groupBy("id").agg(F.collect_set("symbol").alias("symbols")).join(copies, "id", "left_anti")
+    suspected = symbols.join(shared, "symbol", "left_semi").groupBy("id").agg(F.collect_set("symbol").alias("symbols")).join(copies, "id", "left_anti").join(mixed, "id", "left")
     # The list of suspects grows with the corpus, so it is never broadcast.
-    affected = written(texts.join(written(suspected, "passage-suspects").hint("merge"), "id"), "passage-texts")
-    windows = affected.mapInArrow(_suspects(window), "id long, start int, symbol long, window long")
+    affected = texts.join(written(suspected, "passage-suspects").hint("merge"), "id")
+    affected = written(affected.withColumn("part", F.when(F.col("mixed"), F.col("text_key")).otherwise(0)).drop("mixed"), "passage-texts")
+    windows = affected.mapInArrow(_suspects(window), "id long, part long, start int, symbol long, window long")
     origin = windows.groupBy("symbol", "window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("symbol", "window", "first")
     origin = written(origin, "passage-origins").hint("merge")
-    repeated = windows.join(origin, ["symbol", "window"]).where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    repeated = windows.join(origin, ["symbol", "window"]).where("id > first").groupBy("id", "part").agg(F.collect_set("start").alias("starts"))
     repeated = written(repeated, "passage-repeats").hint("merge")
-    changed = affected.select("id", "text").join(repeated, "id").mapInArrow(_cut(window), "id long, n_removed long, kept string")
-    whole = copies.select("id", F.col("n_words").alias("n_removed"), F.lit("").alias("kept")).distinct()
+    found = affected.select("id", "part", "text_key", "text").join(repeated, ["id", "part"]).dropDuplicates(["id", "part"])
+    changed = found.mapInArrow(_cut(window), "id long, text_key long, n_removed long, kept string")
+    whole = copies.select("id", "text_key", F.col("n_words").alias("n_removed"), F.lit("").alias("kept")).distinct()
     return changed.unionByName(whole).withColumnRenamed("id", doc_id), sizes.withColumnRenamed("id", doc_id)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.bpe import encode_documents
 from barsmith.llm.contamination import find_contamination
 from barsmith.llm.jobs import vocabulary_path
-from barsmith.llm.repeated_passages import find_repeats
+from barsmith.llm.repeated_passages import find_repeats, text_key
 from barsmith.llm.similar_sets import similar_groups
 from barsmith.llm.store import written
 from barsmith.llm.toxicity import score_toxicity
@@ -26,19 +26,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(scored.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a number of each document's own in the order of the ids; rows equal in id and text are kept once."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    ordered = docs.dropDuplicates(["doc_id", "text"]).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return written(ordered.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
     Near duplicates have 80 percent or more of their five-word sequences in common.
     """
-    others = similar_groups(docs, length=5, percent=80).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    others = similar_groups(rows, length=5, percent=80, doc_id="row").where(F.col("component_id") < F.col("row")).select("row")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has; documents left without a word go."""
     changed, _ = find_repeats(docs)
-    kept = docs.join(changed, "doc_id", "left").where("kept IS NULL OR kept <> ''")
+    kept = docs.withColumn("text_key", text_key(F.col("text"))).join(changed, ["doc_id", "text_key"], "left").where("kept IS NULL OR kept <> ''")
     return kept.withColumns({
         "text": F.coalesce("kept", "text"),
         "n_chars": F.when(F.col("kept").isNotNull(), F.char_length("kept").cast("long")).otherwise(F.col("n_chars")),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from barsmith.llm.jobs import run_repeated_passages
+from barsmith.session import new_run_dir
 
 DOCUMENTS = "doc_id long, text string, n_chars long"
 rng = random.Random(7)
@@ -25,3 +27,18 @@ def test_near_duplicates_share_four_fifths_of_their_five_word_sequences(spark):
     far[20:290:30] = ["changed"] * 9
     docs = table(spark, [(1, " ".join(text)), (2, " ".join(near)), (3, " ".join(far)), (4, sentence(300))])
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 4}
+
+
+def test_rows_that_repeat_an_id(spark):
+    passage, rest, other, last = sentence(60), sentence(40), sentence(20), sentence(90)
+    rows = [(1, passage), (5, f"{rest} {passage}"), (5, f"{rest} {passage}"), (5, other), (6, passage), (6, last), (7, None), (7, None)]
+    docs = table(spark, rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == sorted([(1, passage), (5, rows[1][1]), (5, other), (6, last), (7, "")])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    left = [(1, passage), (5, f"{rest} "), (5, f"{rest} "), (5, other), (6, last), (7, ""), (7, "")]
+    assert sorted((r.doc_id, r.text or "") for r in cut.collect()) == sorted(left)
+    path = new_run_dir(spark, "repeated-ids")
+    docs.write.parquet(f"{path}/documents.parquet")
+    found = run_repeated_passages(spark, path).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 60, 0), (5, 20, 0), (5, 100, 60), (5, 100, 60), (6, 60, 60), (6, 90, 0), (7, 0, 0), (7, 0, 0)]
