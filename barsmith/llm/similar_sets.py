@@ -9,6 +9,7 @@ candidates.  Candidates are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,16 @@ from barsmith.llm.words import find_words, mix, sequence_hashes, slices
 
 SHINGLE_WORDS = 3
 LEAST_PERCENT = 90
+LOWEST_PERCENT = 71
 FREQUENT_SHARE = 0.001
 """An n-gram is frequent if it occurs as often as in this share of the documents."""
 
+ROUNDS = 4
+"""Signatures are exchanged in this many rounds, each for one range of their values, so the disks hold a part of them at a time."""
+
 COUNTED_AT_ONCE = 1 << 21
+_PARTS = [f"signatures_{k}" for k in range(ROUNDS)]
+
 BLOCK_SETS = 1024
 """Larger groups of candidates are compared in blocks of about this many sets."""
 
@@ -75,10 +82,11 @@ def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
 
     A single n-gram in common says little about long texts, so a signature is
     a combination of two.  The first n-grams of the set, those that
-    ``frequent`` marks last, fall into as many classes as a tenth of the set's
-    size band, and any two of one class are combined.  The prefix is extended
-    by one n-gram for each class: two similar sets then have more n-grams of
-    their prefixes in common than there are classes, and so two of some class.
+    ``frequent`` marks last, fall into classes, and any two of one class are
+    combined.  The prefix is extended by one n-gram for each class: two similar
+    sets then have more n-grams of their prefixes in common than there are
+    classes, and so two of some class.  There are as many classes as n-grams
+    may differ in the set's size band, which makes the fewest signatures.
     """
     n = len(grams)
     if n < 2:
@@ -87,7 +95,7 @@ def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     ordered = np.concatenate([grams[~frequent], grams[frequent]])
     out = []
     for band in {need.bit_length(), (100 * n // percent).bit_length()}:
-        classes = max(1, (1 << (band - 1)) // 10)
+        classes = max(1, (1 << (band - 1)) * (100 - percent) // 100)
         prefix = ordered[: n - need + classes + 1]
         kind = prefix % np.uint64(classes)
         order = np.lexsort((prefix, kind))
@@ -118,15 +126,32 @@ def _profiles(documents: DataFrame, length: int, percent: int, frequent: np.ndar
                 sizes.append(len(grams))
                 prints.append((int(grams.sum(dtype=np.uint64)), int(mix(grams).sum(dtype=np.uint64))))
                 found.append(signatures(grams, maybe, percent))
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
+            edges = np.array([(1 << 64) // ROUNDS * k for k in range(1, ROUNDS)], np.uint64)
+            cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in found], np.int64).reshape(-1, ROUNDS + 1)
+            parts = []
+            for k in range(ROUNDS):
+                offsets = np.concatenate([[0], np.cumsum(cuts[:, k + 1] - cuts[:, k])]).astype(np.int32)
+                values = np.concatenate([s[a:b] for s, a, b in zip(found, cuts[:, k], cuts[:, k + 1], strict=True)])
+                parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64))))
             first, second = np.array(prints, np.uint64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(first.view(np.int64)), pa.array(np.ascontiguousarray(second).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))],
-                ["id", "n", "p1", "p2", "signatures"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(first.view(np.int64)), pa.array(np.ascontiguousarray(second).view(np.int64)), *parts],
+                ["id", "n", "p1", "p2", *_PARTS],
             )
 
-    return documents.mapInArrow(profile, "id long, n long, p1 long, p2 long, signatures array<long>")
+    return documents.mapInArrow(profile, "id long, n long, p1 long, p2 long, " + ", ".join(f"{part} array<long>" for part in _PARTS))
+
+
+def _candidates(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (``hub``, ``rep``) of different sets with a signature in common; the hub is the smallest id that has it."""
+    reps = classes.select(F.col("rep").alias("id")).hint("merge")
+    found = []
+    for part in _PARTS:
+        keys = profiles.select("id", part).join(reps, "id", "left_semi").select(F.col("id").alias("rep"), F.explode(part).alias("signature"))
+        hubs = keys.groupBy("signature").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last").drop("last")
+        hubs = written(hubs, "set-hubs").hint("merge")
+        found.append(written(keys.join(hubs, "signature").select("hub", "rep").distinct(), "set-candidates"))
+    return written(reduce(DataFrame.unionByName, found).distinct(), "set-candidates")
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -193,15 +218,17 @@ def similar_groups(
     one n-gram.  Null and word-less texts have an empty set and stay alone.
     Equal sets are joined first, and one document stands for them all.  Rows
     that repeat a ``doc_id`` are returned each.
+
+    Raises ``ValueError`` for a ``percent`` below 71: sets that may differ more
+    in size have no size band in common, and links would be lost.
     """
+    if not LOWEST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LOWEST_PERCENT} to 100, not {percent}")
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     profiles = written(_profiles(texts, length, percent, _frequent(texts, length, share)), "set-profiles")
     alike = ["n", "p1", "p2"]
-    classes = profiles.where("n > 0").groupBy(*alike).agg(F.min("id").alias("rep"), F.any_value("signatures").alias("signatures"))
-    keys = classes.select("rep", F.explode("signatures").alias("signature"))
-    hubs = keys.groupBy("signature").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last").drop("last")
-    hubs = written(hubs, "set-hubs").hint("merge")
-    groups = written(keys.join(hubs, "signature").select("hub", "rep").distinct(), "set-candidates")
+    classes = written(profiles.where("n > 0").groupBy(*alike).agg(F.min("id").alias("rep")), "set-classes")
+    groups = _candidates(profiles, classes)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -88,6 +88,32 @@ def test_similar_groups_equal_all_pairs(documents):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [71, 80, 95])
+def test_no_link_is_lost_between_edited_copies(spark, percent):
+    texts = []
+    for _ in range(40):
+        own = sentence(rng.choice([8, 30, 90, 260])).split()
+        for _ in range(5):
+            copy = list(own)
+            for at in rng.sample(range(len(own)), rng.randrange(1 + len(own) // 12)):
+                copy[at] = rng.choice(VOCABULARY)
+            texts.append(copy[: len(copy) - rng.randrange(1 + len(own) // 10)])
+    sets = [{tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4))} for t in texts]
+    group = list(range(len(sets)))
+    links = [(a, b) for a in group for b in group if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    for _ in range(8):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = similar_sets.similar_groups(documents, length=5, percent=percent).collect()
+    assert len(links) > 20 and {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_too_low_a_similarity_is_refused(documents):
+    with pytest.raises(ValueError, match="percent"):
+        similar_sets.similar_groups(documents, percent=70)
+
+
 def test_contamination_covers_windows_and_short_items(spark, documents):
     items = [(1, " ".join(words(PASSAGE)[5:20])), (2, "one, TWO"), (3, None), (None, "漢字"), (4, "one, TWO"), (5, "not there at all")]
     found = contamination.find_contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
