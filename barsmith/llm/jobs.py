@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.bpe import round_trip
+from barsmith.llm.collocations import find_collocations
 from barsmith.llm.contamination import find_contamination
 from barsmith.llm.host_reputation import judge_urls
 from barsmith.llm.quality_classifier import score_quality
 from barsmith.llm.quality_rules import apply_rules
 from barsmith.llm.repeated_passages import find_repeats, joined_words
+from barsmith.llm.repeated_strings import remove_repeated_strings
 from barsmith.llm.similar_sets import similar_groups
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity
@@ -110,3 +112,14 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes.join(lost, ["doc_id", "text_key"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("left", "digest").alias("kept_sha256")
     )
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def run_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document loses to long strings that occur more than once, and a digest of the rest."""
+    found = remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
