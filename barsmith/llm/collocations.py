@@ -6,16 +6,17 @@ relation with itself at adjacent positions of one piece of text.  They are
 counted, and only occurrences of frequent phrases stay in the relation that
 the following length starts from.
 
-One row of the relation holds the sorted positions of about a megabyte of
-text, so the join of neighbours needs no exchange.  Each row reports a phrase
-once with its count, so no phrase, however frequent, has more rows than the
-corpus has megabytes.
+One row of the relation holds the sorted positions of some hundred thousand
+words, so the join of neighbours needs no exchange.  Each row reports a phrase
+once with its count, so no phrase, however frequent, has more rows than
+the relation.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ LEAST_COUNT = 10
 LONGEST_PHRASE = 3
 MOST_PHRASES = 2000
 COVERED_PERCENT = 50
+SLICE_WORDS = 1 << 17
+"""A row of the relation ends with the piece of text that reaches so many words."""
+
+SLICES_AT_ONCE = 16
+"""Rows of the relation are long, so only a few are read at once."""
+
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BASE = np.uint64(0xA24BAED4963EE407)
 
@@ -43,8 +50,11 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+_WORDS = "slice long, keys array<long>, groups array<struct<key: long, n: long>>, words array<struct<lang: string, word: string>>, sizes array<struct<lang: string, n: long>>"
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What starts at each word position, with a 0 between pieces of text, and the words with their counts."""
+    """What starts at each word position, with a 0 between pieces of text, and the words in the order of their keys."""
     number = TaskContext.get().partitionId() << 32
     ends = np.zeros(256, bool)
     ends[list(PIECE_ENDS)] = True
@@ -58,60 +68,102 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = words.text_of()
         language = languages.indices.to_numpy()[text]
         key = _key(words.hash, salt[language])
-        piece = np.concatenate([[0], np.cumsum(ends[words.data])])[words.start]
-        new = np.concatenate([[False], (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])])
-        found, first, count = np.unique(key, return_index=True, return_counts=True)
-        terms = pa.StructArray.from_arrays(
-            [pa.array([names[i] for i in language[first]]), _longs(found), pa.array(count, pa.int64()),
-             pa.array([words.data[a:b].tobytes().lower().decode() for a, b in zip(words.start[first], words.stop[first], strict=True)])],
-            ["lang", "key", "n", "word"],
-        )
-        keys = np.insert(key, np.flatnonzero(new), 0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([keys.view(np.int64)], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms)],
-            ["slice", "keys", "terms"],
-        )
-        number += 1
+        piece = np.concatenate([[0], np.cumsum(ends[words.data], dtype=np.int32)])[words.start]
+        new = np.flatnonzero((piece[1:] != piece[:-1]) | (text[1:] != text[:-1])) + 1
+        start, stops = 0, np.append(new, len(key))
+        while start < len(key):
+            stop = int(stops[min(np.searchsorted(stops, start + SLICE_WORDS), len(stops) - 1)])
+            found, first, count = np.unique(key[start:stop], return_index=True, return_counts=True)
+            first += start
+            spelled = [words.data[a:b].tobytes().lower().decode() for a, b in zip(words.start[first], words.stop[first], strict=True)]
+            gaps = new[(new > start) & (new < stop)] - start
+            columns = {
+                "slice": pa.array([number]),
+                "keys": _nested(_longs(np.insert(key[start:stop], gaps, 0))),
+                "groups": _nested(pa.StructArray.from_arrays([_longs(found), pa.array(count, pa.int64())], ["key", "n"])),
+                "words": _nested(pa.StructArray.from_arrays([pa.array(names).take(pa.array(language[first])), pa.array(spelled)], ["lang", "word"])),
+                "sizes": _nested(pa.StructArray.from_arrays([pa.array(names), pa.array(np.bincount(language[start:stop], minlength=len(names)), pa.int64())], ["lang", "n"])),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            start, number = stop, number + 1
+
+
+def _nested(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _rows(batches: Iterator[pa.RecordBatch], *lists: str) -> Iterator[tuple]:
+    """The slice and the keys in some list columns of each row."""
+    for batch in batches:
+        yield from zip(batch.column("slice").to_pylist(), *([row.values.to_numpy().view(np.uint64) for row in batch.column(c)] for c in lists), strict=True)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join occurrences at adjacent positions and count the longer phrases of each row."""
-    for batch in batches:
-        for number, row in zip(batch.column("slice").to_pylist(), batch.column("keys"), strict=True):
-            keys = row.values.to_numpy().view(np.uint64)
-            at = np.flatnonzero((keys[:-1] != 0) & (keys[1:] != 0))
-            _, first, count = np.unique(_key(keys[at], keys[at + 1]), return_index=True, return_counts=True)
-            head, tail = keys[at[first]], keys[at[first] + 1]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), number)), _longs(head), _longs(tail), pa.array(count, pa.int64())], ["slice", "head", "tail", "n"])
+def _longer(keys: np.ndarray) -> np.ndarray:
+    """Join occurrences at adjacent positions: the phrase one word longer that starts at each, or 0."""
+    after = np.append(keys[1:], np.uint64(0))
+    return np.where((keys != 0) & (after != 0), _key(keys, after), np.uint64(0))
+
+
+def _among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    listed = np.sort(listed)
+    return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longer phrases of each slice, each once with its count."""
+    for number, keys in _rows(batches, "keys"):
+        longer = _longer(keys)
+        found, count = np.unique(longer[longer != 0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), _longs(found), pa.array(count, pa.int64())], ["slice", "key", "n"])
 
 
 def _keep(extend: bool):
-    """Leave only occurrences of frequent phrases in the relation; with ``extend``, phrases one word longer than before."""
+    """Leave only occurrences of listed phrases in the relation; with ``extend``, of phrases one word longer than before."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, row, often in zip(batch.column("slice").to_pylist(), batch.column("keys"), batch.column("frequent"), strict=True):
-                keys = row.values.to_numpy().view(np.uint64)
-                if extend:
-                    after = np.append(keys[1:], np.uint64(0))
-                    keys = np.where((keys != 0) & (after != 0), _key(keys, after), np.uint64(0))
-                known = np.sort(often.values.to_numpy().view(np.uint64))
-                keys = np.where(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys, keys, np.uint64(0))
-                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([keys.view(np.int64)], pa.list_(pa.int64()))], ["slice", "keys"])
+        for number, keys, listed in _rows(batches, "keys", "listed"):
+            keys = _longer(keys) if extend else keys
+            yield pa.RecordBatch.from_arrays([pa.array([number]), _nested(_longs(np.where(_among(keys, listed), keys, np.uint64(0))))], ["slice", "keys"])
 
     return keep
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each listed phrase, those that it starts and ends with."""
+    for _, keys, listed in _rows(batches, "keys", "listed"):
+        longer = _longer(keys)
+        found, first = np.unique(longer, return_index=True)
+        first = first[_among(found, listed)]
+        yield pa.RecordBatch.from_arrays([_longs(longer[first]), _longs(keys[first]), _longs(keys[first + 1])], ["key", "head", "tail"])
+
+
+def _spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        head, tail = (batch.column(c).to_numpy().view(np.uint64) for c in ("head", "tail"))
-        yield pa.RecordBatch.from_arrays([*batch.columns, _longs(_key(head, tail))], [*batch.schema.names, "key"])
+        for known, words, listed in zip(batch.column("known"), batch.column("words"), batch.column("listed"), strict=True):
+            at = np.flatnonzero(_among(known.values.to_numpy().view(np.uint64), listed.values.to_numpy().view(np.uint64)))
+            chosen = words.values.take(pa.array(at))
+            yield pa.RecordBatch.from_arrays([known.values.take(pa.array(at)), chosen.field("lang"), chosen.field("word")], ["key", "lang", "word"])
+
+
+def _frequent(groups: DataFrame, least: int, batch_rows: int | None = None) -> DataFrame:
+    """Phrases that occur ``least`` times in all, and the first slice that has them."""
+    counts = groups.groupBy("key").agg(F.sum("n").alias("a"), F.min("slice").alias("first"))
+    return written(counts.where(F.col("a") >= least), "phrase-counts", batch_rows)
 
 
-def _reduced(relation: DataFrame, frequent: DataFrame, extend: bool) -> DataFrame:
-    """The relation without occurrences of other phrases than those that ``frequent`` lists for each slice."""
-    lists = frequent.groupBy("slice").agg(F.collect_list("key").alias("frequent"))
-    return written(relation.select("slice", "keys").join(lists, "slice").mapInArrow(_keep(extend), "slice long, keys array<long>"), "phrase-occurrences")
+def _owned(frequent: DataFrame) -> DataFrame:
+    return frequent.groupBy(F.col("first").alias("slice")).agg(F.collect_list("key").alias("listed"))
+
+
+def _reduced(relation: DataFrame, groups: DataFrame, frequent: DataFrame, extend: bool) -> DataFrame:
+    """Semi-join the relation with the frequent phrases.
+
+    Their number grows with the corpus, so they meet the phrases of each slice
+    by an exchange and return as one list for each slice.
+    """
+    listed = groups.select("slice", "key").join(frequent.select("key").hint("shuffle_hash"), "key", "left_semi")
+    listed = written(listed.groupBy("slice").agg(F.collect_list("key").alias("listed")), "phrase-lists", None if extend else SLICES_AT_ONCE)
+    return written(relation.select("slice", "keys").join(listed, "slice").mapInArrow(_keep(extend), "slice long, keys array<long>"), "phrase-occurrences", SLICES_AT_ONCE)
 
 
 def _weakest_cut(length: int) -> Column:
@@ -154,23 +206,19 @@ def find_collocations(
     no rows.
     """
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
-    relation = written(texts.mapInArrow(_occurrences, "slice long, keys array<long>, terms array<struct<lang: string, key: long, n: long, word: string>>"), "phrase-words")
-    terms = relation.select("slice", F.inline("terms"))
-    counted = written(terms.groupBy("lang", "key").agg(F.sum("n").alias("a"), F.min("word").alias("word")), "phrase-counts")
-    totals = counted.groupBy("lang").agg(F.sum("a").alias("n"))
-    phrases = counted.where(F.col("a") >= least).select("lang", "key", "a", F.array("word").alias("words"), F.array("a").alias("heads"), F.array("a").alias("tails"))
-    # The list of frequent phrases grows with the corpus, so it is never broadcast.
-    frequent = terms.select("slice", "key").join(phrases.select("key").hint("merge"), "key", "left_semi")
-    kept = []
+    relation = written(texts.mapInArrow(_occurrences, _WORDS), "phrase-words")
+    totals = relation.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n"))
+    groups = relation.select("slice", F.inline("groups"))
+    frequent = _frequent(groups, least, SLICES_AT_ONCE)
+    known = relation.select("slice", F.col("groups.key").alias("known"), "words").join(_owned(frequent), "slice")
+    spelled = known.mapInArrow(_spelling, "key long, lang string, word string").join(frequent, "key")
+    phrases = written(spelled.select("lang", "key", "a", F.array("word").alias("words"), F.array("a").alias("heads"), F.array("a").alias("tails")), "phrases", SLICES_AT_ONCE)
+    kept: list[DataFrame] = []
     for length in range(2, longest + 1):
-        relation = _reduced(relation, frequent, extend=length > 2)
-        same = Window.partitionBy("head", "tail")
-        groups = relation.mapInArrow(_neighbours, "slice long, head long, tail long, n long").select(
-            "slice", "head", "tail", F.sum("n").over(same).alias("a"), F.min("slice").over(same).alias("first")
-        )
-        frequent = groups.where(F.col("a") >= least).mapInArrow(_named, "slice long, head long, tail long, a long, first long, key long")
-        frequent = written(frequent, "phrase-groups")
-        own = frequent.where("slice = first").select("key", "head", "tail", "a")
+        relation = _reduced(relation, groups, frequent, extend=length > 2)
+        groups = written(relation.mapInArrow(_count, "slice long, key long, n long"), "phrase-groups", SLICES_AT_ONCE)
+        frequent = _frequent(groups, least)
+        own = relation.join(_owned(frequent), "slice").mapInArrow(_parts, "key long, head long, tail long").join(frequent.select("key", "a"), "key")
         heads = phrases.select(F.col("key").alias("head"), "lang", F.col("words").alias("before"), F.col("heads").alias("head_counts"))
         tails = phrases.select(F.col("key").alias("tail"), F.element_at("words", -1).alias("last"), F.col("tails").alias("tail_counts"))
         longer = own.join(heads, "head").join(tails, "tail").select(
@@ -179,17 +227,13 @@ def find_collocations(
             F.concat("head_counts", F.array("a")).alias("heads"),
             F.concat("tail_counts", F.array("a")).alias("tails"),
         )
-        longer = written(longer, "phrases")
+        phrases = written(longer, "phrases", SLICES_AT_ONCE)
         if length > 2:
-            around = longer.select(F.explode(F.array("head", "tail")).alias("key"), "a").groupBy("key").agg(F.max("a").alias("around"))
+            around = phrases.select(F.explode(F.array("head", "tail")).alias("key"), "a").groupBy("key").agg(F.max("a").alias("around"))
             shorter = kept.pop().join(around, "key", "left")
             kept.append(shorter.where(F.coalesce(100 * F.col("around") < covered * F.col("a"), F.lit(True))).drop("around"))
-        phrases = longer
-        kept.append(longer.withColumn("cut", _weakest_cut(length)).select("lang", "key", "a", "words", "cut"))
-    found = kept[0]
-    for part in kept[1:]:
-        found = found.unionByName(part)
-    found = found.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
+        kept.append(phrases.withColumn("cut", _weakest_cut(length)).select("lang", "key", "a", "words", "cut"))
+    found = reduce(DataFrame.unionByName, kept).select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = found.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
