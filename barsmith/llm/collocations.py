@@ -50,7 +50,10 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-_WORDS = "slice long, keys array<long>, groups array<struct<key: long, n: long>>, words array<struct<lang: string, word: string>>, sizes array<struct<lang: string, n: long>>"
+_RELATION = "slice long, places array<int>, keys array<long>"
+"""``keys`` are the phrases of a slice, sorted; ``places`` has the index of the one that starts at each word position, or -1."""
+
+_WORDS = f"{_RELATION}, counts array<long>, words string, languages array<int>, sizes array<struct<lang: string, n: long>>"
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,15 +76,16 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, stops = 0, np.append(new, len(key))
         while start < len(key):
             stop = int(stops[min(np.searchsorted(stops, start + SLICE_WORDS), len(stops) - 1)])
-            found, first, count = np.unique(key[start:stop], return_index=True, return_counts=True)
+            found, first, place, count = np.unique(key[start:stop], return_index=True, return_inverse=True, return_counts=True)
             first += start
-            spelled = [words.data[a:b].tobytes().lower().decode() for a, b in zip(words.start[first], words.stop[first], strict=True)]
             gaps = new[(new > start) & (new < stop)] - start
             columns = {
                 "slice": pa.array([number]),
-                "keys": _nested(_longs(np.insert(key[start:stop], gaps, 0))),
-                "groups": _nested(pa.StructArray.from_arrays([_longs(found), pa.array(count, pa.int64())], ["key", "n"])),
-                "words": _nested(pa.StructArray.from_arrays([pa.array(names).take(pa.array(language[first])), pa.array(spelled)], ["lang", "word"])),
+                "places": _nested(pa.array(np.insert(place, gaps, -1), pa.int32())),
+                "keys": _nested(_longs(found)),
+                "counts": _nested(pa.array(count, pa.int64())),
+                "words": pa.array([b"\n".join(words.data[a:b].tobytes() for a, b in zip(words.start[first], words.stop[first], strict=True)).lower().decode()]),
+                "languages": _nested(pa.array(language[first], pa.int32())),
                 "sizes": _nested(pa.StructArray.from_arrays([pa.array(names), pa.array(np.bincount(language[start:stop], minlength=len(names)), pa.int64())], ["lang", "n"])),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -92,10 +96,13 @@ def _nested(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _rows(batches: Iterator[pa.RecordBatch], *lists: str) -> Iterator[tuple]:
-    """The slice and the keys in some list columns of each row."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Slice, phrase at each position (or 0) and, if there is such a column, the listed phrases of each row."""
     for batch in batches:
-        yield from zip(batch.column("slice").to_pylist(), *([row.values.to_numpy().view(np.uint64) for row in batch.column(c)] for c in lists), strict=True)
+        listed = batch.column("listed") if "listed" in batch.schema.names else [None] * batch.num_rows
+        for number, places, keys, wanted in zip(batch.column("slice").to_pylist(), batch.column("places"), batch.column("keys"), listed, strict=True):
+            known = np.append(keys.values.to_numpy().view(np.uint64), np.uint64(0))
+            yield number, known[places.values.to_numpy()], wanted and wanted.values.to_numpy().view(np.uint64)
 
 
 def _longer(keys: np.ndarray) -> np.ndarray:
@@ -111,7 +118,7 @@ def _among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The longer phrases of each slice, each once with its count."""
-    for number, keys in _rows(batches, "keys"):
+    for number, keys, _ in _rows(batches):
         longer = _longer(keys)
         found, count = np.unique(longer[longer != 0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), _longs(found), pa.array(count, pa.int64())], ["slice", "key", "n"])
@@ -121,16 +128,17 @@ def _keep(extend: bool):
     """Leave only occurrences of listed phrases in the relation; with ``extend``, of phrases one word longer than before."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, keys, listed in _rows(batches, "keys", "listed"):
-            keys = _longer(keys) if extend else keys
-            yield pa.RecordBatch.from_arrays([pa.array([number]), _nested(_longs(np.where(_among(keys, listed), keys, np.uint64(0))))], ["slice", "keys"])
+        for number, keys, listed in _rows(batches):
+            keys, listed = _longer(keys) if extend else keys, np.sort(listed)
+            places = np.where(_among(keys, listed), np.searchsorted(listed, keys), -1)
+            yield pa.RecordBatch.from_arrays([pa.array([number]), _nested(pa.array(places, pa.int32())), _nested(_longs(listed))], ["slice", "places", "keys"])
 
     return keep
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each listed phrase, those that it starts and ends with."""
-    for _, keys, listed in _rows(batches, "keys", "listed"):
+    for _, keys, listed in _rows(batches):
         longer = _longer(keys)
         found, first = np.unique(longer, return_index=True)
         first = first[_among(found, listed)]
@@ -138,11 +146,12 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Language and letters of each listed word."""
     for batch in batches:
-        for known, words, listed in zip(batch.column("known"), batch.column("words"), batch.column("listed"), strict=True):
-            at = np.flatnonzero(_among(known.values.to_numpy().view(np.uint64), listed.values.to_numpy().view(np.uint64)))
-            chosen = words.values.take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([known.values.take(pa.array(at)), chosen.field("lang"), chosen.field("word")], ["key", "lang", "word"])
+        for keys, words, language, sizes, listed in zip(*(batch.column(c) for c in ("keys", "words", "languages", "sizes", "listed")), strict=True):
+            at = np.flatnonzero(_among(keys.values.to_numpy().view(np.uint64), listed.values.to_numpy().view(np.uint64)))
+            spelled, place = words.as_py().split("\n"), pa.array(at)
+            yield pa.RecordBatch.from_arrays([keys.values.take(place), sizes.values.field("lang").take(language.values.take(place)), pa.array([spelled[i] for i in at], pa.string())], ["key", "lang", "word"])
 
 
 def _frequent(groups: DataFrame, least: int, batch_rows: int | None = None) -> DataFrame:
@@ -163,7 +172,7 @@ def _reduced(relation: DataFrame, groups: DataFrame, frequent: DataFrame, extend
     """
     listed = groups.select("slice", "key").join(frequent.select("key").hint("shuffle_hash"), "key", "left_semi")
     listed = written(listed.groupBy("slice").agg(F.collect_list("key").alias("listed")), "phrase-lists", None if extend else SLICES_AT_ONCE)
-    return written(relation.select("slice", "keys").join(listed, "slice").mapInArrow(_keep(extend), "slice long, keys array<long>"), "phrase-occurrences", SLICES_AT_ONCE)
+    return written(relation.select("slice", "places", "keys").join(listed, "slice").mapInArrow(_keep(extend), _RELATION), "phrase-occurrences", SLICES_AT_ONCE)
 
 
 def _weakest_cut(length: int) -> Column:
@@ -208,9 +217,9 @@ def find_collocations(
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
     relation = written(texts.mapInArrow(_occurrences, _WORDS), "phrase-words")
     totals = relation.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n"))
-    groups = relation.select("slice", F.inline("groups"))
+    groups = relation.select("slice", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))))
     frequent = _frequent(groups, least, SLICES_AT_ONCE)
-    known = relation.select("slice", F.col("groups.key").alias("known"), "words").join(_owned(frequent), "slice")
+    known = relation.select("slice", "keys", "words", "languages", "sizes").join(_owned(frequent), "slice")
     spelled = known.mapInArrow(_spelling, "key long, lang string, word string").join(frequent, "key")
     phrases = written(spelled.select("lang", "key", "a", F.array("word").alias("words"), F.array("a").alias("heads"), F.array("a").alias("tails")), "phrases", SLICES_AT_ONCE)
     kept: list[DataFrame] = []
