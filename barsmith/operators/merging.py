@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,36 @@ def insert_if_absent(stored: DataFrame, batch: DataFrame, key: Sequence[str] = D
     return stored.unionByName(added)
 
 
+def corrections(
+    stored: DataFrame, deliveries: DataFrame, key: Sequence[str], values: Sequence[str] = ("open", "high", "low", "close", "volume"), order: str = "seq"
+) -> DataFrame:
+    """Values that the last delivery of a key corrects in its first stored row.
+
+    One row per corrected key: the key, ``order`` of the stored row, the values
+    after correction, and ``was_<value>`` before it.  A missing value never
+    replaces one.  Only keys that were delivered again are compared, so the
+    stored history is read once and just its matching rows are exchanged.
+    """
+    key = list(key)
+    last = deliveries.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_last"))
+    own = stored.select(*key, order, *values).join(last.select(*key), key, "left_semi")
+    first = own.groupBy(*key).agg(F.min_by(F.struct(order, *values), order).alias("_own"))
+    both = first.join(last, key)
+    differs = reduce(lambda a, b: a | b, [F.col(f"_last.{v}").isNotNull() & ~F.col(f"_last.{v}").eqNullSafe(F.col(f"_own.{v}")) for v in values])
+    return both.where(differs).select(
+        *key, F.col(f"_own.{order}").alias(order),
+        *[F.coalesce(f"_last.{v}", f"_own.{v}").alias(v) for v in values], *[F.col(f"_own.{v}").alias(f"was_{v}") for v in values],
+    )
+
+
+def corrected(stored: DataFrame, fixes: DataFrame, key: Sequence[str], values: Sequence[str] = ("open", "high", "low", "close", "volume"), order: str = "seq") -> DataFrame:
+    """``stored`` with the values of ``corrections`` in place; all other rows as they are."""
+    new = fixes.select(*key, order, F.struct(*values).alias("_new"))
+    rows = stored.join(new, [*key, order], "left")
+    keep = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in stored.columns]
+    return rows.select(*keep)
+
+
 def last_daily_dates(daily: DataFrame) -> DataFrame:
     """Latest stored daily date per ticker (one row per ticker)."""
     return daily.groupBy("ticker").agg(F.max("date").alias("_last_date"))

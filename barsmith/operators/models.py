@@ -62,10 +62,16 @@ def fit_per_horizon(
     pipeline_factory=forest_pipeline,
     horizons: Sequence[str] = tuple(HORIZONS),
 ) -> dict[str, PipelineModel]:
-    """Fit one model per horizon on that horizon's ``train`` rows."""
-    models = {}
+    """Fit one model per horizon on that horizon's ``train`` rows.
+
+    The rows are spread over all cores first: stored tables may be read in few
+    partitions, and every pass of a fit runs one task for each.
+    """
+    models, cores = {}, split_rows.sparkSession.sparkContext.defaultParallelism
     for h in horizons:
         train = split_rows.where((F.col("horizon") == h) & (F.col("split") == "train"))
+        if train.rdd.getNumPartitions() < 2 * cores:
+            train = train.repartition(2 * cores)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             models[h] = pipeline_factory().fit(train)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import clip, nan_to_null, whole_days_since_date, whole_days_since_ts
@@ -192,3 +192,34 @@ def run_history(stage_log: DataFrame, run_results: DataFrame, n: int = 10) -> Da
     return ranked.select(F.posexplode("_runs").alias("_pos", "_r")).select(
         (F.col("_pos") + 1).alias("rank"), "_r.run_id", "_r.status", "_r.duration_seconds", "_r.stages", "_r.timestamp"
     )
+
+
+def settled_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Predictions of each series' newest run, with returns that have become known since.
+
+    ``labels`` has ``ticker``, ``horizon``, ``date``, ``seq`` and ``label``.  A
+    missing ``actual`` takes the label of its date (of repeated dates, the row
+    stored last); a recorded one stays.  Rows that still lack either value are
+    left out, NaN counting as missing.
+    """
+    series = ["ticker", "horizon"]
+    newest = predictions.groupBy(*series).agg(F.max(F.struct("scored_at", "run_id")).getField("run_id").alias("run_id"))
+    rows = predictions.join(newest, [*series, "run_id"]).select(*series, "run_id", "date", nan_to_null("pred").alias("pred"), nan_to_null("actual").alias("actual"))
+    known = labels.groupBy(*series, "date").agg(F.max_by("label", "seq").alias("label"))
+    settled = rows.join(known, [*series, "date"], "left").withColumn("actual", F.coalesce("actual", "label")).drop("label")
+    return settled.dropna(subset=["pred", "actual"])
+
+
+def error_by_month(settled: DataFrame) -> DataFrame:
+    """Mean absolute error of each month against that of all months before it.
+
+    A series has one row per month by the time the running sums are taken, so
+    their window stays small however many predictions there are.
+    """
+    series = ["ticker", "horizon", "run_id"]
+    month = F.trunc("date", "month").alias("month")
+    monthly = settled.groupBy(*series, month).agg(F.count("*").alias("n"), F.sum(F.abs(F.col("pred") - F.col("actual"))).alias("_error"))
+    before = Window.partitionBy(*series).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    out = monthly.withColumn("mae", F.col("_error") / F.col("n")).withColumn("prior_mae", F.sum("_error").over(before) / F.sum("n").over(before))
+    ratio = F.when(F.col("prior_mae") != 0, F.col("mae") / F.col("prior_mae"))
+    return out.select("ticker", "horizon", "month", "run_id", "n", "mae", "prior_mae", ratio.alias("ratio"))

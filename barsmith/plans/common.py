@@ -54,9 +54,9 @@ def series_features(clean: DataFrame, label_rows: tuple[int, ...] = (), longest:
     return on_series(clean, compute, back=SERIES_LOOKBACK, ahead=max(label_rows, default=0), longest=longest)
 
 
-def feature_rows(spark: SparkSession, root: str, label_rows: tuple[int, ...] = ()) -> DataFrame:
+def feature_rows(spark: SparkSession, root: str, label_rows: tuple[int, ...] = (), store: str | None = None) -> DataFrame:
     """The feature table joined with its lagged returns (one window pass), optionally labelled."""
-    return series_features(clean_daily_bars(spark, root), label_rows)
+    return series_features(clean_daily_bars(spark, root, store), label_rows)
 
 
 def newest_features(spark: SparkSession, root: str) -> DataFrame:
@@ -66,22 +66,26 @@ def newest_features(spark: SparkSession, root: str) -> DataFrame:
     return latest_row(series_features(newest.drop("_rank"), longest=rows))
 
 
-def stacked(spark: SparkSession, root: str) -> DataFrame:
+def stacked(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Short and long labelled datasets in one frame, tagged by horizon."""
-    return stacked_datasets(feature_rows(spark, root, tuple(HORIZONS.values())))
+    return stacked_datasets(feature_rows(spark, root, tuple(HORIZONS.values()), store))
 
 
-def split_rows(spark: SparkSession, root: str, frac_train: float = 0.8) -> DataFrame:
+def split_clean_bars(clean: DataFrame, frac_train: float = 0.8) -> DataFrame:
     """Model-ready rows of both horizons marked train or test in time order.
 
     The longest clean series bounds every ticker's training rows too, so it is
     measured once for both the features and the split.
     """
-    clean = clean_daily_bars(spark, root)
     longest = longest_series(clean)
     labelled = series_features(clean, tuple(HORIZONS.values()), longest)
     return chronological_split(training_rows(stacked_datasets(labelled)), frac_train, longest=longest)
 
 
+def split_rows(spark: SparkSession, root: str, frac_train: float = 0.8) -> DataFrame:
+    """The split training rows of the stored daily bars."""
+    return split_clean_bars(clean_daily_bars(spark, root), frac_train)
+
+
 def tickers_of(df: DataFrame) -> DataFrame:
     return df.select("ticker").distinct()

@@ -10,7 +10,6 @@ from barsmith.operators import datasets, features
 from barsmith.operators.series import on_series
 from barsmith.plans.common import SERIES_LOOKBACK, clean_daily_bars, feature_rows, newest_features, output_dir, series_features, split_rows, stacked, table, tickers_of
 from barsmith.schemas import FEATURES
-from barsmith.session import new_run_dir
 from barsmith.sources.tables import write_snapshot
 
 SERIES_KEYS = ["ticker", "date", "seq", "close"]
@@ -56,25 +55,25 @@ def run_lag_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _dataset(spark: SparkSession, root: str, rows_ahead: int, label: str) -> DataFrame:
-    out = datasets.labelled_dataset(feature_rows(spark, root, (rows_ahead,)), rows_ahead)
-    return write_snapshot(out, f"{new_run_dir(spark, label)}/{label}")
+def _dataset(spark: SparkSession, root: str, rows_ahead: int, label: str, store: str | None) -> DataFrame:
+    out = datasets.labelled_dataset(feature_rows(spark, root, (rows_ahead,), store), rows_ahead)
+    return write_snapshot(out, f"{output_dir(spark, label, store)}/{label}")
 
 
-def run_dataset_short(spark: SparkSession, root: str) -> DataFrame:
+def run_dataset_short(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Short-horizon labelled dataset (next row's return); written as a table."""
-    return _dataset(spark, root, 1, "dataset_short")
+    return _dataset(spark, root, 1, "dataset_short", store)
 
 
-def run_dataset_long(spark: SparkSession, root: str, horizon: int = 63) -> DataFrame:
+def run_dataset_long(spark: SparkSession, root: str, horizon: int = 63, store: str | None = None) -> DataFrame:
     """Long-horizon labelled dataset (return ``horizon`` rows ahead); written as a table."""
-    return _dataset(spark, root, horizon, "dataset_long")
+    return _dataset(spark, root, horizon, "dataset_long", store)
 
 
-def run_build_datasets(spark: SparkSession, root: str) -> DataFrame:
+def run_build_datasets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Both labelled datasets from one feature pass; each written as its own table."""
-    run_dir = new_run_dir(spark, "build_datasets")
-    both = write_snapshot(stacked(spark, root), f"{run_dir}/datasets_stacked")
+    run_dir = output_dir(spark, "build_datasets", store)
+    both = write_snapshot(stacked(spark, root, store), f"{run_dir}/datasets_stacked")
     for horizon, label in (("short", "y_day1"), ("long", "y_63")):
         part = both.where(F.col("horizon") == horizon).drop("horizon").withColumnRenamed("label", label)
         write_snapshot(part, f"{run_dir}/dataset_{horizon}")

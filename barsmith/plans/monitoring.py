@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import monitoring
-from barsmith.plans.common import DEFAULT_AS_OF, feature_rows, table, tickers_of
+from barsmith.plans.common import DEFAULT_AS_OF, feature_rows, output_dir, stacked, table, tickers_of
 from barsmith.plans.evaluation import evaluation_summary_frame
 from barsmith.session import new_run_dir
 from barsmith.sources import files
@@ -81,3 +81,10 @@ def run_metric_log(spark: SparkSession, root: str) -> DataFrame:
 def run_run_history(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` newest refresh runs with status, duration and recorded stages."""
     return monitoring.run_history(table(spark, root, "stage_log"), table(spark, root, "run_results"), n)
+
+
+def run_performance_drift(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per series and month, the forecast error against that of earlier months; settled predictions are written."""
+    settled = monitoring.settled_predictions(table(spark, root, "prediction_log", store), stacked(spark, root, store))
+    settled = write_snapshot(settled, f"{output_dir(spark, 'performance_drift', store)}/settled_predictions")
+    return monitoring.error_by_month(settled)

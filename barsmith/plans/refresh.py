@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import cleaning, features, quality
-from barsmith.plans.common import UTC, series_features, table
+from barsmith.plans.common import UTC, output_dir, series_features, table
 from barsmith.schemas import DAILY_COLUMNS, INTRADAY_COLUMNS, RUN_RESULTS, STAGE_LOG
-from barsmith.session import new_run_dir
 from barsmith.sources.tables import append, write_snapshot
 
 ALL_TICKERS = "ALL"
@@ -128,7 +127,7 @@ def refresh_features(
     return feature_table
 
 
-def run_refresh_features(spark: SparkSession, root: str) -> DataFrame:
+def run_refresh_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Refresh clean tables and features of every ticker; the written feature table."""
-    run_dir = new_run_dir(spark, "refresh_features")
-    return refresh_features(table(spark, root, "daily_bars"), table(spark, root, "intraday_bars"), run_dir)
+    run_dir = output_dir(spark, "refresh_features", store)
+    return refresh_features(table(spark, root, "daily_bars", store), table(spark, root, "intraday_bars", store), run_dir)

@@ -85,12 +85,25 @@ def _write_id() -> str:
 
 
 def append_load(rows: DataFrame, path: str) -> str:
-    """Append ``rows`` to the table at ``path`` as a load of their own; returns its ``load_id``."""
+    """Append ``rows`` to the table at ``path`` as a load of their own; returns its ``load_id``.
+
+    An empty file in ``_committed`` records the load once all its rows are
+    written.  ``current_table`` ignores loads without one, so a load that was
+    cut off can simply be repeated.
+    """
     load_id = _write_id()
     append(rows.withColumn("load_id", F.lit(load_id)), path, partition_by=["load_id"])
+    record, fs = hadoop_path(rows.sparkSession, f"{path.rstrip('/')}/_committed/{load_id}")
+    fs.create(record).close()
     return load_id
 
 
+def committed_loads(spark: SparkSession, path: str) -> list[str]:
+    """Ids of the complete loads of the table at ``path``, oldest first."""
+    records, fs = hadoop_path(spark, f"{path.rstrip('/')}/_committed")
+    return sorted(status.getPath().getName() for status in fs.listStatus(records)) if fs.exists(records) else []
+
+
 def read_loads(spark: SparkSession, path: str, schema: T.StructType, load_ids: Sequence[str]) -> DataFrame:
     """The rows of some loads; only their files are read."""
     if not load_ids:
@@ -142,6 +155,6 @@ def current_table(spark: SparkSession, root: str, name: str, store: str | None =
     if newest:
         rows = spark.read.schema(schema).parquet(f"{store}/{name}/snapshot={newest}")
     added = f"{store}/{name}_added"
-    loads = [load.removeprefix("load_id=") for load in folder_names(spark, added) if load.startswith("load_id=")]
-    loads = [load for load in loads if newest is None or load > newest]
-    return rows.unionByName(read_loads(spark, added, schema, loads).fillna(0, ["seq"]))
+    loads = [load for load in committed_loads(spark, added) if newest is None or load > newest]
+    more = read_loads(spark, added, schema, loads)
+    return rows.unionByName(more.fillna(0, ["seq"]) if "seq" in more.columns else more)

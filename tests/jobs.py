@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from barsmith.plans import bars, evaluation, features, ingest, models, monitoring, refresh, streams
+from barsmith.plans import bars, evaluation, features, ingest, models, monitoring, nightly, refresh, register, repairs, streams
 
-JOB_MODULES = [bars, features, refresh, ingest, streams, evaluation, models, monitoring]
+JOB_MODULES = [bars, features, refresh, ingest, streams, evaluation, models, monitoring, nightly, register, repairs]
 
 
 def job(name: str):
