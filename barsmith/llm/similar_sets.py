@@ -29,6 +29,9 @@ FREQUENT_SHARE = 0.001
 ROUNDS = 4
 """Signatures are exchanged in this many rounds, each for one range of their values, so the disks hold a part of them at a time."""
 
+COMPARE_ROUNDS = 3
+"""Groups of candidates are compared in this many rounds, for the same reason."""
+
 COUNTED_AT_ONCE = 1 << 21
 _PARTS = [f"signatures_{k}" for k in range(ROUNDS)]
 
@@ -206,6 +209,27 @@ def _verify(percent: int):
     return verify
 
 
+def _links(texts: DataFrame, groups: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links between the similar sets of each group of candidates."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [np.unique(grams).view(np.int64) for grams in _shingles(batch.column("text"), length)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "grams"])
+
+    # The list of candidates grows with the corpus, so it is never broadcast.
+    wanted = texts.join(groups.select(F.col("rep").alias("id")).distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = (
+        groups.join(blocks, "hub").withColumn("own", own).withColumn("other", other)
+        .select("hub", F.col("rep").alias("id"), F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
+    )
+    compared = placed.join(wanted.mapInArrow(sets, "id long, grams array<long>"), "id").repartition("hub", "row", "col").sortWithinPartitions("hub", "row", "col", "id")
+    return compared.select("hub", "row", "col", "id", "grams").mapInArrow(_verify(percent), "a long, b long")
+
+
 def similar_groups(
     documents: DataFrame, length: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT, share: float = FREQUENT_SHARE, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -230,23 +254,9 @@ def similar_groups(
     classes = written(profiles.where("n > 0").groupBy(*alike).agg(F.min("id").alias("rep")), "set-classes")
     groups = _candidates(profiles, classes)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [np.unique(grams).view(np.int64) for grams in _shingles(batch.column("text"), length)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "grams"])
-
-    # The list of candidates grows with the corpus, so it is never broadcast.
-    wanted = texts.join(groups.select(F.col("rep").alias("id")).distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
-    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (
-        groups.join(blocks, "hub").withColumn("own", own).withColumn("other", other)
-        .select("hub", F.col("rep").alias("id"), F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
-    )
-    compared = placed.join(wanted.mapInArrow(sets, "id long, grams array<long>"), "id").repartition("hub", "row", "col").sortWithinPartitions("hub", "row", "col", "id")
-    links = compared.select("hub", "row", "col", "id", "grams").mapInArrow(_verify(percent), "a long, b long")
-    labels = connected_components(links).withColumnRenamed("node", "rep")
+    part = F.pmod(F.xxhash64("hub"), F.lit(COMPARE_ROUNDS))
+    links = [written(_links(texts, groups.where(part == k), length, percent), "set-links") for k in range(COMPARE_ROUNDS)]
+    labels = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "rep")
     named = classes.select(*alike, "rep").join(labels, "rep", "left").select(*alike, F.coalesce("component", "rep").alias("component"))
     return profiles.select("id", *alike).join(named, alike, "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
