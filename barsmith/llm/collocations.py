@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.store import written
+from barsmith.llm.store import discard, written
 from barsmith.llm.words import find_words, mix, slices
 
 LEAST_COUNT = 10
@@ -216,7 +216,7 @@ def find_collocations(
     """
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
     relation = written(texts.mapInArrow(_occurrences, _WORDS), "phrase-words")
-    totals = relation.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = written(relation.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals", SLICES_AT_ONCE)
     groups = relation.select("slice", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))))
     frequent = _frequent(groups, least, SLICES_AT_ONCE)
     known = relation.select("slice", "keys", "words", "languages", "sizes").join(_owned(frequent), "slice")
@@ -224,7 +224,10 @@ def find_collocations(
     phrases = written(spelled.select("lang", "key", "a", F.array("word").alias("words"), F.array("a").alias("heads"), F.array("a").alias("tails")), "phrases", SLICES_AT_ONCE)
     kept: list[DataFrame] = []
     for length in range(2, longest + 1):
-        relation = _reduced(relation, groups, frequent, extend=length > 2)
+        before, relation = relation, _reduced(relation, groups, frequent, extend=length > 2)
+        discard(before)
+        if length > 2:
+            discard(groups)
         groups = written(relation.mapInArrow(_count, "slice long, key long, n long"), "phrase-groups", SLICES_AT_ONCE)
         frequent = _frequent(groups, least)
         own = relation.join(_owned(frequent), "slice").mapInArrow(_parts, "key long, head long, tail long").join(frequent.select("key", "a"), "key")

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from barsmith.session import new_run_dir
+from barsmith.sources.tables import hadoop_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+"""Where the tables lie that this process wrote."""
+
 _BATCH_ROWS = ["spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"]
 
 
@@ -26,8 +32,16 @@ def written(rows: DataFrame, label: str, batch_rows: int | None = None) -> DataF
     for key, value in settings.items():
         conf.set(key, value)
     try:
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
     finally:
         for key, value in before.items():
             conf.set(key, value)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``written`` returned, once nothing reads it any more."""
+    path, fs = hadoop_path(table.sparkSession, _PATHS.pop(table))
+    fs.delete(path, True)
