@@ -28,11 +28,7 @@ def ohlcv_rollup(bars: DataFrame, interval: str | None = "60m", time_zone: str |
 
 
 def rollup_aggregates() -> list:
-    """The daily bar's aggregates over intraday rows ordered by ``(ts, seq)``.
-
-    Shared by the batch roll-up and the streaming one, so both give the same
-    values for the same rows.
-    """
+    """The daily bar's aggregates over intraday rows ordered by ``(ts, seq)``."""
     order = F.struct("ts", "seq")
 
     def when_present(c: str):

@@ -16,12 +16,11 @@ a batch delivered again rewrites what it wrote or is skipped.
 ``check_batch`` runs the intraday quality checks over the ticker-days each
 micro-batch touched and writes them under the batch id.
 
-``daily_rollup`` reads the candidates back as a file stream, reduces them to
-one row a key, and aggregates per ticker and UTC day with an event-time
-watermark: a day is emitted once the watermark (greatest bar time seen minus
-the lateness) passes its end, and rows for a day already emitted are dropped by
-Spark as late.  The file sink's log makes each emitted day land exactly once,
-across restarts.
+``write_daily_rollup`` reads the candidates back as a file stream and emits each
+ticker's UTC day once, when the greatest bar time seen minus the lateness passes
+its end.  It keeps its own record of the ticker-days seen and emitted, because a
+watermark would silently drop a day whose bars all arrive late.  Such a day is
+emitted with the batch that brings it.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barsmith.functions import utc_date, utc_midnight
 from barsmith.operators import merging, quality
 from barsmith.operators.cleaning import first_per_key
-from barsmith.operators.rollup import rollup_aggregates
+from barsmith.operators.rollup import ohlcv_rollup
 from barsmith.schemas import BAR_POLLS, INTRADAY_BARS, INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.sources.landed import INTRADAY_REQUIRED, coerce_bars, require_columns
 from barsmith.sources.tables import folder_names, hadoop_path, path_exists
@@ -222,32 +221,42 @@ def read_stored_stream(spark: SparkSession, out_dir: str, max_files_per_trigger:
     return reader.parquet(f"{out_dir.rstrip('/')}/{CANDIDATES}/day=*/batch=*/*.parquet")
 
 
-def daily_rollup(candidates: DataFrame, stored_dir: str, interval: str = "60m", lateness: str = "1 hour") -> DataFrame:
-    """Streaming daily bars per ticker and UTC day, emitted once the day is closed.
+def _batches_before(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows written by the batches before ``batch_id`` under ``folder``."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch long").parquet(folder).where(F.col("batch") < batch_id).drop("batch")
+
 
-    The first aggregate keeps the first arrival of each key, the second follows
-    the batch roll-up; both close with the day.  Which polls carry an adjusted
-    close is read from ``stored_dir`` when the query starts: for a poll that
-    arrives later, a missing adjusted close stays missing only after a restart.
+def emit_closed_days(
+    batch: DataFrame, batch_id: int, stored_dir: str, out_dir: str, interval: str = "60m", lateness: str = "1 hour"
+) -> None:
+    """Append the daily bars of all ticker-days that are closed by now and not emitted yet.
+
+    ``out_dir/_seen`` has one row for each ticker-day of a batch with its latest
+    bar time.  A batch that is complete was delivered before and is skipped.
+    Values come from the bars stored for these days, and only those are read.
     """
-    one = candidates.where(F.col("interval") == interval).withWatermark("ts", lateness)
-    values = [c for c in CANDIDATE_ROWS.fieldNames() if c not in INTRADAY_KEY]
-    # The bar time is grouped as a number: the day alone decides when state closes.
-    keyed = one.groupBy(F.window("ts", "1 day").alias("_day"), "ticker", F.unix_micros("ts").alias("_micros"))
-    first = keyed.agg(F.min_by(F.struct(*values), "seq").alias("_row"))
-    bars = first.select("_day", "ticker", F.timestamp_micros("_micros").alias("ts"), "_row.*")
-    bars = _with_adj_close(bars, stored_dir)
-    daily = bars.groupBy("ticker", F.window("_day", "1 day").alias("_closed")).agg(*rollup_aggregates())
-    return daily.select(
-        "ticker",
-        utc_date("_closed.start").alias("date"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "adj_close",
-        "volume",
-    )
+    spark, out = batch.sparkSession, out_dir.rstrip("/")
+    target, seen_days = f"{out}/batch={batch_id}", f"{out}/_seen"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
+    touched = batch.where(F.col("interval") == interval).groupBy("ticker", utc_date("ts").alias("date")).agg(F.max("ts").alias("latest"))
+    touched.write.mode("overwrite").parquet(f"{seen_days}/batch={batch_id}")
+    seen = _batches_before(spark, seen_days, "ticker string, date date, latest timestamp", batch_id + 1)
+    # The mark's own day is still open, all earlier ones have ended.
+    open_day = seen.agg(utc_date(F.max("latest") - F.expr(f"INTERVAL {lateness}"))).first()[0]
+    ended = seen.where(F.col("date") < F.lit(open_day)).select("ticker", "date").distinct()
+    due = ended.join(_batches_before(spark, out, "ticker string, date date", batch_id), ["ticker", "date"], "left_anti")
+    due = due.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [row.date for row in due.select("date").distinct().collect()]
+        complete = _last_complete(spark, f"{stored_dir.rstrip('/')}/{POLLS}")
+        stored = _candidates(spark, stored_dir, -1 if complete is None else complete + 1, days).where(F.col("interval") == interval)
+        bars = _with_adj_close(first_per_key(stored.join(due, (stored.ticker == due.ticker) & (stored.day == due.date), "left_semi"), INTRADAY_KEY), stored_dir)
+        ohlcv_rollup(bars, interval).write.mode("overwrite").parquet(target)
+    finally:
+        due.unpersist()
 
 
 def write_daily_rollup(
@@ -261,12 +270,10 @@ def write_daily_rollup(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the query that appends each closed ticker-day to the daily table at ``out_dir``."""
-    writer = (
-        daily_rollup(candidates, stored_dir, interval, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        emit_closed_days(batch, batch_id, stored_dir, out_dir, interval, lateness)
+
+    writer = candidates.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

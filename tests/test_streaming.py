@@ -118,3 +118,27 @@ def test_batch_checks_cover_touched_ticker_days(spark, data_dir):
         assert got[(ticker, "hourly_null_prices")] == nulls
         assert got[(ticker, "hourly_duplicate_keys")] == dups
     assert {t for t, _ in got} == set(every["ticker"])
+
+
+def test_a_day_that_arrives_late_is_emitted_once(spark):
+    """Made-up bars: those of 3 December land after those of 6 December, and the query restarts in between."""
+    work = tempfile.mkdtemp(prefix="barsmith-late-")
+    stored = spark.createDataFrame([], "ticker string, ts timestamp, interval string, open double, high double, low double, close double, adj_close double, volume long, seq long")
+
+    def land(day, seq):
+        texts = [f"2024-12-{day:02d}T{hour}:30:00Z" for hour in (14, 15)]
+        rows = [(seq + i, seq, None, "AAA", "60m", text, 1.0, 2.0, 0.5, 1.0 + i, None, 10.0) for i, text in enumerate(texts)]
+        return spark.createDataFrame(rows, "seq long, batch_id long, polled_at timestamp, ticker string, interval string, ts_text string, open double, high double, low double, close double, adj_close double, volume double")
+
+    def emitted():
+        bars = streams.read_stored_stream(spark, f"{work}/stored")
+        streams.write_daily_rollup(bars, f"{work}/stored", f"{work}/daily", f"{work}/checkpoint").awaitTermination()
+        return sorted((str(r.date), r.close, r.volume) for r in spark.read.parquet(f"{work}/daily").collect())
+
+    found = []
+    for batch, day in enumerate((4, 6, 3, 5)):
+        streams.store_batch(land(day, 10 * (batch + 1)), batch, stored, f"{work}/stored")
+        found.append(emitted())
+    bar = lambda day: (f"2024-12-{day:02d}", 2.0, 20)
+    assert found == [[], [bar(4)], [bar(3), bar(4)], [bar(3), bar(4), bar(5)]]
+    assert emitted() == found[-1]
