@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.plans.common import DEFAULT_AS_OF, table
 from barsmith.schemas import INTRADAY_COLUMNS
 from barsmith.session import new_run_dir
-from barsmith.sources.tables import table_path
+from barsmith.sources.tables import append_and_read, table_path
 from barsmith.streaming import bars as streams
 
 ROLLUP_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume"]
@@ -26,12 +26,13 @@ def ingest_stream(
     max_files_per_trigger: int | None = None,
     qc_dir: str | None = None,
     as_of: _dt.datetime | None = None,
+    store: str | None = None,
 ) -> str:
     """Run the storing query over the landed polls until they are consumed; returns its output folder."""
     out = f"{run_dir}/intraday_bars_added"
     polls = streams.read_poll_stream(spark, table_path(root, "bar_polls"), max_files_per_trigger)
     query = streams.store_new_bars(
-        polls, table(spark, root, "intraday_bars"), out, f"{run_dir}/checkpoints/ingest", qc_dir=qc_dir, as_of=as_of
+        polls, table(spark, root, "intraday_bars", store), out, f"{run_dir}/checkpoints/ingest", qc_dir=qc_dir, as_of=as_of
     )
     query.awaitTermination()
     return out
@@ -46,11 +47,16 @@ def rollup_stream(spark: SparkSession, stored_dir: str, run_dir: str, lateness:
     return out
 
 
-def run_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Store the landed intraday polls through the stream; the rows it stored."""
+def run_stream_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the landed intraday polls through the stream; the rows it stored.
+
+    With ``store`` they are appended to its intraday table once the stream has
+    consumed what landed, and keys that this table already has are left out.
+    """
     run_dir = new_run_dir(spark, "stream_ingest")
-    out = ingest_stream(spark, root, run_dir)
-    return streams.stored_by_stream(spark, out).select(*INTRADAY_COLUMNS)
+    out = ingest_stream(spark, root, run_dir, store=store)
+    rows = streams.stored_by_stream(spark, out).select(*INTRADAY_COLUMNS)
+    return append_and_read(rows, f"{store.rstrip('/')}/intraday_bars_added") if store else rows
 
 
 def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:

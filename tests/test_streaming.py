@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import merging
 from barsmith.operators.rollup import ohlcv_rollup
 from barsmith.plans.common import table
+from barsmith.plans.streams import run_stream_ingest
 from barsmith.schemas import INTRADAY_COLUMNS, INTRADAY_KEY
 from barsmith.sources.landed import intraday_batch
 from barsmith.streaming import bars as streams
@@ -142,3 +143,10 @@ def test_a_day_that_arrives_late_is_emitted_once(spark):
     bar = lambda day: (f"2024-12-{day:02d}", 2.0, 20)
     assert found == [[], [bar(4)], [bar(3), bar(4)], [bar(3), bar(4), bar(5)]]
     assert emitted() == found[-1]
+
+
+def test_streamed_bars_join_the_shared_store(spark, data_dir):
+    root, store = f"{data_dir}/odd", tempfile.mkdtemp(prefix="barsmith-store-")
+    added = run_stream_ingest(spark, root, store=store).count()
+    assert table(spark, root, "intraday_bars", store).count() == table(spark, root, "intraday_bars").count() + added > added > 0
+    assert run_stream_ingest(spark, root, store=store).count() == 0
