@@ -49,3 +49,11 @@ def test_feature_importances_and_forecasts(spark, data_dir):
         assert -bound <= r.pred_return <= bound
         assert r.est_future_close == pytest.approx(r.close * (1 + r.pred_return))
         assert r.pct_return == pytest.approx(100 * r.pred_return)
+
+
+def test_holdout_has_each_test_row_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    found = models.run_predict_holdout(spark, root).collect()
+    wanted = {(r.horizon, r.seq): r.label for r in split_rows(spark, root).where("split = 'test'").collect()}
+    assert len(found) == len(wanted) and {(r.horizon, r.seq): r.actual for r in found} == wanted
+    assert all(math.isfinite(r.pred) for r in found)
