@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from barsmith.plans import models
+from barsmith.plans import evaluation, models
+from barsmith.plans.common import table
 from barsmith.session import new_run_dir
 from barsmith.sources import files
 
@@ -68,3 +69,16 @@ def test_one_file_without_a_required_column_fails(spark, tmp_path, odd):
     path = _csv_files(tmp_path, "date,pred,actual\n2024-01-02,1.5,2.5\n", odd)
     with pytest.raises(ValueError, match="actual"):
         files.read_prediction_csv(spark, path)
+
+
+def test_json_reports_carry_the_summary_and_a_sample(spark, data_dir):
+    root = f"{data_dir}/odd"
+    summary = {(r.ticker, r.horizon): r for r in evaluation.run_evaluation_summary(spark, root).collect()}
+    logged = {(r.ticker, r.horizon, r.date) for r in table(spark, root, "prediction_log").collect()}
+    reports = evaluation.run_json_reports(spark, root).collect()
+    assert {(r.ticker, r.horizon) for r in reports} == set(summary) and len(reports) == len(summary)
+    for r in reports:
+        own, dates = summary[r.ticker, r.horizon], [row.date for row in r["sample"]]
+        assert (r.rows_total, r.rows_test, r.model and r.model.mae) == (own.rows_total, own.rows_test, own.model_mae)
+        assert dates == sorted(dates) and len(dates) <= 15 and {(r.ticker, r.horizon, d) for d in dates} <= logged
+    assert any(r["sample"] for r in reports)
