@@ -25,9 +25,15 @@ def forward_return_col(rows_ahead: int, price: str = "close", w: WindowSpec | No
     return ratio_minus_one(F.lead(price, rows_ahead).over(w or series_window()), price)
 
 
-def with_labels(features: DataFrame, horizons: Mapping[str, int] = HORIZONS, w: WindowSpec | None = None) -> DataFrame:
-    """Add one forward-return label column per horizon (``y_day1``, ``y_63``, ...)."""
-    return features.withColumns({label_name(h): forward_return_col(h, w=w) for h in horizons.values()})
+def with_labels(features: DataFrame, horizons: Mapping[str, int] = HORIZONS, w: WindowSpec | None = None, dates: bool = False) -> DataFrame:
+    """Add one forward-return label column per horizon (``y_day1``, ``y_63``, ...).
+
+    With ``dates``, ``<label>_date`` is the day of the later close, when the label becomes known.
+    """
+    labels = {label_name(h): forward_return_col(h, w=w) for h in horizons.values()}
+    if dates:
+        labels |= {f"{label_name(h)}_date": F.lead("date", h).over(w or series_window()) for h in horizons.values()}
+    return features.withColumns(labels)
 
 
 def labelled_dataset(features_with_lags: DataFrame, rows_ahead: int) -> DataFrame:
@@ -48,11 +54,16 @@ def stacked_datasets(labelled: DataFrame, horizons: Mapping[str, int] = HORIZONS
     """Every horizon's dataset in one frame, tagged ``horizon``, label in ``label``.
 
     One pass over the features: each row is expanded once per horizon instead
-    of recomputing the windows for each dataset.
+    of recomputing the windows for each dataset.  Dates of the labels, if there
+    are any, come out as ``label_date``.
     """
+    dated = all(f"{label_name(h)}_date" in labelled.columns for h in horizons.values())
     options = F.array(
         *[
-            F.struct(F.lit(name).alias("horizon"), F.col(label_name(h)).alias("label"))
+            F.struct(
+                F.lit(name).alias("horizon"), F.col(label_name(h)).alias("label"),
+                *([F.col(f"{label_name(h)}_date").alias("label_date")] if dated else []),
+            )
             for name, h in horizons.items()
         ]
     )
@@ -62,6 +73,7 @@ def stacked_datasets(labelled: DataFrame, horizons: Mapping[str, int] = HORIZONS
         *DATASET_COLUMNS_HEAD,
         F.col("_h.label").alias("label"),
         *DATASET_COLUMNS_TAIL,
+        *([F.col("_h.label_date").alias("label_date")] if dated else []),
     )
 
 
@@ -73,7 +85,7 @@ def training_rows(datasets: DataFrame, features: Sequence[str] = FEATURES, label
     missing = [c for c in features if c not in datasets.columns]
     if missing:
         raise ValueError(f"missing feature columns: {missing}")
-    keys = [c for c in ("horizon", "ticker", "date", "seq") if c in datasets.columns]
+    keys = [c for c in ("horizon", "ticker", "date", "seq", "label_date") if c in datasets.columns]
     rows = datasets.select(*keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("label"))
     return rows.dropna(how="any", subset=["date", *features, "label"])
 

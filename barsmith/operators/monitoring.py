@@ -223,3 +223,42 @@ def error_by_month(settled: DataFrame) -> DataFrame:
     out = monthly.withColumn("mae", F.col("_error") / F.col("n")).withColumn("prior_mae", F.sum("_error").over(before) / F.sum("n").over(before))
     ratio = F.when(F.col("prior_mae") != 0, F.col("mae") / F.col("prior_mae"))
     return out.select("ticker", "horizon", "month", "run_id", "n", "mae", "prior_mae", ratio.alias("ratio"))
+
+
+def feature_values(train: DataFrame, recent: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How often each value of a feature occurs in a ticker's training rows and in its recent rows."""
+    both = train.withColumn("_recent", F.lit(0)).unionByName(recent.withColumn("_recent", F.lit(1)))
+    pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    counts = [F.count_if(F.col("_recent") == i).alias(name) for i, name in enumerate(("rows_train", "rows_recent"))]
+    return both.select("ticker", "_recent", pairs).groupBy("ticker", "feature", "value").agg(*counts)
+
+
+def in_ranges(values: DataFrame) -> DataFrame:
+    """Number the ranges of values that the table is dealt into; to be written before ``feature_drift`` reads it."""
+    return values.repartitionByRange("ticker", "feature", "value").withColumn("range", F.spark_partition_id())
+
+
+def feature_drift(ranges: DataFrame) -> DataFrame:
+    """Largest distance between the distributions of training and recent values, for each ticker and feature.
+
+    Running counts are taken within each range and start from the counts of the
+    ranges before it, so no task holds all values of a long series.
+    """
+    series, kinds = ["ticker", "feature"], ("train", "recent")
+    sums = [F.sum(F.col("value") * F.col(f"rows_{k}")).alias(f"sum_{k}") for k in kinds]
+    parts = ranges.groupBy(*series, "range").agg(*[F.sum(f"rows_{k}").alias(f"n_{k}") for k in kinds], *sums)
+    whole, before = Window.partitionBy(*series), Window.partitionBy(*series).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        *series, "range",
+        *[F.coalesce(F.sum(f"n_{k}").over(before), F.lit(0)).alias(f"start_{k}") for k in kinds],
+        *[F.sum(f"n_{k}").over(whole).alias(f"all_{k}") for k in kinds],
+        *[F.sum(f"sum_{k}").over(whole).alias(f"total_{k}") for k in kinds],
+    ).where("all_train > 0 AND all_recent > 0")
+    so_far = Window.partitionBy(*series, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranges.select(*series, "range", *[F.sum(f"rows_{k}").over(so_far).alias(f"run_{k}") for k in kinds])
+    share = {k: (F.col(f"start_{k}") + F.col(f"run_{k}")) / F.col(f"all_{k}") for k in kinds}
+    return running.join(starts, [*series, "range"]).groupBy(*series).agg(
+        *[F.max(f"all_{k}").alias(f"rows_{k}") for k in kinds],
+        *[(F.max(f"total_{k}") / F.max(f"all_{k}")).alias(f"mean_{k}") for k in kinds],
+        F.max(F.abs(share["train"] - share["recent"])).alias("drift"),
+    )

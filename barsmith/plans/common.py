@@ -42,13 +42,13 @@ def clean_daily_bars(spark: SparkSession, root: str, store: str | None = None) -
 SERIES_LOOKBACK = 31
 
 
-def series_features(clean: DataFrame, label_rows: tuple[int, ...] = (), longest: int | None = None) -> DataFrame:
-    """Features, lagged returns and (for ``label_rows``) forward-return labels in one window pass."""
+def series_features(clean: DataFrame, label_rows: tuple[int, ...] = (), longest: int | None = None, label_dates: bool = False) -> DataFrame:
+    """Features, lagged returns and (for ``label_rows``) forward-return labels, dated if asked, in one window pass."""
 
     def compute(rows: DataFrame, w) -> DataFrame:
         out = lag_features(daily_features(rows, w=w), w=w)
         if label_rows:
-            out = with_labels(out, {str(h): h for h in label_rows}, w=w)
+            out = with_labels(out, {str(h): h for h in label_rows}, w=w, dates=label_dates)
         return out
 
     return on_series(clean, compute, back=SERIES_LOOKBACK, ahead=max(label_rows, default=0), longest=longest)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import monitoring
-from barsmith.plans.common import DEFAULT_AS_OF, feature_rows, output_dir, stacked, table, tickers_of
+from barsmith.operators.datasets import chronological_split, stacked_datasets, training_rows
+from barsmith.plans.common import DEFAULT_AS_OF, clean_daily_bars, feature_rows, output_dir, series_features, stacked, table, tickers_of
 from barsmith.plans.evaluation import evaluation_summary_frame
+from barsmith.schemas import FEATURES, HORIZONS
 from barsmith.session import new_run_dir
 from barsmith.sources import files
 from barsmith.sources.tables import write_snapshot
@@ -88,3 +90,17 @@ def run_performance_drift(spark: SparkSession, root: str, store: str | None = No
     settled = monitoring.settled_predictions(table(spark, root, "prediction_log", store), stacked(spark, root, store))
     settled = write_snapshot(settled, f"{output_dir(spark, 'performance_drift', store)}/settled_predictions")
     return monitoring.error_by_month(settled)
+
+
+def run_feature_drift(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per ticker and model input, how far recent values have moved from those that the short model trains on."""
+    store = output_dir(spark, "feature_drift", store)
+    short = {"short": HORIZONS["short"]}
+    features = series_features(clean_daily_bars(spark, root, store), tuple(short.values()))
+    features = write_snapshot(features.dropna(subset=["date", *FEATURES]), f"{store}/complete_features")
+    train = chronological_split(training_rows(stacked_datasets(features, short))).where("split = 'train'")
+    last = train.groupBy("ticker").agg(F.max(F.struct("date", "seq")).alias("last"))
+    recent = features.join(last, "ticker").where(F.struct("date", "seq") > F.col("last"))
+    values = monitoring.feature_values(train.select("ticker", *FEATURES), recent.select("ticker", *FEATURES), FEATURES)
+    ranges = write_snapshot(monitoring.in_ranges(values), f"{store}/feature_values")
+    return write_snapshot(monitoring.feature_drift(ranges), f"{store}/feature_drift")

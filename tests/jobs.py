@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from barsmith.plans import bars, evaluation, features, ingest, models, monitoring, nightly, refresh, register, repairs, streams
+from barsmith.plans import backtest, bars, evaluation, features, history, ingest, models, monitoring, nightly, per_ticker, refresh, register, repairs, streams
 
-JOB_MODULES = [bars, features, refresh, ingest, streams, evaluation, models, monitoring, nightly, register, repairs]
+JOB_MODULES = [bars, features, refresh, ingest, streams, evaluation, models, monitoring, nightly, register, repairs, history, per_ticker, backtest]
 
 
 def job(name: str):
