@@ -37,6 +37,9 @@ SLICE_WORDS = 1 << 17
 SLICES_AT_ONCE = 16
 """Rows of the relation are long, so only a few are read at once."""
 
+ROUNDS = 3
+"""Phrases of several words are counted and matched by their keys in so many rounds; only one round's exchange is on disk at once."""
+
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BASE = np.uint64(0xA24BAED4963EE407)
 
@@ -154,24 +157,36 @@ def _spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([keys.values.take(place), sizes.values.field("lang").take(language.values.take(place)), pa.array([spelled[i] for i in at], pa.string())], ["key", "lang", "word"])
 
 
-def _frequent(groups: DataFrame, least: int, batch_rows: int | None = None) -> DataFrame:
+def _round(phrases: DataFrame, number: int, rounds: int) -> DataFrame:
+    """The phrases that one round deals with; each belongs to exactly one. (Keys are odd, so their last bit is left out.)"""
+    return phrases if rounds == 1 else phrases.where(F.pmod(F.shiftright("key", 1), F.lit(rounds)) == number)
+
+
+def _frequent(groups: DataFrame, least: int, rounds: int = 1, batch_rows: int | None = None) -> DataFrame:
     """Phrases that occur ``least`` times in all, and the first slice that has them."""
-    counts = groups.groupBy("key").agg(F.sum("n").alias("a"), F.min("slice").alias("first"))
-    return written(counts.where(F.col("a") >= least), "phrase-counts", batch_rows)
+    found = []
+    for number in range(rounds):
+        counts = _round(groups, number, rounds).groupBy("key").agg(F.sum("n").alias("a"), F.min("slice").alias("first"))
+        found.append(written(counts.where(F.col("a") >= least), "phrase-counts", batch_rows))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _owned(frequent: DataFrame) -> DataFrame:
     return frequent.groupBy(F.col("first").alias("slice")).agg(F.collect_list("key").alias("listed"))
 
 
-def _reduced(relation: DataFrame, groups: DataFrame, frequent: DataFrame, extend: bool) -> DataFrame:
+def _reduced(relation: DataFrame, groups: DataFrame, frequent: DataFrame, extend: bool, rounds: int = 1) -> DataFrame:
     """Semi-join the relation with the frequent phrases.
 
     Their number grows with the corpus, so they meet the phrases of each slice
     by an exchange and return as one list for each slice.
     """
-    listed = groups.select("slice", "key").join(frequent.select("key").hint("shuffle_hash"), "key", "left_semi")
-    listed = written(listed.groupBy("slice").agg(F.collect_list("key").alias("listed")), "phrase-lists", None if extend else SLICES_AT_ONCE)
+    lists = []
+    for number in range(rounds):
+        known = _round(frequent.select("key"), number, rounds).hint("shuffle_hash")
+        own = _round(groups.select("slice", "key"), number, rounds).join(known, "key", "left_semi")
+        lists.append(written(own.groupBy("slice").agg(F.collect_list("key").alias("listed")), "phrase-lists", None if extend else SLICES_AT_ONCE))
+    listed = reduce(DataFrame.unionByName, lists).groupBy("slice").agg(F.flatten(F.collect_list("listed")).alias("listed")) if rounds > 1 else lists[0]
     return written(relation.select("slice", "places", "keys").join(listed, "slice").mapInArrow(_keep(extend), _RELATION), "phrase-occurrences", SLICES_AT_ONCE)
 
 
@@ -218,18 +233,18 @@ def find_collocations(
     relation = written(texts.mapInArrow(_occurrences, _WORDS), "phrase-words")
     totals = written(relation.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals", SLICES_AT_ONCE)
     groups = relation.select("slice", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))))
-    frequent = _frequent(groups, least, SLICES_AT_ONCE)
+    frequent = _frequent(groups, least, batch_rows=SLICES_AT_ONCE)
     known = relation.select("slice", "keys", "words", "languages", "sizes").join(_owned(frequent), "slice")
     spelled = known.mapInArrow(_spelling, "key long, lang string, word string").join(frequent, "key")
     phrases = written(spelled.select("lang", "key", "a", F.array("word").alias("words"), F.array("a").alias("heads"), F.array("a").alias("tails")), "phrases", SLICES_AT_ONCE)
     kept: list[DataFrame] = []
     for length in range(2, longest + 1):
-        before, relation = relation, _reduced(relation, groups, frequent, extend=length > 2)
+        before, relation = relation, _reduced(relation, groups, frequent, extend=length > 2, rounds=ROUNDS if length > 2 else 1)
         discard(before)
         if length > 2:
             discard(groups)
         groups = written(relation.mapInArrow(_count, "slice long, key long, n long"), "phrase-groups", SLICES_AT_ONCE)
-        frequent = _frequent(groups, least)
+        frequent = _frequent(groups, least, ROUNDS)
         own = relation.join(_owned(frequent), "slice").mapInArrow(_parts, "key long, head long, tail long").join(frequent.select("key", "a"), "key")
         heads = phrases.select(F.col("key").alias("head"), "lang", F.col("words").alias("before"), F.col("heads").alias("head_counts"))
         tails = phrases.select(F.col("key").alias("tail"), F.element_at("words", -1).alias("last"), F.col("tails").alias("tail_counts"))
