@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators import evaluation
-from barsmith.operators.datasets import labelled_dataset
+from barsmith.operators.datasets import chronological_split, labelled_dataset, training_rows
 from barsmith.operators.latest import latest_prediction, prediction_history
 from barsmith.plans.common import feature_rows, split_rows, stacked, table
 from barsmith.session import new_run_dir
@@ -28,9 +28,10 @@ def run_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluation_summary_frame(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.evaluation_summary(
-        stacked(spark, root), split_rows(spark, root), table(spark, root, "prediction_log"), table(spark, root, "model_runs")
-    )
+    """The summary; the labelled datasets are written once, and both sizes and test rows come from them."""
+    datasets = write_snapshot(stacked(spark, root), f"{new_run_dir(spark, 'evaluation_inputs')}/datasets_stacked")
+    split = chronological_split(training_rows(datasets))
+    return evaluation.evaluation_summary(datasets, split, table(spark, root, "prediction_log"), table(spark, root, "model_runs"))
 
 
 def run_evaluation_summary(spark: SparkSession, root: str) -> DataFrame:

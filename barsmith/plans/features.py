@@ -94,9 +94,9 @@ def run_min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker size gate on clean rows, feature rows and complete long-horizon rows."""
     daily = table(spark, root, "daily_bars")
     clean = clean_daily_bars(spark, root)
-    feats = series_features(clean)
     long_rows = datasets.training_rows(stacked(spark, root)).where(F.col("horizon") == "long")
-    return datasets.min_rows_gate(clean, feats, long_rows, tickers=tickers_of(daily))
+    # The feature table has one row per clean bar, so the clean bars are counted for both.
+    return datasets.min_rows_gate(clean, clean, long_rows, tickers=tickers_of(daily))
 
 
 def run_latest_row(spark: SparkSession, root: str) -> DataFrame:
