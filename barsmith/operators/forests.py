@@ -1,15 +1,15 @@
-"""A random forest for each series, all grown at the same time.
-
-Trees grow level by level.  One pass over the rows counts, for every series,
-tree, node and feature, how many rows and how much label each bin of values
-holds; the counts are added up and each node takes its best split.  The number
-of Spark jobs depends on the depth of the trees, not on the number of series.
-
-Rows travel in blocks of one series, so a very long series is counted by many
-tasks.  A row's weight in a tree comes from a hash of its own time and number,
-and labels are summed as whole numbers.  Rows of other series therefore never
-change a forest.  (Bins of a series of more than about 5,000 rows follow
-approximate quantiles.)
+"""Random forests on whole tables: the counting and splitting that every forest here shares, and a forest for each series.
+
+A tree grows level by level.  Counting finds how many rows and how much label
+each bin of each feature holds in every node; each node then takes its best
+split.  A row's weight in a tree comes from a hash of the row, and labels are
+summed as whole numbers, so a forest depends on its own rows alone and not on
+how they are spread over tasks.
+
+A series that fits in a task is grown there at once, which exchanges its rows a
+single time.  Rows of a longer series travel in blocks, are counted by many
+tasks, and only the counts are added up.  Which way a series goes depends on its
+own length.  (Bins of a longer series follow approximate quantiles.)
 """
 
 from __future__ import annotations
@@ -29,10 +29,112 @@ BINS = 32
 _LABEL_STEPS = 1 << 26
 """Labels are rounded to this many steps of the series' largest one; sums of a hundred million rows stay exact."""
 
-_POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+WHOLE_ROWS = 1 << 16
+"""Rows of the longest series that one task grows alone."""
+
+_POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), np.arange(1 << 16) / (1 << 16)).astype(np.uint8)
 _LEVEL = "array<struct<tree: int, split: array<int>, value: array<double>>>"
 
 
+def quantile_cuts(values: np.ndarray) -> list[float]:
+    """Cuts between the bins of a feature, at values that occur."""
+    return np.unique(np.quantile(values, np.arange(1, BINS) / BINS, method="inverted_cdf")).tolist()
+
+
+def binned(values: Sequence[np.ndarray], cuts: Sequence[Sequence[float]]) -> np.ndarray:
+    """Bin of each feature (first axis) and row."""
+    return np.stack([np.searchsorted(np.asarray(cut, float), column).astype(np.uint8) for column, cut in zip(values, cuts, strict=True)])
+
+
+def label_steps(label: np.ndarray, scale: float) -> np.ndarray:
+    return np.rint(label / (scale or 1.0) * _LABEL_STEPS)
+
+
+def _drawn(ids: np.ndarray, tree: int, seed: int) -> np.ndarray:
+    """How often a tree draws each row: Poisson numbers from a hash of tree and row."""
+    mixed = ids.view(np.uint64) + np.uint64(((tree + 1) * 0x9E3779B97F4A7C15 + seed) % (1 << 64))
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
+    return _POISSON[mixed >> np.uint64(48)]
+
+
+def _node(bins: np.ndarray, splits: Sequence[np.ndarray], tree: int, rows: np.ndarray) -> np.ndarray:
+    """Where rows end in a tree, counted from the left of the deepest level."""
+    at = np.zeros(len(rows), np.int64)
+    for level in splits:
+        feature, last = np.divmod(level[tree], BINS)
+        at = 2 * at + (bins[feature[at], rows] > last[at])
+    return at
+
+
+def _tally(bins: np.ndarray, weights: np.ndarray, at: np.ndarray, nodes: int) -> np.ndarray:
+    """Sums of both ``weights`` (rows, label) by feature, node and bin."""
+    features = len(bins)
+    place = (bins + at * BINS + np.arange(features)[:, None] * (nodes * BINS)).ravel()
+    return np.stack([np.bincount(place, np.tile(w, features), features * nodes * BINS) for w in weights]).reshape(2, features, nodes, BINS)
+
+
+def count_tree(bins: np.ndarray, label: np.ndarray, ids: np.ndarray, tree: int, seed: int, splits: Sequence[np.ndarray] = (), fewer: np.ndarray | None = None) -> np.ndarray:
+    """Rows and label in the deepest nodes of a tree; with ``fewer``, only in that child of each of their parents."""
+    drawn = _drawn(ids, tree, seed)
+    rows = np.flatnonzero(drawn)
+    at, nodes = _node(bins, splits, tree, rows), 1 << len(splits)
+    if fewer is not None:
+        counted = (at & 1) == fewer[at >> 1]
+        rows, at, nodes = rows[counted], at[counted] >> 1, nodes >> 1
+    weight = drawn[rows].astype(float)
+    return _tally(bins[:, rows], np.stack([weight, weight * label[rows]]), at, nodes)
+
+
+def both_children(parents: np.ndarray, counted: np.ndarray, fewer: np.ndarray) -> np.ndarray:
+    """Counts of all children of a tree's nodes, from those of the parents and of the child with fewer rows."""
+    other, right = parents - counted, fewer.astype(bool)[:, None]
+    return np.stack([np.where(right, other, counted), np.where(right, counted, other)], 3).reshape(*parents.shape[:2], -1, BINS)
+
+
+def best_splits(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Split each node of a tree where the squared error falls most.
+
+    Returns the splits, the mean labels of both sides, the falls, and which side
+    has fewer rows.  A node that no split improves sends all its rows to the left.
+    """
+    left = total.cumsum(-1)
+    every = left[..., -1:]
+    right = every - left
+    parted = (left[0] > 0) & (right[0] > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = left[1] ** 2 / left[0] + right[1] ** 2 / right[0] - every[1] ** 2 / every[0]
+    gain = np.where(parted, gain, 0).swapaxes(0, 1).reshape(total.shape[2], -1)
+    node, best = np.arange(len(gain)), gain.argmax(1)
+    fall = gain[node, best]
+    split = np.where(fall > 0, best, BINS - 1)
+    rows, label = (np.stack([side[kind, split // BINS, node, split % BINS] for side in (left, right)], 1) for kind in (0, 1))
+    value = np.divide(label, rows, out=np.zeros(rows.shape), where=rows > 0).ravel() / _LABEL_STEPS
+    return split, value, fall, (rows[:, 1] < rows[:, 0]).astype(np.int64)
+
+
+def _grow_here(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, depth: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Splits by level and values of the leaves of a tree whose drawn rows are all here."""
+    weights, at, row, splits = np.stack([weight, weight * label]), np.zeros(len(label), np.int64), np.arange(len(label)), []
+    total = _tally(bins, weights, at, 1)
+    for level in range(depth):
+        split, value, _, fewer = best_splits(total)
+        splits.append(split)
+        if level < depth - 1:
+            feature, last = np.divmod(split, BINS)
+            right = bins[feature[at], row] > last[at]
+            counted = right == fewer[at]
+            total = both_children(total, _tally(bins[:, counted], weights[:, counted], at[counted], len(split)), fewer)
+            at = 2 * at + right
+    return splits, value
+
+
+def predicted(bins: np.ndarray, splits: Sequence[np.ndarray], leaves: np.ndarray, scale: float) -> np.ndarray:
+    """Mean over the trees of the leaf that each row reaches."""
+    rows = np.arange(bins.shape[1])
+    return sum(own[_node(bins, splits, tree, rows)] for tree, own in enumerate(leaves)) / len(leaves) * (scale or 1.0)
+
+
 def _fields(df: DataFrame, by: Sequence[str]) -> list[T.StructField]:
     return [df.schema[c] for c in by]
 
@@ -60,26 +162,13 @@ def _blocks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, schema)
 
 
-def _binned(rows: pa.StructArray, cuts: list[list[float]], features: Sequence[str]) -> np.ndarray:
-    """Bin of each feature (first axis) and row."""
-    return np.stack([np.searchsorted(np.asarray(cut), rows.field(f).to_numpy(zero_copy_only=False)) for f, cut in zip(features, cuts, strict=True)])
-
+def _columns(rows: pa.StructArray | pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+    column = rows.field if isinstance(rows, pa.StructArray) else rows.column
+    return [np.asarray(column(name)) for name in names]
 
-def _nodes(bins: np.ndarray, levels: list, trees: int) -> np.ndarray:
-    """Where each row ends in each tree, counted from the left of the deepest level."""
-    at, tree, row = np.zeros((trees, bins.shape[1]), np.int64), np.arange(trees)[:, None], np.arange(bins.shape[1])
-    for level in levels:
-        split = np.array([t["split"] for t in level])[tree, at]
-        at = 2 * at + (bins[split // BINS, row] > split % BINS)
-    return at
 
-
-def _weights(ids: np.ndarray, trees: int, seed: int) -> np.ndarray:
-    """How often each tree draws each row: Poisson numbers from a hash of tree and row."""
-    mixed = ids.view(np.uint64) + (np.arange(1, trees + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)) + np.uint64(seed)
-    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
-    return np.searchsorted(_POISSON, (mixed >> np.uint64(11)) / float(1 << 53))
+def _splits(levels: list) -> list[np.ndarray]:
+    return [np.array([tree["split"] for tree in level]) for level in levels]
 
 
 def _histograms(by: Sequence[str], features: Sequence[str], trees: int, seed: int) -> Callable:
@@ -99,41 +188,26 @@ def _histograms(by: Sequence[str], features: Sequence[str], trees: int, seed: in
                 if key != held:
                     if held is not None:
                         yield out()
-                    held, total = key, np.zeros((trees, 1 << len(levels), len(features), BINS, 2))
-                bins, drawn = _binned(rows, cuts, features), _weights(rows.field("row_hash").to_numpy(), trees, seed)
-                label = np.rint(rows.field("label").to_numpy() / (scale or 1.0) * _LABEL_STEPS)
-                place = (np.arange(trees)[:, None] * total.shape[1] + _nodes(bins, levels, trees)) * BINS
-                for f, own in enumerate(bins):
-                    for k, weight in enumerate((drawn, drawn * label)):
-                        found = np.bincount((place + own).ravel(), weight.ravel(), trees * total.shape[1] * BINS)
-                        total[:, :, f, :, k] += found.reshape(trees, -1, BINS)
+                    held, total = key, [0.0] * trees
+                *values, label, ids = _columns(rows, [*features, "label", "row_hash"])
+                bins, steps, splits = binned(values, cuts), label_steps(label, scale), _splits(levels)
+                total = [counts + count_tree(bins, steps, ids, tree, seed, splits) for tree, counts in enumerate(total)]
         if held is not None:
             yield out()
 
     return count
 
 
-def _best_splits(by: Sequence[str], features: int) -> Callable:
-    """Add up the counts of one tree and split each of its nodes where the squared error falls most.
-
-    A node that no split improves sends all its rows to the left.
-    """
+def _add_and_split(by: Sequence[str], features: int) -> Callable:
+    """Add up the counts of one tree and split its nodes."""
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
             for counts in batch.column("counts"):
-                total = total + np.frombuffer(counts.as_buffer()).reshape(-1, features, BINS, 2)
+                total = total + np.frombuffer(counts.as_buffer()).reshape(2, features, -1, BINS)
             kinds = [batch.schema.field(c).type for c in by]
-        left, every = total.cumsum(2), total.sum(2, keepdims=True)
-        right = every - left
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = sum(side[..., 1] ** 2 / side[..., 0] for side in (left, right)) - every[..., 1] ** 2 / every[..., 0]
-        gain = np.where((left[..., 0] > 0) & (right[..., 0] > 0), gain, 0).reshape(len(total), -1)
-        split = np.where(gain.max(1) > 0, gain.argmax(1), BINS - 1)
-        node = np.arange(len(total))
-        sides = np.stack([left[node, split // BINS, split % BINS], right[node, split // BINS, split % BINS]], 1).reshape(-1, 2)
-        value = np.divide(sides[:, 1], sides[:, 0], out=np.zeros(len(sides)), where=sides[:, 0] > 0) / _LABEL_STEPS
+        split, value, *_ = best_splits(total)
         names = [*by, "tree", "split", "value"]
         values = [*[pa.array([k.as_py()], kind) for k, kind in zip(key, kinds)], pa.array([key[-1].as_py()], pa.int32())]
         yield pa.RecordBatch.from_arrays([*values, pa.array([split.tolist()], pa.list_(pa.int32())), pa.array([value.tolist()], pa.list_(pa.float64()))], names)
@@ -141,6 +215,26 @@ def _best_splits(by: Sequence[str], features: int) -> Callable:
     return choose
 
 
+def _grow_whole(by: Sequence[str], features: Sequence[str], trees: int, depth: int, seed: int) -> Callable:
+    """The forest of one series whose rows are all here."""
+
+    def grow(rows: pa.Table) -> pa.Table:
+        *values, label, ids = _columns(rows, [*features, "label", "row_hash"])
+        cuts, scale = [quantile_cuts(column) for column in values], float(np.abs(label).max())
+        bins, steps = binned(values, cuts), label_steps(label, scale)
+        levels = [[] for _ in range(depth)]
+        for tree in range(trees):
+            drawn = _drawn(ids, tree, seed)
+            splits, leaves = _grow_here(bins[:, drawn > 0], steps[drawn > 0], drawn[drawn > 0].astype(float), depth)
+            for level, split in zip(levels, splits):
+                level.append({"tree": tree, "split": split.tolist(), "value": leaves.tolist() if level is levels[-1] else []})
+        level_type = pa.list_(pa.struct([("tree", pa.int32()), ("split", pa.list_(pa.int32())), ("value", pa.list_(pa.float64()))]))
+        grown = [pa.array([cuts], pa.list_(pa.list_(pa.float64()))), pa.array([scale]), pa.array([levels], pa.list_(level_type))]
+        return pa.table([*[rows.column(c).slice(0, 1) for c in by], *grown], [*by, "cuts", "scale", "levels"])
+
+    return grow
+
+
 def fit_forests(
     rows: DataFrame,
     save: Callable[[DataFrame, str], DataFrame],
@@ -149,28 +243,42 @@ def fit_forests(
     trees: int = 100,
     depth: int = 5,
     seed: int = 42,
+    whole_rows: int = WHOLE_ROWS,
 ) -> DataFrame:
     """One forest per series of ``rows`` (``by``, ``date``, ``seq``, the features and ``label``, none of them null).
 
-    ``save`` writes a table under a name and returns it read back; it is called
-    once for the rows and once for each level.  The result has one row per
-    series: ``cuts`` between the bins of each feature, ``scale`` of the labels
-    and the ``levels`` of its trees.
+    ``save`` writes a table under a name and returns it read back.  Series of at
+    most ``whole_rows`` rows are grown in one task each.  The result has one row
+    per series: ``cuts`` between the bins of each feature, ``scale`` of the
+    labels and the ``levels`` of its trees, the last with the ``value`` of the leaves.
     """
     by, features = list(by), list(features)
+    rows = rows.select(*by, "date", "seq", *features, "label", F.xxhash64("date", "seq").alias("row_hash"))
+    long = save(rows.groupBy(*by).count().where(F.col("count") > whole_rows).select(*by), "forest_long_series")
+    grown = T.StructType([*_fields(rows, by), *T.StructType.fromDDL(f"cuts array<array<double>>, scale double, levels array<{_LEVEL}>").fields])
+    whole = rows.join(F.broadcast(long), by, "left_anti") if (any_long := not long.isEmpty()) else rows
+    forests = whole.select(*by, *features, "label", "row_hash").groupBy(*by).applyInArrow(_grow_whole(by, features, trees, depth, seed), grown)
+    if any_long:
+        forests = forests.unionByName(_fit_long(rows.join(F.broadcast(long), by, "left_semi"), save, by, features, trees, depth, seed))
+    return forests
+
+
+def _fit_long(rows: DataFrame, save: Callable[[DataFrame, str], DataFrame], by: list[str], features: list[str], trees: int, depth: int, seed: int) -> DataFrame:
+    """Forests of series that many tasks count together, one pass over the rows for each level."""
     steps = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
     cuts = F.array(*[F.array_sort(F.array_distinct(F.percentile_approx(f, steps, 10000))) for f in features])
     forests = rows.groupBy(*by).agg(cuts.alias("cuts"), F.max(F.abs("label")).alias("scale"))
     forests = save(forests.withColumn("levels", F.array().cast(f"array<{_LEVEL}>")), "forest_bins")
-    blocks = save(_blocks(rows.select(*by, "date", "seq", *features, "label", F.xxhash64("date", "seq").alias("row_hash")), by), "forest_rows")
+    blocks = save(_blocks(rows, by), "forest_rows")
     keys = T.StructType(_fields(rows, by))
     counted = T.StructType([*keys.fields, T.StructField("tree", T.IntegerType()), T.StructField("counts", T.BinaryType())])
     chosen = T.StructType([*keys.fields, *T.StructType.fromDDL("tree int, split array<int>, value array<double>").fields])
-    for _ in range(depth):
+    for level in range(depth):
         counts = blocks.join(forests, by).mapInArrow(_histograms(by, features, trees, seed), counted)
-        splits = counts.groupBy(*by, "tree").applyInArrow(_best_splits(by, len(features)), chosen)
-        level = splits.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("tree", "split", "value"))).alias("level"))
-        forests = save(forests.join(level, by).select(*by, "cuts", "scale", F.concat("levels", F.array("level")).alias("levels")), "forest_levels")
+        splits = counts.groupBy(*by, "tree").applyInArrow(_add_and_split(by, len(features)), chosen)
+        value = F.col("value") if level == depth - 1 else F.array().cast("array<double>").alias("value")
+        found = splits.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("tree", "split", value))).alias("level"))
+        forests = save(forests.join(found, by).select(*by, "cuts", "scale", F.concat("levels", F.array("level")).alias("levels")), "forest_levels")
     return forests
 
 
@@ -185,8 +293,7 @@ def predict_forests(forests: DataFrame, rows: DataFrame, by: Sequence[str] = ("h
             for i in range(batch.num_rows):
                 found, cuts, scale, levels = batch.column("rows")[i].values, *(batch.column(c)[i].as_py() for c in ("cuts", "scale", "levels"))
                 leaves = np.array([t["value"] for t in levels[-1]])
-                at = _nodes(_binned(found, cuts, features), levels, len(leaves))
-                pred = np.take_along_axis(leaves, at, 1).mean(0) * (scale or 1.0)
+                pred = predicted(binned(_columns(found, features), cuts), _splits(levels), leaves, scale)
                 keys = [pa.array([batch.column(c)[i].as_py()] * len(found), batch.schema.field(c).type) for c in by]
                 yield pa.RecordBatch.from_arrays([*keys, *found.flatten(), pa.array(pred)], schema.names)
 

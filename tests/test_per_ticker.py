@@ -49,6 +49,23 @@ def test_other_series_change_nothing_and_add_no_jobs(spark):
     assert jobs[1] <= jobs[0] + 2
 
 
+def test_long_and_short_series_grow_the_same_forest(spark):
+    rows = made_up_rows(spark, 2)
+    whole, cut = (predict_forests(fit_forests(rows, saver(), trees=5, depth=3, whole_rows=most), rows).orderBy("seq").toPandas() for most in (300, 299))
+    assert (whole.pred == cut.pred).all()
+
+
+def test_series_that_fit_in_a_task_exchange_no_counts(spark):
+    written = []
+
+    def save(rows, name):
+        written.append(name)
+        return saver()(rows, name)
+
+    assert fit_forests(made_up_rows(spark, 3), save, trees=5, depth=3).count() == 3
+    assert "forest_levels" not in written and "forest_rows" not in written
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_job_reports_every_ticker_and_saves_its_models(spark, data_dir, tables):
     root, store = f"{data_dir}/{tables}", tempfile.mkdtemp(prefix="barsmith-store-")
