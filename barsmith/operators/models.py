@@ -1,8 +1,8 @@
-"""MLlib models per horizon: fitting, scoring, importances and forecasts.
+"""Pipeline models per horizon: fitting, scoring, importances and forecasts.
 
 Models are pooled over tickers by default; filtering the rows to one ticker
 gives a single-series model.  A model is a ``PipelineModel`` (feature
-assembler plus regressor), saved and loaded with MLlib's own persistence.
+columns to prediction), saved and loaded with MLlib's own persistence.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import clip
 from barsmith.operators.evaluation import metric_aggregates
+from barsmith.operators.pooled_forest import ForestRegressor
 from barsmith.schemas import FEATURES, HORIZONS
 
 # Forecast clip bounds per horizon.
@@ -29,22 +30,9 @@ def forest_pipeline(
     num_trees: int = 100,
     seed: int = 42,
     max_depth: int = 5,
-    max_bins: int = 32,
-    subset: str = "all",
 ) -> Pipeline:
     """Random forest regressor on the feature columns; ``label`` is the target."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="label",
-        predictionCol="pred",
-        numTrees=num_trees,
-        seed=seed,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy=subset,
-    )
-    return Pipeline(stages=[assembler, forest])
+    return Pipeline(stages=[ForestRegressor(inputCols=list(features), numTrees=num_trees, maxDepth=max_depth, seed=seed)])
 
 
 def linear_pipeline(features: Sequence[str] = FEATURES) -> Pipeline:

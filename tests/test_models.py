@@ -82,3 +82,12 @@ def test_latest_forecast_clips_and_prices(spark, planted):
     assert out["short"].est_future_close == pytest.approx(300.0)
     assert out["long"].pred_return == pytest.approx(1.0)
     assert str(out["short"].predict_date) == "2024-06-04"
+
+
+def test_forest_is_the_same_however_its_rows_are_spread(spark, planted):
+    df, _, _ = planted
+    short = df.where("horizon = 'short'")
+    one, other = (models.forest_pipeline(num_trees=5, max_depth=3).fit(rows) for rows in (short.coalesce(1), short.repartition(7, "label")))
+    assert one.stages[-1].featureImportances == other.stages[-1].featureImportances
+    found = [sorted(r.pred for r in model.transform(short).select("pred").collect()) for model in (one, other)]
+    assert found[0] == found[1]
