@@ -44,6 +44,29 @@ def new_intraday_rows(batch: DataFrame, stored: DataFrame, start=None, end=None)
     return merging.new_keys(batch, stored, INTRADAY_KEY)
 
 
+def daily_deliveries(polls: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, years: int = 10) -> DataFrame:
+    """Landed daily polls of the last ``365 x years`` days, typed."""
+    end = as_of.astimezone(UTC).date()
+    return daily_batch(polls).where(F.col("date").between(F.lit(end - _dt.timedelta(days=365 * years)), F.lit(end)))
+
+
+def intraday_deliveries(polls: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, days_back: int = 600) -> DataFrame:
+    """Landed intraday polls of the last ``days_back`` days, typed."""
+    return intraday_batch(polls).where(F.col("ts").between(F.lit(as_of - _dt.timedelta(days=days_back)), F.lit(as_of)))
+
+
+def add_daily(batch: DataFrame, stored: DataFrame, append_path: str, as_of: _dt.datetime, years: int) -> DataFrame:
+    """Append the keys of ``daily_deliveries`` that are not yet stored; returns the rows appended."""
+    end = as_of.astimezone(UTC).date()
+    stored = stored.where(F.col("date").between(F.lit(end - _dt.timedelta(days=365 * years)), F.lit(end)))
+    return append_and_read(merging.new_keys(batch, stored, DAILY_KEY).select(*DAILY_COLUMNS), append_path)
+
+
+def add_intraday(batch: DataFrame, stored: DataFrame, append_path: str, as_of: _dt.datetime, days_back: int) -> DataFrame:
+    """Append the keys of ``intraday_deliveries`` that are not yet stored; returns the rows appended."""
+    return append_and_read(new_intraday_rows(batch, stored, as_of - _dt.timedelta(days=days_back), as_of), append_path)
+
+
 def backfill_daily(
     polls: DataFrame,
     stored: DataFrame,
@@ -55,12 +78,7 @@ def backfill_daily(
 
     Returns the rows appended to ``append_path``.
     """
-    end = as_of.astimezone(UTC).date()
-    start = end - _dt.timedelta(days=365 * years)
-    batch = daily_batch(polls).where(F.col("date").between(F.lit(start), F.lit(end)))
-    stored = stored.where(F.col("date").between(F.lit(start), F.lit(end)))
-    added = merging.new_keys(batch, stored, DAILY_KEY).select(*DAILY_COLUMNS)
-    return append_and_read(added, append_path)
+    return add_daily(daily_deliveries(polls, as_of, years), stored, append_path, as_of, years)
 
 
 def ingest_intraday(
@@ -71,9 +89,7 @@ def ingest_intraday(
     days_back: int = 600,
 ) -> DataFrame:
     """Load landed intraday polls of the last ``days_back`` days; returns the rows appended."""
-    start = as_of - _dt.timedelta(days=days_back)
-    added = new_intraday_rows(intraday_batch(polls), stored, start, as_of)
-    return append_and_read(added, append_path)
+    return add_intraday(intraday_deliveries(polls, as_of, days_back), stored, append_path, as_of, days_back)
 
 
 def chunk_plan(tickers: DataFrame, start: _dt.date, end: _dt.date, chunk_days: int) -> DataFrame:

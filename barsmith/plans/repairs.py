@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.merging import corrected, corrections
-from barsmith.plans.common import DEFAULT_AS_OF, UTC, output_dir, table
-from barsmith.plans.ingest import run_backfill_daily, run_ingest_intraday
+from barsmith.plans.common import DEFAULT_AS_OF, output_dir, table
+from barsmith.plans.ingest import add_daily, add_intraday, daily_deliveries, intraday_deliveries
 from barsmith.schemas import DAILY_COLUMNS, DAILY_KEY, INTRADAY_COLUMNS, INTRADAY_KEY
-from barsmith.sources.landed import daily_batch, intraday_batch
 from barsmith.sources.tables import write_snapshot
 
 
@@ -27,11 +26,11 @@ def run_repair_partial_bars(
     repairs nothing.
     """
     store = output_dir(spark, "repair_partial_bars", store)
-    run_backfill_daily(spark, root, as_of, years, store)
-    run_ingest_intraday(spark, root, as_of, days_back, store)
-    last_day = as_of.astimezone(UTC).date()
-    daily_polls = daily_batch(table(spark, root, "daily_polls")).where(F.col("date").between(F.lit(last_day - _dt.timedelta(days=365 * years)), F.lit(last_day)))
-    intraday_polls = intraday_batch(table(spark, root, "bar_polls")).where(F.col("ts").between(F.lit(as_of - _dt.timedelta(days=days_back)), F.lit(as_of)))
+    # Reading times and dates out of text is most of the work, so it is done once for the loads and the comparison.
+    daily_polls = write_snapshot(daily_deliveries(table(spark, root, "daily_polls"), as_of, years), f"{store}/daily_deliveries")
+    intraday_polls = write_snapshot(intraday_deliveries(table(spark, root, "bar_polls"), as_of, days_back), f"{store}/intraday_deliveries")
+    add_daily(daily_polls, table(spark, root, "daily_bars", store), f"{store}/daily_bars_added", as_of, years)
+    add_intraday(intraday_polls, table(spark, root, "intraday_bars", store), f"{store}/intraday_bars_added", as_of, days_back)
 
     def repair(name: str, columns: list[str], key: list[str], polls: DataFrame) -> DataFrame:
         stored = table(spark, root, name, store).select(*columns)

@@ -6,6 +6,7 @@ import tempfile
 
 from barsmith.plans import nightly, repairs
 from barsmith.plans.common import table
+from barsmith.sources import landed
 
 
 def test_repair_changes_reported_rows_once(spark, data_dir):
@@ -20,3 +21,10 @@ def test_repair_changes_reported_rows_once(spark, data_dir):
         assert len(after) == len(rows)
         assert len(changed) == sum(f.bars == name.removesuffix("_bars") for f in fixes) > 0
     assert repairs.run_repair_partial_bars(spark, root, store=store).count() == 0
+
+
+def test_repair_reads_times_out_of_text_once(spark, data_dir, monkeypatch):
+    parsed, parse = [], landed.parse_bar_time
+    monkeypatch.setattr(landed, "parse_bar_time", lambda column: parsed.append(column) or parse(column))
+    repairs.run_repair_partial_bars(spark, f"{data_dir}/odd")
+    assert parsed == ["ts_text"]
