@@ -225,9 +225,17 @@ def error_by_month(settled: DataFrame) -> DataFrame:
     return out.select("ticker", "horizon", "month", "run_id", "n", "mae", "prior_mae", ratio.alias("ratio"))
 
 
-def feature_values(train: DataFrame, recent: DataFrame, features: Sequence[str]) -> DataFrame:
-    """How often each value of a feature occurs in a ticker's training rows and in its recent rows."""
-    both = train.withColumn("_recent", F.lit(0)).unionByName(recent.withColumn("_recent", F.lit(1)))
+VALUE_ROWS = 1 << 16
+"""Rows whose values one task counts; most values are different, so it holds nearly all of them."""
+
+
+def feature_values(train: DataFrame, recent: DataFrame, features: Sequence[str], rows: int) -> DataFrame:
+    """How often each value of a feature occurs in a ticker's training rows and in its recent rows.
+
+    ``rows`` is about how many there are in all.  They are dealt out evenly
+    before they are counted, so a task needs the same memory for any table.
+    """
+    both = train.withColumn("_recent", F.lit(0)).unionByName(recent.withColumn("_recent", F.lit(1))).repartition(rows // VALUE_ROWS + 1)
     pairs = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
     counts = [F.count_if(F.col("_recent") == i).alias(name) for i, name in enumerate(("rows_train", "rows_recent"))]
     return both.select("ticker", "_recent", pairs).groupBy("ticker", "feature", "value").agg(*counts)

@@ -101,6 +101,6 @@ def run_feature_drift(spark: SparkSession, root: str, store: str | None = None)
     train = chronological_split(training_rows(stacked_datasets(features, short))).where("split = 'train'")
     last = train.groupBy("ticker").agg(F.max(F.struct("date", "seq")).alias("last"))
     recent = features.join(last, "ticker").where(F.struct("date", "seq") > F.col("last"))
-    values = monitoring.feature_values(train.select("ticker", *FEATURES), recent.select("ticker", *FEATURES), FEATURES)
+    values = monitoring.feature_values(train.select("ticker", *FEATURES), recent.select("ticker", *FEATURES), FEATURES, features.count())
     ranges = write_snapshot(monitoring.in_ranges(values), f"{store}/feature_values")
     return write_snapshot(monitoring.feature_drift(ranges), f"{store}/feature_drift")
