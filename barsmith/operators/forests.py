@@ -32,6 +32,8 @@ _LABEL_STEPS = 1 << 26
 WHOLE_ROWS = 1 << 16
 """Rows of the longest series that one task grows alone."""
 
+_FEW_NODES = 16
+
 _POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), np.arange(1 << 16) / (1 << 16)).astype(np.uint8)
 _LEVEL = "array<struct<tree: int, split: array<int>, value: array<double>>>"
 
@@ -58,12 +60,22 @@ def _drawn(ids: np.ndarray, tree: int, seed: int) -> np.ndarray:
     return _POISSON[mixed >> np.uint64(48)]
 
 
-def _node(bins: np.ndarray, splits: Sequence[np.ndarray], tree: int, rows: np.ndarray) -> np.ndarray:
-    """Where rows end in a tree, counted from the left of the deepest level."""
-    at = np.zeros(len(rows), np.int64)
+def _node(bins: np.ndarray, splits: Sequence[np.ndarray], tree: int) -> np.ndarray:
+    """Where rows end in a tree, counted from the left of the deepest level.
+
+    In levels of few nodes, comparing whole columns node by node is faster than
+    looking up the split of each row.
+    """
+    at = np.zeros(bins.shape[1], np.min_scalar_type((1 << len(splits)) - 1))
     for level in splits:
         feature, last = np.divmod(level[tree], BINS)
-        at = 2 * at + (bins[feature[at], rows] > last[at])
+        if len(feature) > _FEW_NODES:
+            right = bins[feature[at], np.arange(len(at))] > last[at]
+        else:
+            right = np.zeros(len(at), bool)
+            for node, (column, cut) in enumerate(zip(feature.tolist(), last.tolist())):
+                right |= (at == node) & (bins[column] > cut)
+        at = 2 * at + right
     return at
 
 
@@ -74,16 +86,34 @@ def _tally(bins: np.ndarray, weights: np.ndarray, at: np.ndarray, nodes: int) ->
     return np.stack([np.bincount(place, np.tile(w, features), features * nodes * BINS) for w in weights]).reshape(2, features, nodes, BINS)
 
 
-def count_tree(bins: np.ndarray, label: np.ndarray, ids: np.ndarray, tree: int, seed: int, splits: Sequence[np.ndarray] = (), fewer: np.ndarray | None = None) -> np.ndarray:
-    """Rows and label in the deepest nodes of a tree; with ``fewer``, only in that child of each of their parents."""
-    drawn = _drawn(ids, tree, seed)
-    rows = np.flatnonzero(drawn)
-    at, nodes = _node(bins, splits, tree, rows), 1 << len(splits)
-    if fewer is not None:
-        counted = (at & 1) == fewer[at >> 1]
-        rows, at, nodes = rows[counted], at[counted] >> 1, nodes >> 1
-    weight = drawn[rows].astype(float)
-    return _tally(bins[:, rows], np.stack([weight, weight * label[rows]]), at, nodes)
+def feature_pairs(bins: np.ndarray) -> np.ndarray:
+    """Bins of every two neighbouring features as one number, so that a row is added up once for both."""
+    if len(bins) % 2:
+        bins = np.concatenate([bins, np.zeros_like(bins[:1])])
+    return bins[::2].astype(np.int64) * BINS + bins[1::2]
+
+
+def count_tree(bins: np.ndarray, pairs: np.ndarray, label: np.ndarray, ids: np.ndarray, tree: int, seed: int, splits: Sequence[np.ndarray] = (), fewer: np.ndarray | None = None) -> np.ndarray:
+    """Rows and label in the deepest nodes of a tree; with ``fewer``, only in that child of each of their parents.
+
+    ``pairs`` are the ``feature_pairs`` of ``bins``.
+    """
+    drawn, nodes = _drawn(ids, tree, seed), 1 << len(splits)
+    if splits:
+        at, counted = _node(bins, splits, tree), drawn > 0
+        if fewer is not None:
+            nodes >>= 1
+            counted &= (at & 1) == fewer.astype(at.dtype)[at >> 1]
+            at >>= 1
+        rows = np.flatnonzero(counted)
+        at, drawn, label = at.take(rows) * np.int64(BINS * BINS), drawn.take(rows), label.take(rows)
+        pairs = (pair.take(rows) + at for pair in pairs)
+    weight, total = drawn.astype(float), []
+    weights = weight, weight * label
+    for pair in pairs:
+        both = np.stack([np.bincount(pair, w, nodes * BINS * BINS) for w in weights]).reshape(2, nodes, BINS, BINS)
+        total += [both.sum(3), both.sum(2)]
+    return np.stack(total[: len(bins)], 1)
 
 
 def both_children(parents: np.ndarray, counted: np.ndarray, fewer: np.ndarray) -> np.ndarray:
@@ -131,8 +161,7 @@ def _grow_here(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, depth: i
 
 def predicted(bins: np.ndarray, splits: Sequence[np.ndarray], leaves: np.ndarray, scale: float) -> np.ndarray:
     """Mean over the trees of the leaf that each row reaches."""
-    rows = np.arange(bins.shape[1])
-    return sum(own[_node(bins, splits, tree, rows)] for tree, own in enumerate(leaves)) / len(leaves) * (scale or 1.0)
+    return sum(own[_node(bins, splits, tree)] for tree, own in enumerate(leaves)) / len(leaves) * (scale or 1.0)
 
 
 def _fields(df: DataFrame, by: Sequence[str]) -> list[T.StructField]:
@@ -191,7 +220,8 @@ def _histograms(by: Sequence[str], features: Sequence[str], trees: int, seed: in
                     held, total = key, [0.0] * trees
                 *values, label, ids = _columns(rows, [*features, "label", "row_hash"])
                 bins, steps, splits = binned(values, cuts), label_steps(label, scale), _splits(levels)
-                total = [counts + count_tree(bins, steps, ids, tree, seed, splits) for tree, counts in enumerate(total)]
+                pairs = feature_pairs(bins)
+                total = [counts + count_tree(bins, pairs, steps, ids, tree, seed, splits) for tree, counts in enumerate(total)]
         if held is not None:
             yield out()
 

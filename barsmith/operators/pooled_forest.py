@@ -23,10 +23,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.operators.forests import BINS, best_splits, binned, both_children, count_tree, label_steps, predicted, quantile_cuts
+from barsmith.operators.forests import BINS, best_splits, binned, both_children, count_tree, feature_pairs, label_steps, predicted, quantile_cuts
 
 SAMPLE_ROWS = 50_000
 
+BLOCK_ROWS = 1 << 16
+"""Rows are counted in blocks of about this many; small blocks spend their time on the cells of the counts."""
+
 
 class _Forest(Params):
     inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
@@ -34,14 +37,23 @@ class _Forest(Params):
 
 
 def _packed(rows: DataFrame, features: Sequence[str], cuts: list[list[float]], scale: float) -> DataFrame:
-    """One row per batch of rows: a byte for the bin of each feature, the labels in steps, and the hashes."""
+    """One row per block of rows: a byte for the bin of each feature, the labels in steps, and the hashes."""
+
+    def block(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        parts = [np.concatenate(part, -1) for part in zip(*held, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], ["bins", "steps", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            if batch.num_rows:
-                *values, label, ids = (np.asarray(batch.column(c)) for c in (*features, "label", "row_hash"))
-                parts = binned(values, cuts), label_steps(label, scale), ids
-                yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], ["bins", "steps", "ids"])
+            *values, label, ids = (np.asarray(batch.column(c)) for c in (*features, "label", "row_hash"))
+            held.append((binned(values, cuts), label_steps(label, scale), ids))
+            size += batch.num_rows
+            if size >= BLOCK_ROWS:
+                yield block(held)
+                held, size = [], 0
+        if size:
+            yield block(held)
 
     return rows.mapInArrow(pack, "bins binary, steps binary, ids binary")
 
@@ -54,7 +66,9 @@ def _level_counts(blocks: DataFrame, features: int, trees: int, seed: int, split
         for batch in batches:
             for bins, steps, ids in zip(*(batch.column(c) for c in ("bins", "steps", "ids"))):
                 bins, steps, ids = (np.frombuffer(part.as_buffer(), kind) for part, kind in ((bins, np.uint8), (steps, float), (ids, np.int64)))
-                found = [count_tree(bins.reshape(features, -1), steps, ids, tree, seed, splits, None if fewer is None else fewer[tree]) for tree in range(trees)]
+                bins = bins.reshape(features, -1)
+                pairs = feature_pairs(bins)
+                found = [count_tree(bins, pairs, steps, ids, tree, seed, splits, None if fewer is None else fewer[tree]) for tree in range(trees)]
                 total = found if total is None else [a + b for a, b in zip(total, found)]
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(range(trees), pa.int32()), pa.array([t.tobytes() for t in total], pa.binary())], ["tree", "counts"])
