@@ -82,8 +82,7 @@ def run_score_new_rows(spark: SparkSession, root: str, store: str | None = None)
     return scored
 
 
-def _pooled_metrics(rows: DataFrame, scored_by: dict[str, PipelineModel], prefix: str) -> DataFrame:
-    scored = models.score(scored_by, rows)
+def _pooled_metrics(scored: DataFrame, prefix: str) -> DataFrame:
     found = scored.groupBy("horizon").agg(*metric_aggregates("pred", "label"))
     return found.select("horizon", *[F.col(name).alias(f"{prefix}_{name}") for name in ("mae", "rmse", "r2")])
 
@@ -94,11 +93,11 @@ def retrain(spark: SparkSession, clean: DataFrame, as_of: _dt.date, store: str)
     test = rows.where(F.col("split") == "test")
     before = load_models(current_models(spark, store))
     new = load_models(train_into(spark, rows, store))
-    write_snapshot(models.score(new, test), f"{store}/test_predictions")
+    scored = write_snapshot(models.score(new, test), f"{store}/test_predictions")
     sizes = rows.groupBy("horizon").agg(F.count_if(F.col("split") == "train").alias("rows_train"), F.count_if(F.col("split") == "test").alias("rows_test"))
-    out = sizes.join(_pooled_metrics(test, new, "new"), "horizon", "left")
+    out = sizes.join(_pooled_metrics(scored, "new"), "horizon", "left")
     if before:
-        out = out.join(_pooled_metrics(test, before, "old"), "horizon", "left")
+        out = out.join(_pooled_metrics(models.score(before, test), "old"), "horizon", "left")
     else:
         out = out.withColumns({f"old_{name}": F.lit(None).cast("double") for name in ("mae", "rmse", "r2")})
     columns = ["horizon", "rows_train", "rows_test", "old_mae", "old_rmse", "old_r2", "new_mae", "new_rmse", "new_r2"]

@@ -48,3 +48,15 @@ def test_retraining_compares_with_the_saved_model(spark, data_dir, monkeypatch):
     assert all(r.old_rmse >= r.old_mae >= 0 for r in two) and set(saved.values()).isdisjoint(register.current_models(spark, store).values())
     known = register.retrain(spark, clean.where(F.col("date") <= F.lit(first)), first, tempfile.mkdtemp(prefix="barsmith-store-"))
     assert known.orderBy("horizon").collect() == one
+
+
+def test_retraining_scores_each_model_once(spark, data_dir, monkeypatch):
+    store, forest, score, scored = tempfile.mkdtemp(prefix="barsmith-store-"), models.forest_pipeline, models.score, []
+    monkeypatch.setattr(models, "forest_pipeline", lambda **_: forest(num_trees=3))
+    monkeypatch.setattr(models, "score", lambda by, rows: scored.append(by) or score(by, rows))
+    clean = clean_daily_bars(spark, f"{data_dir}/sf0.001")
+    last = clean.agg(F.max("date")).first()[0]
+    register.retrain(spark, clean, last, store)
+    assert len(scored) == 1
+    register.retrain(spark, clean, last, store)
+    assert len(scored) == 3
