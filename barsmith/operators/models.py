@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -52,20 +51,10 @@ def fit_per_horizon(
 ) -> dict[str, PipelineModel]:
     """Fit one model per horizon on that horizon's ``train`` rows.
 
-    The rows are spread over all cores first: stored tables may be read in few
-    partitions, and every pass of a fit runs one task for each.
+    ``split_rows`` should be a stored table, as a fit reads it up to three times.
     """
-    models, cores = {}, split_rows.sparkSession.sparkContext.defaultParallelism
-    for h in horizons:
-        train = split_rows.where((F.col("horizon") == h) & (F.col("split") == "train"))
-        if train.rdd.getNumPartitions() < 2 * cores:
-            train = train.repartition(2 * cores)
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            models[h] = pipeline_factory().fit(train)
-        finally:
-            train.unpersist()
-    return models
+    train = split_rows.where(F.col("split") == "train")
+    return {h: pipeline_factory().fit(train.where(F.col("horizon") == h)) for h in horizons}
 
 
 def score(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:

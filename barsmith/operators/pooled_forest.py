@@ -30,13 +30,16 @@ SAMPLE_ROWS = 50_000
 BLOCK_ROWS = 1 << 16
 """Rows are counted in blocks of about this many; small blocks spend their time on the cells of the counts."""
 
+_TASK_BLOCKS = 16
+"""Blocks that one task counts; what it holds does not grow with the table."""
+
 
 class _Forest(Params):
     inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
     predictionCol = Param(Params._dummy(), "predictionCol", "name of the prediction", TypeConverters.toString)
 
 
-def _packed(rows: DataFrame, features: Sequence[str], cuts: list[list[float]], scale: float) -> DataFrame:
+def _packed(rows: DataFrame, features: Sequence[str], cuts: list[list[float]], scale: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per block of rows: a byte for the bin of each feature, the labels in steps, and the hashes."""
 
     def block(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -45,11 +48,11 @@ def _packed(rows: DataFrame, features: Sequence[str], cuts: list[list[float]], s
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            *values, label, ids = (np.asarray(batch.column(c)) for c in (*features, "label", "row_hash"))
+        for part in (batch.slice(start, block_rows) for batch in batches for start in range(0, batch.num_rows, block_rows)):
+            *values, label, ids = (np.asarray(part.column(c)) for c in (*features, "label", "row_hash"))
             held.append((binned(values, cuts), label_steps(label, scale), ids))
-            size += batch.num_rows
-            if size >= BLOCK_ROWS:
+            size += part.num_rows
+            if size >= block_rows:
                 yield block(held)
                 held, size = [], 0
         if size:
@@ -58,6 +61,16 @@ def _packed(rows: DataFrame, features: Sequence[str], cuts: list[list[float]], s
     return rows.mapInArrow(pack, "bins binary, steps binary, ids binary")
 
 
+def _spread(rows: DataFrame, size: int, features: Sequence[str], cuts: list[list[float]], scale: float) -> DataFrame:
+    """Blocks of ``size`` rows dealt evenly to all cores.
+
+    A stored table may be read in few partitions, or in some that hold none of
+    the rows.  Blocks are dealt rather than rows, as they are several times smaller.
+    """
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, -(-size // (_TASK_BLOCKS * BLOCK_ROWS)))
+    return _packed(rows, features, cuts, scale, min(BLOCK_ROWS, -(-size // tasks))).repartition(tasks)
+
+
 def _level_counts(blocks: DataFrame, features: int, trees: int, seed: int, splits: list[np.ndarray], fewer: np.ndarray | None) -> list[np.ndarray]:
     """Counts of every tree, added up over all blocks."""
 
@@ -102,7 +115,7 @@ class ForestRegressor(Estimator, _Forest):
         drawn = F.pmod(F.xxhash64("row_hash"), F.lit(1 << 20)) < max(1, (SAMPLE_ROWS << 20) // size)
         sample = rows.where(drawn).select(*features).toArrow()
         cuts = [quantile_cuts(np.asarray(sample.column(c))) for c in features]
-        blocks = _packed(rows, features, cuts, scale).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = _spread(rows, size, features, cuts, scale).persist(StorageLevel.MEMORY_AND_DISK)
         splits, totals, fewer, importance = [], None, None, np.zeros((trees, len(features)))
         try:
             for _ in range(self.getOrDefault(self.maxDepth)):

@@ -27,3 +27,10 @@ def test_rows_are_packed_in_large_blocks(spark):
     rows = spark.range(0, 25_000, 1, 1).selectExpr("CAST(id AS double) AS x", "1D AS label", "id AS row_hash")
     blocks = pooled_forest._packed(rows, ["x"], [[100.0]], 1.0).collect()
     assert [len(block.bins) for block in blocks] == [25_000]
+
+
+def test_blocks_of_one_partition_reach_every_task(spark):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("CAST(id AS double) AS x", "1D AS label", "id AS row_hash")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    blocks = pooled_forest._spread(rows, 40_000, ["x"], [[100.0]], 1.0).selectExpr("spark_partition_id() AS task", "length(bins) AS size").collect()
+    assert len({block.task for block in blocks}) == tasks and sum(block["size"] for block in blocks) == 40_000
