@@ -119,9 +119,10 @@ def chronological_split(
     if longest is None:
         longest = longest_series(rows, by)
     if longest <= DEFAULT_CHUNK_ROWS:
-        group = Window.partitionBy(*by)
-        n = F.count(F.lit(1)).over(group)
-        pos = F.row_number().over(group.orderBy(*order)) - 1
+        # Both values use the same order, so that the rows are sorted once.
+        group = Window.partitionBy(*by).orderBy(*order)
+        n = F.count(F.lit(1)).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        pos = F.row_number().over(group) - 1
         placed = rows.withColumn(LEN, n).withColumn(POS, pos)
     else:
         cut_of = F.floor(F.col(LEN).cast("double") * F.lit(float(frac_train)))

@@ -88,3 +88,10 @@ def test_jobs_match_reference_sql_with_tiny_chunks(spark, data_dir, monkeypatch,
     monkeypatch.setattr(datasets, "DEFAULT_CHUNK_ROWS", 64)
     root = f"{data_dir}/{tables}"
     assert_same(job(name)(spark, root), root, reference_sql.load(name))
+
+
+def test_split_sorts_its_rows_once(spark):
+    rows = spark.range(50).selectExpr("'short' AS horizon", "'AAA' AS ticker", "date_add(DATE'2024-01-01', CAST(id AS int)) AS date", "id AS seq")
+    split = datasets.chronological_split(rows, longest=50)
+    assert split._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+    assert [r.split for r in split.orderBy("seq").collect()] == ["train"] * 40 + ["test"] * 10
