@@ -55,9 +55,12 @@ def label_steps(label: np.ndarray, scale: float) -> np.ndarray:
 def _drawn(ids: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """How often a tree draws each row: Poisson numbers from a hash of tree and row."""
     mixed = ids.view(np.uint64) + np.uint64(((tree + 1) * 0x9E3779B97F4A7C15 + seed) % (1 << 64))
+    high = np.empty_like(mixed)
     for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
-    return _POISSON[mixed >> np.uint64(48)]
+        mixed ^= np.right_shift(mixed, np.uint64(30), out=high)
+        mixed *= np.uint64(factor)
+    mixed >>= np.uint64(48)
+    return _POISSON.take(mixed.view(np.int64), mode="clip")
 
 
 def _node(bins: np.ndarray, splits: Sequence[np.ndarray], tree: int) -> np.ndarray:
@@ -90,27 +93,31 @@ def feature_pairs(bins: np.ndarray) -> np.ndarray:
     """Bins of every two neighbouring features as one number, so that a row is added up once for both."""
     if len(bins) % 2:
         bins = np.concatenate([bins, np.zeros_like(bins[:1])])
-    return bins[::2].astype(np.int64) * BINS + bins[1::2]
+    return bins[::2].astype(np.int16) * np.int16(BINS) + bins[1::2]
 
 
 def count_tree(bins: np.ndarray, pairs: np.ndarray, label: np.ndarray, ids: np.ndarray, tree: int, seed: int, splits: Sequence[np.ndarray] = (), fewer: np.ndarray | None = None) -> np.ndarray:
     """Rows and label in the deepest nodes of a tree; with ``fewer``, only in that child of each of their parents.
 
-    ``pairs`` are the ``feature_pairs`` of ``bins``.
+    ``pairs`` are the ``feature_pairs`` of ``bins``.  No index here is out of
+    range; "clip" only spares numpy the copy that it makes to check them.
     """
     drawn, nodes = _drawn(ids, tree, seed), 1 << len(splits)
     if splits:
         at, counted = _node(bins, splits, tree), drawn > 0
         if fewer is not None:
+            chosen = np.zeros(nodes, bool)
+            chosen[2 * np.arange(nodes >> 1) + fewer] = True
+            counted &= chosen.take(at, mode="clip")
             nodes >>= 1
-            counted &= (at & 1) == fewer.astype(at.dtype)[at >> 1]
-            at >>= 1
         rows = np.flatnonzero(counted)
-        at, drawn, label = at.take(rows) * np.int64(BINS * BINS), drawn.take(rows), label.take(rows)
-        pairs = (pair.take(rows) + at for pair in pairs)
+        at, drawn, label = (column.take(rows, mode="clip") for column in (at, drawn, label))
+        at = (at if fewer is None else at >> 1) * np.int64(BINS * BINS)
+        pairs = (pair.take(rows, mode="clip") + at for pair in pairs)
     weight, total = drawn.astype(float), []
     weights = weight, weight * label
     for pair in pairs:
+        pair = pair.astype(np.int64, copy=False)
         both = np.stack([np.bincount(pair, w, nodes * BINS * BINS) for w in weights]).reshape(2, nodes, BINS, BINS)
         total += [both.sum(3), both.sum(2)]
     return np.stack(total[: len(bins)], 1)

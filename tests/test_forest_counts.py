@@ -18,6 +18,7 @@ def test_counts_equal_sums_by_row():
         for feature in range(3):
             want[:, feature, node, bins[feature, row]] += drawn[row] * np.array([1, label[row]])
     pairs = forests.feature_pairs(bins)
+    assert pairs.itemsize == 2
     assert (forests.count_tree(bins, pairs, label, ids, 0, 1, splits) == want).all()
     fewer = np.array([1, 0])
     assert (forests.count_tree(bins, pairs, label, ids, 0, 1, splits, fewer) == want[:, :, [1, 2]]).all()
